@@ -43,12 +43,12 @@ def _norm(v):
         return v.replace(tzinfo=None).isoformat()
     if isinstance(v, (dt.date, dt.time)):
         return v.isoformat()
+    if hasattr(v, "asDict"):
+        return tuple((k, _norm(x)) for k, x in v.asDict().items())
     if isinstance(v, dict):
         return tuple((k, _norm(x)) for k, x in v.items())
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x) for x in v)
-    if hasattr(v, "asDict"):
-        return tuple((k, _norm(x)) for k, x in v.asDict().items())
     return v
 
 
@@ -57,7 +57,7 @@ def _key(row):
 
 
 def spark_rows(df):
-    return [tuple(_norm(v) for v in r) for r in df.collect()]
+    return [tuple(_norm(v) for v in tuple(r)) for r in df.collect()]
 
 
 def duck_rows(con, sql):
