@@ -84,26 +84,26 @@ def incremental_prefs_refresh(spark: SparkSession, batch: DataFrame, state_dir:
 
 
 def patch(target: DataFrame, changes: DataFrame, key: str, writable: Sequence[str]) -> tuple[DataFrame, DataFrame]:
-    """Applies partial changes: ``changes`` has ``key``, a ``supplied`` array naming the fields it sets,
-    and one column per field. Only supplied, writable fields change (a supplied NULL sets NULL); the
-    last change per key wins in change order ``seq`` when given. Returns the new snapshot with a
-    ``changed`` flag, and the change keys not found in the snapshot."""
-    ch = changes
-    if "seq" in ch.columns:
-        ch = ch.groupBy(key).agg(F.max_by(F.struct(*[c for c in ch.columns if c != key]), "seq").alias("_c")).select(
-            key, "_c.*")
-    c = ch.select(key, "supplied", *[F.col(w).alias(f"_new_{w}") for w in writable if w in ch.columns],
-                  F.lit(True).alias("_hit"))
-    j = target.join(c, key, "left")
+    """Applies partial changes. ``changes`` has ``key``, a ``supplied`` array naming the fields each change
+    sets, one column per field and an optional ``seq`` giving the change order. Per key and field, the
+    last change that supplies a writable field sets it (a supplied NULL sets NULL); fields no change
+    supplies keep their value. Returns the new snapshot with a ``changed`` flag, and the change keys not
+    found in the snapshot."""
+    fields = [w for w in writable if w in changes.columns]
+    seq = F.col("seq") if "seq" in changes.columns else F.lit(0)
+    per_key = changes.groupBy(key).agg(
+        *[F.max_by(F.struct(F.col(f).alias("v")), F.when(F.array_contains("supplied", F.lit(f)), seq))
+          .alias(f"_new_{f}") for f in fields]
+    ).withColumn("_hit", F.lit(True))
+    j = target.join(per_key, key, "left")
     out = []
     for col in target.columns:
-        if col in writable and f"_new_{col}" in c.columns:
-            set_it = F.coalesce(F.array_contains("supplied", F.lit(col)), F.lit(False))
-            out.append(F.when(set_it, F.col(f"_new_{col}")).otherwise(F.col(col)).alias(col))
+        if col in fields:
+            out.append(F.when(F.col(f"_new_{col}").isNotNull(), F.col(f"_new_{col}.v")).otherwise(F.col(col)).alias(col))
         else:
             out.append(F.col(col))
     snapshot = j.select(*out, F.coalesce(F.col("_hit"), F.lit(False)).alias("changed"))
-    unknown = c.select(key).join(target.select(key), key, "left_anti")
+    unknown = per_key.select(key).join(target.select(key), key, "left_anti")
     return snapshot, unknown
 
 
