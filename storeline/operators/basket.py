@@ -24,15 +24,18 @@ CLEAR_BUCKET_IDS = 1 << 20
 LINE_SCHEMA = "customer_id bigint, product_id bigint, list string, quantity int, updated_at timestamp_ntz"
 
 
-def cart_events(events: DataFrame) -> DataFrame:
-    """Applicable cart events: known type (trimmed, lower-cased), a customer, a product unless clearing;
-    copies of an event_id count once."""
+def cart_event_rows(events: DataFrame) -> DataFrame:
+    """Applicable cart events: known type (trimmed, lower-cased), a customer, a product unless clearing."""
     t = norm_text("event_type")
-    e = events.select("event_id", "customer_id", "product_id", "quantity", "created_at", t.alias("type")).where(
+    return events.select("event_id", "customer_id", "product_id", "quantity", "created_at", t.alias("type")).where(
         F.col("customer_id").isNotNull() & F.col("type").isin(CART_TYPES)
         & (F.col("product_id").isNotNull() | (F.col("type") == "cart_clear"))
     )
-    return e.dropDuplicates(["event_id"])
+
+
+def cart_events(events: DataFrame) -> DataFrame:
+    """Applicable cart events, copies of an event_id counted once."""
+    return cart_event_rows(events).dropDuplicates(["event_id"])
 
 
 def latest_clear_before(line_events: DataFrame, clears: DataFrame, bucket_ids: int = CLEAR_BUCKET_IDS) -> DataFrame:
