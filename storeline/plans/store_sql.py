@@ -96,3 +96,9 @@ q AS (SELECT list_transform([a, b, c, d, e, f, g], lambda v: CASE WHEN v IS NULL
 SELECT 'Customer ID,First Name,Last Name,Email,Address,Role,Signed Up' AS line
 UNION ALL SELECT array_to_string(parts, ',') FROM q
 """
+
+PRODUCT_SEARCH_SQL = """
+SELECT product_id, name, category, price, created_at FROM products
+WHERE category = 'Electronics' AND price BETWEEN 10.00 AND 200.00
+  AND (contains(lower(name), 'lamp') OR product_id::VARCHAR = 'lamp')
+"""
