@@ -2,7 +2,9 @@
 
 The tree walk uses pointer jumping: every unresolved node repeatedly replaces its pointer by its
 ancestor's pointer, so a chain of depth D resolves in about log2(D) rounds of one self-join each, with no
-fixed depth limit. Nodes that never reach a root (unknown parent, cycles) stay unresolved and get NULLs.
+fixed depth limit. A node whose pointer leads to an unknown id, or whose jumped distance exceeds the
+number of nodes (only possible around a cycle), is settled as unreachable and gets NULLs; the walk ends
+when no node is left unsettled.
 """
 
 from __future__ import annotations
@@ -57,7 +59,7 @@ def resolve_tree(nodes: DataFrame) -> DataFrame:
         )
         j = state.join(a, state.anc == a.a_id, "left")
         pending = F.col("root").isNull() & ~F.col("dead")
-        missing = pending & F.col("a_id").isNull()
+        missing = pending & (F.col("a_id").isNull() | (F.col("d") > F.lit(n)))
         resolves = pending & F.col("a_id").isNotNull() & F.col("a_root").isNotNull()
         jumps = pending & F.col("a_id").isNotNull() & F.col("a_root").isNull()
         state = j.select(
