@@ -23,7 +23,8 @@ def json_export(df: DataFrame, path: str) -> None:
 
 
 def csv_export(df: DataFrame, path: str, max_records_per_file: int = 1_000_000) -> None:
-    """Write CSV parts, each with its own header; NULL is empty, quotes are doubled."""
+    """Write CSV parts, each with its own header; NULL is empty, quotes are doubled, surrounding spaces
+    are kept and timestamps keep their microseconds."""
     (
         df.write.mode("overwrite")
         .option("header", "true")
@@ -31,6 +32,9 @@ def csv_export(df: DataFrame, path: str, max_records_per_file: int = 1_000_000)
         .option("escape", '"')
         .option("nullValue", "")
         .option("emptyValue", "")
+        .option("ignoreLeadingWhiteSpace", "false")
+        .option("ignoreTrailingWhiteSpace", "false")
+        .option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss.SSSSSS")
         .option("maxRecordsPerFile", max_records_per_file)
         .csv(path)
     )
