@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from storeline.functions import blank_to_null, latest_row, norm_text, title_first
+from storeline.operators.dedupe import dedupe_latest
 
 DELIVERY_COLUMNS = [
     "delivery_id", "order_id", "distributor_id", "stockist_id", "delivery_status", "status_timestamp",
@@ -20,17 +21,7 @@ SLA_ON_TIME_TARGET = 0.9
 
 
 def _current_by(status: DataFrame, key: str) -> DataFrame:
-    rest = [c for c in DELIVERY_COLUMNS if c not in (key, "status_timestamp", "delivery_status")]
-    picked = status.groupBy(key).agg(
-        latest_row([F.col("status_timestamp"), F.col("delivery_status")], rest).alias("_r")
-    )
-    return picked.select(
-        key,
-        *[F.col("_r._o0").alias("status_timestamp") if c == "status_timestamp"
-          else F.col("_r._o1").alias("delivery_status") if c == "delivery_status"
-          else F.col(f"_r.{c}").alias(c)
-          for c in DELIVERY_COLUMNS if c != key],
-    ).select(*DELIVERY_COLUMNS)
+    return dedupe_latest(status.select(*DELIVERY_COLUMNS), [key], ["status_timestamp", "delivery_status"])
 
 
 def current_deliveries(status: DataFrame) -> DataFrame:
