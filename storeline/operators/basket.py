@@ -1,7 +1,8 @@
 """Cart and wishlist state replayed from the application event log, cart summaries and coupon pricing.
 
 Events apply per customer in event_id (arrival) order. Every event except cart_clear touches one
-(customer, product) line, so the replay runs per line. A clear touches all of a customer's cart lines;
+(customer, product) line, so the replay runs per line, in bounded event-id chunks combined as functions
+(see ``cart_fold``). A clear touches all of a customer's cart lines;
 instead of copying each clear onto every line (pairs that grow with products x clears), each line event
 looks up the latest clear of its customer before it, and each final line the customer's last clear. That
 lookup is a prefix maximum computed per (customer, event_id bucket) plus a small per-customer prefix over
@@ -15,11 +16,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from storeline.functions import norm_text
+from storeline.operators.cart_fold import replay_lines
 
 CART_TYPES = ["cart_add", "cart_set", "cart_remove", "cart_clear", "wishlist_move", "cart_move", "wishlist_remove"]
 MAX_QUANTITY = 999
 # Width, in event ids, of the buckets over which the latest clear is looked up.
 CLEAR_BUCKET_IDS = 1 << 20
+# Width, in event ids, of the chunks one line's events are folded in, and how many chunk results are
+# combined at a time.
+CHUNK_IDS = 1 << 16
+FAN_IN = 256
 
 LINE_SCHEMA = "customer_id bigint, product_id bigint, list string, quantity int, updated_at timestamp_ntz"
 
@@ -63,71 +69,29 @@ def latest_clear_before(line_events: DataFrame, clears: DataFrame, bucket_ids: i
     return out.withColumn("last_clear", F.greatest("_local", "_prev")).drop("_local", "_prev", "_bucket", "_is_clear")
 
 
-def _replay(events_sorted: Column) -> Column:
-    """Folds one line's sorted events into (cart, cart_ts, wish, wish_ts, prev)."""
-    init = F.struct(
-        F.lit(None).cast("int").alias("cart"), F.lit(None).cast("timestamp_ntz").alias("cart_ts"),
-        F.lit(None).cast("int").alias("wish"), F.lit(None).cast("timestamp_ntz").alias("wish_ts"),
-        F.lit(None).cast("bigint").alias("prev"),
-    )
-
-    def step(s: Column, x: Column) -> Column:
-        cleared = x["last_clear"].isNotNull() & (s["prev"].isNull() | (x["last_clear"] > s["prev"]))
-        cart = F.when(cleared, F.lit(None).cast("int")).otherwise(s["cart"])
-        cart_ts = s["cart_ts"]
-        wish, wish_ts = s["wish"], s["wish_ts"]
-        t, ts = x["type"], x["created_at"]
-        q = F.coalesce(x["quantity"], F.lit(1))
-        add_ok = (t == "cart_add") & q.between(1, MAX_QUANTITY)
-        set_ok = (t == "cart_set") & q.between(0, MAX_QUANTITY) & cart.isNotNull()
-        remove_ok = (t == "cart_remove") & cart.isNotNull()
-        to_wish = (t == "wishlist_move") & cart.isNotNull()
-        to_cart = (t == "cart_move") & wish.isNotNull()
-        wish_gone = (t == "wishlist_remove") & wish.isNotNull()
-        capped_add = F.least(F.coalesce(cart, F.lit(0)) + q, F.lit(MAX_QUANTITY))
-        capped_move = F.least(F.coalesce(cart, F.lit(0)) + wish, F.lit(MAX_QUANTITY))
-        new_cart = (
-            F.when(add_ok, capped_add)
-            .when(set_ok, F.when(q == 0, F.lit(None).cast("int")).otherwise(q))
-            .when(remove_ok | to_wish, F.lit(None).cast("int"))
-            .when(to_cart, capped_move)
-            .otherwise(cart)
-        )
-        new_cart_ts = F.when(add_ok | set_ok | to_cart, ts).otherwise(cart_ts)
-        new_wish = F.when(to_wish, cart).when(add_ok | to_cart | wish_gone, F.lit(None).cast("int")).otherwise(wish)
-        new_wish_ts = F.when(to_wish, ts).otherwise(wish_ts)
-        return F.struct(
-            new_cart.cast("int").alias("cart"), new_cart_ts.alias("cart_ts"), new_wish.cast("int").alias("wish"),
-            new_wish_ts.alias("wish_ts"), x["event_id"].alias("prev"),
-        )
-
-    return F.aggregate(events_sorted, init, step)
-
-
-def cart_state(events: DataFrame) -> DataFrame:
+def cart_state(events: DataFrame, chunk_ids: int = CHUNK_IDS, fan_in: int = FAN_IN) -> DataFrame:
     """Final cart and wishlist lines of every customer: one row per (customer, product, list) with its
     quantity and the time of the last event that changed it."""
     ev = cart_events(events)
     clears = ev.where(F.col("type") == "cart_clear").select("customer_id", "event_id")
     lines = ev.where(F.col("type") != "cart_clear")
     looked_up = latest_clear_before(lines, clears)
-    folded = looked_up.groupBy("customer_id", "product_id").agg(
-        _replay(F.array_sort(F.collect_list(F.struct(
-            "event_id", "type", "quantity", "created_at", "last_clear")))).alias("s")
-    )
+    bounds = ev.agg(F.min("event_id"), F.max("event_id")).first()
+    folded = replay_lines(looked_up, chunk_ids, fan_in, bounds[0] or 0, bounds[1] or 0)
+    start = F.element_at(F.col("fn.cases"), 1)
     last_clear = clears.groupBy("customer_id").agg(F.max("event_id").alias("_last_clear"))
     final = folded.join(last_clear, "customer_id", "left").select(
         "customer_id", "product_id",
-        F.when(F.col("_last_clear") > F.col("s.prev"), F.lit(None).cast("int")).otherwise(F.col("s.cart"))
-        .alias("cart"),
-        "s.cart_ts", "s.wish", "s.wish_ts",
+        (start["cp"] & ~F.coalesce(F.col("_last_clear") > F.col("fn.last_id"), F.lit(False))).alias("_cp"),
+        start["ck"].alias("_cq"), start["cts"].alias("_cts"),
+        start["wp"].alias("_wp"), start["wk"].alias("_wq"), start["wts"].alias("_wts"),
     )
-    cart = final.where(F.col("cart").isNotNull()).select(
-        "customer_id", "product_id", F.lit("cart").alias("list"), F.col("cart").alias("quantity"),
-        F.col("cart_ts").alias("updated_at"))
-    wish = final.where(F.col("wish").isNotNull()).select(
-        "customer_id", "product_id", F.lit("wishlist").alias("list"), F.col("wish").alias("quantity"),
-        F.col("wish_ts").alias("updated_at"))
+    cart = final.where(F.col("_cp")).select(
+        "customer_id", "product_id", F.lit("cart").alias("list"), F.col("_cq").cast("int").alias("quantity"),
+        F.col("_cts").alias("updated_at"))
+    wish = final.where(F.col("_wp")).select(
+        "customer_id", "product_id", F.lit("wishlist").alias("list"), F.col("_wq").cast("int").alias("quantity"),
+        F.col("_wts").alias("updated_at"))
     return cart.unionByName(wish)
 
 

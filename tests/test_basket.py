@@ -74,10 +74,11 @@ def test_small_buckets_match_replay(spark):
     rows = list(uniq.values())
     df = spark.createDataFrame(rows, "event_id bigint, customer_id bigint, product_id bigint, event_type string, "
                                      "quantity int, created_at timestamp_ntz")
-    got = sorted((tuple(r) for r in ops.cart_state(df).collect()), key=repr)
     want = replay([dict(zip(["event_id", "customer_id", "product_id", "event_type", "quantity", "created_at"], r))
                    for r in rows])
-    assert got == want
+    assert sorted((tuple(r) for r in ops.cart_state(df).collect()), key=repr) == want
+    # Tiny chunks and fan-in force many chunk functions and several combination levels.
+    assert sorted((tuple(r) for r in ops.cart_state(df, chunk_ids=4, fan_in=3).collect()), key=repr) == want
     ev = ops.cart_events(df)
     looked = ops.latest_clear_before(ev.where("type <> 'cart_clear'"), ev.where("type = 'cart_clear'").select(
         "customer_id", "event_id"), bucket_ids=50)
@@ -90,6 +91,15 @@ def test_small_buckets_match_replay(spark):
         assert r.last_clear == (max(before) if before else None)
 
 
+@pytest.mark.parametrize("which", ["sf_dir", "odd_dir"])
+def test_small_chunks_on_tables(spark, request, which):
+    data_dir = request.getfixturevalue(which)
+    events = spark.read.parquet(f"{data_dir}/app_events.parquet")
+    rows = [r.asDict() for r in events.collect()]
+    got = sorted((tuple(r) for r in ops.cart_state(events, chunk_ids=64, fan_in=4).collect()), key=repr)
+    assert got == replay(rows)
+
+
 def test_summary_and_coupons(spark, sf_dir):
     summary = basket.cart_summary(spark, sf_dir)
     lines = basket.cart_state(spark, sf_dir)
