@@ -24,7 +24,7 @@ MAX_QUANTITY = 999
 CLEAR_BUCKET_IDS = 1 << 20
 # Width, in event ids, of the chunks one line's events are folded in, and how many chunk results are
 # combined at a time.
-CHUNK_IDS = 1 << 16
+CHUNK_IDS = 1 << 20
 FAN_IN = 256
 
 LINE_SCHEMA = "customer_id bigint, product_id bigint, list string, quantity int, updated_at timestamp_ntz"
@@ -40,8 +40,9 @@ def cart_event_rows(events: DataFrame) -> DataFrame:
 
 
 def cart_events(events: DataFrame) -> DataFrame:
-    """Applicable cart events, copies of an event_id counted once."""
-    return cart_event_rows(events).dropDuplicates(["event_id"])
+    """Applicable cart events, copies of an event_id counted once. Copies of an event are identical, so a
+    key-only distinct (a code-generated hash aggregate) removes them."""
+    return cart_event_rows(events).distinct()
 
 
 def latest_clear_before(line_events: DataFrame, clears: DataFrame, bucket_ids: int = CLEAR_BUCKET_IDS) -> DataFrame:
@@ -86,13 +87,15 @@ def cart_state(events: DataFrame, chunk_ids: int = CHUNK_IDS, fan_in: int = FAN_
         start["ck"].alias("_cq"), start["cts"].alias("_cts"),
         start["wp"].alias("_wp"), start["wk"].alias("_wq"), start["wts"].alias("_wts"),
     )
-    cart = final.where(F.col("_cp")).select(
-        "customer_id", "product_id", F.lit("cart").alias("list"), F.col("_cq").cast("int").alias("quantity"),
-        F.col("_cts").alias("updated_at"))
-    wish = final.where(F.col("_wp")).select(
-        "customer_id", "product_id", F.lit("wishlist").alias("list"), F.col("_wq").cast("int").alias("quantity"),
-        F.col("_wts").alias("updated_at"))
-    return cart.unionByName(wish)
+    # Both lists come out of one pass over the folded lines.
+    lists = F.filter(F.array(
+        F.struct(F.col("_cp").alias("keep"), F.lit("cart").alias("list"), F.col("_cq").cast("int").alias("quantity"),
+                 F.col("_cts").alias("updated_at")),
+        F.struct(F.col("_wp").alias("keep"), F.lit("wishlist").alias("list"), F.col("_wq").cast("int").alias("quantity"),
+                 F.col("_wts").alias("updated_at")),
+    ), lambda x: x["keep"])
+    return final.select("customer_id", "product_id", F.explode(lists).alias("_l")).select(
+        "customer_id", "product_id", "_l.list", "_l.quantity", "_l.updated_at")
 
 
 def _sorted_lines(c: Column) -> Column:
