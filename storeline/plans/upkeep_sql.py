@@ -126,3 +126,16 @@ SELECT event_id, t AS event_type, len(x) = 0 AS valid, x AS reasons FROM (
 BRONZE_ORDER_LANDING_SQL = """
 SELECT *, year(order_date)::INTEGER AS order_year, month(order_date)::INTEGER AS order_month FROM order_feed
 """
+
+STAGED_DISTRIBUTOR_MASTER_SQL = """
+SELECT distributor_id, distributor_name, nullif(trim(parent_distributor_id, ' '), '') AS parent_distributor_id, zone,
+       address_line1, address_line2, city, state, postal_code, country, effective_from, effective_to,
+       coalesce(is_current, false) AS is_current
+FROM distributor_master
+"""
+
+STAGED_STOCK_SNAPSHOTS_SQL = """
+SELECT snapshot_id, stockist_id, nullif(trim(distributor_id, ' '), '') AS distributor_id, inventory_date, sku_id,
+       sku_name, on_hand_qty, on_order_qty
+FROM stock_snapshots
+"""
