@@ -113,3 +113,24 @@ SELECT sub.order_id, line_count, subtotal, round(subtotal * 0.08, 2)::DECIMAL(38
             ELSE stored_total::DECIMAL(38,2) END AS total
 FROM sub JOIN st ON sub.order_id = st.order_id
 """
+
+ORDER_DOCUMENTS_SQL = f"""
+WITH h AS (SELECT order_id, min(order_date) AS order_date, max(total_amount) AS total_amount,
+                  max(order_level_payment_status) AS status, max(customer_id) AS customer_id
+           FROM order_feed GROUP BY order_id),
+pay AS (SELECT order_id, arg_max({{'payment_id': payment_id, 'payment_method': payment_method,
+                                   'transaction_status': transaction_payment_status}}, payment_id) AS payment
+        FROM ({FEED_PAYMENTS_SQL}) GROUP BY order_id),
+it AS (SELECT order_id, list({{'product_id': product_id, 'product_name': product_name, 'price': price,
+                               'quantity': quantity}}
+                             ORDER BY product_id NULLS FIRST, product_name NULLS FIRST, price NULLS FIRST,
+                                      quantity NULLS FIRST) AS items
+       FROM (SELECT DISTINCT order_id, product_id, product_name, price, quantity FROM order_feed) GROUP BY order_id)
+SELECT h.order_id, h.order_date, h.total_amount, h.status,
+       {{'customer_id': s.customer_id, 'first_name': s.first_name, 'last_name': s.last_name, 'email': s.email}}
+         AS customer,
+       pay.payment, it.items
+FROM h JOIN shoppers s ON h.customer_id = s.customer_id
+JOIN it ON h.order_id = it.order_id
+LEFT JOIN pay ON h.order_id = pay.order_id
+"""

@@ -12,6 +12,7 @@ CASES = [
     (sales.riskiest_categories, sales_sql.RISKIEST_CATEGORIES_SQL),
     (sales.daily_revenue, sales_sql.DAILY_REVENUE_SQL),
     (sales.invoice_totals, sales_sql.INVOICE_TOTALS_SQL),
+    (sales.order_documents, sales_sql.ORDER_DOCUMENTS_SQL),
 ]
 
 
