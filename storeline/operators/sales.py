@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from storeline.functions import asc_nulls_last_key, first_row, latest_row, money, title_first
+from storeline.functions import asc_nulls_last_key, first_row, money, title_first
 from storeline.operators.logistics import delay_days_expr, penalty, sla_met_expr
 
 

@@ -5,31 +5,37 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from storeline.session import new_run_dir
-from storeline.sources.sinks import replace_table
+from storeline.sources.sinks import write_table
 from storeline.sources.tables import Tables
 
 
 class Job:
-    """One run of a job over the tables in ``data_dir``, publishing under ``out_dir``."""
+    """One run of a job over the tables in ``data_dir``.
+
+    Each run publishes into its own new folder under ``out_dir`` (or under the session's shared output
+    root), named so that folders sort by start time; the newest run folder holds the current version of
+    every table the job publishes. A run never deletes or rewrites anything it did not write itself."""
 
     def __init__(self, spark: SparkSession, data_dir: str, name: str, out_dir: str | None = None):
         self.spark = spark
         self.tables = Tables(spark, data_dir)
         self.name = name
-        self._out_dir = out_dir
+        self._root = out_dir
+        self._run_dir: str | None = None
 
     @property
     def out_dir(self) -> str:
-        if self._out_dir is None:
-            self._out_dir = new_run_dir(self.spark, self.name)
-        return self._out_dir
+        if self._run_dir is None:
+            self._run_dir = new_run_dir(self.spark, self.name, self._root)
+        return self._run_dir
 
     def path(self, table: str) -> str:
         return f"{self.out_dir.rstrip('/')}/{table}"
 
     def publish(self, df: DataFrame, table: str, skip_empty: bool = False,
                 partition_by: list[str] | None = None) -> DataFrame:
-        """Replace ``table`` with ``df`` and return the table as read back (or ``df`` when skipped)."""
-        if replace_table(df, self.path(table), skip_empty=skip_empty, partition_by=partition_by):
+        """Writes this run's version of ``table`` and returns it as read back. With ``skip_empty`` an empty
+        result writes nothing, so the previous run's version stays current; then ``df`` is returned."""
+        if write_table(df, self.path(table), skip_empty=skip_empty, partition_by=partition_by):
             return self.spark.read.parquet(self.path(table))
         return df

@@ -41,13 +41,15 @@ def _recommendations(feed: DataFrame, prefs: DataFrame, affinity: DataFrame, as_
 
 
 def loyalty_daily(spark: SparkSession, data_dir: str, out_dir: str | None = None,
-                  fallback_dir: str | None = None, as_of: str = AS_OF) -> DataFrame:
-    """Daily loyalty run: ingests the three feeds (primary folder, else the fallback), ranks the
-    recommendations, replaces the recommendation table and exports it as JSON Lines."""
+                  fallback_dir: str | None = None, raw_dir: str | None = None, as_of: str = AS_OF) -> DataFrame:
+    """Daily loyalty run: ingests the three feeds (primary folder, else the fallback) as new versions of
+    the raw tables under ``raw_dir`` (an empty feed keeps the previous version), ranks the
+    recommendations, publishes this run's recommendation table and exports it as JSON Lines."""
     job = Job(spark, data_dir, "loyalty_daily", out_dir)
     locations = [data_dir] + ([fallback_dir] if fallback_dir else [])
+    raw_root = raw_dir or job.path("raw")
     feed, prefs, affinity = (
-        fallback_ingest(spark, name, locations, job.path(f"raw_{name}"))
+        fallback_ingest(spark, name, locations, f"{raw_root}/{name}")
         for name in ("order_feed", "reminder_prefs", "product_affinity")
     )
     recs = job.publish(_recommendations(feed, prefs, affinity, as_of), "loyalty_recommendations")

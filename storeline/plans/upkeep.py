@@ -58,7 +58,7 @@ def feed_schema_check(spark: SparkSession, data_dir: str, out_dir: str | None =
     report = q.schema_contract(feeds, REQUIRED_FEED_COLUMNS, declared, spark)
     for row in report.collect():
         if row.unexpected:
-            feeds[row.feed].select(*row.unexpected).write.mode("overwrite").parquet(
+            feeds[row.feed].select(*row.unexpected).write.mode("errorifexists").parquet(
                 job.path(f"quarantine_{row.feed}_columns"))
     return report
 
@@ -93,8 +93,8 @@ def review_quarantine(spark: SparkSession, data_dir: str, out_dir: str | None =
     job = Job(spark, data_dir, "review_quarantine", out_dir)
     checked = job.publish(q.review_validation(job.tables.reviews, job.tables.products), "reviews_checked")
     good, bad = q.split_valid(checked)
-    good.drop("valid", "reasons").write.mode("overwrite").parquet(job.path("reviews_clean"))
-    bad.write.mode("overwrite").parquet(job.path("reviews_quarantine"))
+    good.drop("valid", "reasons").write.mode("errorifexists").parquet(job.path("reviews_clean"))
+    bad.write.mode("errorifexists").parquet(job.path("reviews_quarantine"))
     return checked.select("review_id", "product_id", "rating", "valid", "reasons")
 
 
@@ -102,7 +102,7 @@ def shopper_validation(spark: SparkSession, data_dir: str, out_dir: str | None =
     """Validates customer records; rejects with reasons go to quarantine."""
     job = Job(spark, data_dir, "shopper_validation", out_dir)
     checked = job.publish(q.shopper_validation(job.tables.shoppers), "shoppers_checked")
-    checked.where(~F.col("valid")).write.mode("overwrite").parquet(job.path("shoppers_quarantine"))
+    checked.where(~F.col("valid")).write.mode("errorifexists").parquet(job.path("shoppers_quarantine"))
     return checked.select("customer_id", "normalized_email", "valid", "reasons")
 
 
@@ -112,7 +112,7 @@ def silver_order_lines(spark: SparkSession, data_dir: str, out_dir: str | None =
     job = Job(spark, data_dir, "silver_order_lines", out_dir)
     t = job.tables
     checked = job.publish(q.order_line_checks(t.order_feed, t.shoppers, t.products), "order_lines_checked")
-    checked.where(F.size("failed_rules") > 0).write.mode("overwrite").parquet(job.path("order_lines_quarantine"))
+    checked.where(F.size("failed_rules") > 0).write.mode("errorifexists").parquet(job.path("order_lines_quarantine"))
     return job.publish(q.silver_lines(checked), "silver_order_lines")
 
 
@@ -120,7 +120,7 @@ def cart_event_validation(spark: SparkSession, data_dir: str, out_dir: str | Non
     """Validates cart and wishlist events; rejects with reasons go to quarantine."""
     job = Job(spark, data_dir, "cart_event_validation", out_dir)
     checked = job.publish(q.cart_event_validation(job.tables.app_events), "cart_events_checked")
-    checked.where(~F.col("valid")).write.mode("overwrite").parquet(job.path("cart_events_quarantine"))
+    checked.where(~F.col("valid")).write.mode("errorifexists").parquet(job.path("cart_events_quarantine"))
     return checked.select("event_id", "event_type", "valid", "reasons")
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import tempfile
 import uuid
@@ -63,6 +64,13 @@ def shared_root(spark: SparkSession) -> str:
     return ensure_checkpoint_dir(spark).rstrip("/") + "/storeline-tables"
 
 
-def new_run_dir(spark: SparkSession, job: str) -> str:
-    """A folder no earlier run used, for one run of ``job``."""
-    return f"{shared_root(spark)}/{job}/run-{uuid.uuid4().hex[:12]}"
+def run_folder_name() -> str:
+    """A new run folder name; names sort by start time."""
+    return f"run-{dt.datetime.now(dt.timezone.utc).strftime('%Y%m%dT%H%M%S%f')}-{uuid.uuid4().hex[:8]}"
+
+
+def new_run_dir(spark: SparkSession, job: str, root: str | None = None) -> str:
+    """A folder no earlier run used, for one run of ``job``: under ``root`` when given, else under the
+    session's shared output root."""
+    base = root.rstrip("/") if root else f"{shared_root(spark)}/{job}"
+    return f"{base}/{run_folder_name()}"

@@ -37,19 +37,34 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(hadoop_path)
 
 
-def fallback_ingest(spark: SparkSession, name: str, locations: list[str], raw_path: str) -> DataFrame:
-    """Reads feed ``name`` (Parquet ``<location>/<name>.parquet``) from the first location holding it, and
-    replaces the raw table at ``raw_path`` with it. Fails when no location holds the feed; an empty feed
-    leaves the previous raw table in place. Returns the raw table as stored."""
+def _versions(spark: SparkSession, folder: str) -> list[int]:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(folder)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(p):
+        return []
+    return sorted(int(st.getPath().getName()[2:]) for st in fs.listStatus(p)
+                  if st.getPath().getName().startswith("v=")
+                  and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")))
+
+
+def fallback_ingest(spark: SparkSession, name: str, locations: list[str], raw_dir: str) -> DataFrame:
+    """Reads feed ``name`` (Parquet ``<location>/<name>.parquet``) from the first location holding it and
+    stores it as the next numbered version of the raw table under ``raw_dir``. Fails when no location
+    holds the feed; an empty feed adds no version, so the previous raw table stays current. Returns the
+    current raw table."""
     for location in locations:
         path = f"{location.rstrip('/')}/{name}.parquet"
         if _exists(spark, path):
             feed = spark.read.parquet(path)
+            versions = _versions(spark, raw_dir)
             if not feed.isEmpty():
-                feed.write.mode("overwrite").parquet(raw_path)
-            elif not _exists(spark, raw_path):
-                spark.createDataFrame([], feed.schema).write.mode("overwrite").parquet(raw_path)
-            return spark.read.parquet(raw_path)
+                version = (versions[-1] + 1) if versions else 0
+                feed.write.mode("errorifexists").parquet(f"{raw_dir}/v={version}")
+                versions.append(version)
+            if not versions:
+                return feed
+            return spark.read.parquet(f"{raw_dir}/v={versions[-1]}")
     raise FileNotFoundError(f"feed {name} found in none of {locations}")
 
 

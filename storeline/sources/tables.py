@@ -64,7 +64,7 @@ FEED_SCHEMAS: dict[str, str] = {
 
 
 def feed_schema(name: str) -> T.StructType:
-    return T._parse_datatype_string(FEED_SCHEMAS[name])
+    return T.DataType.fromDDL(FEED_SCHEMAS[name])
 
 
 def table_path(data_dir: str, name: str) -> str:

@@ -3,7 +3,8 @@
 Distinct order counts and first-row product attributes cannot be maintained exactly from per-batch
 partial results, so each micro-batch commits its feed rows to the raw line table (one folder per batch
 id, rewritten if the batch is replayed, so no row is counted twice) and then recomputes the KPIs from all
-committed lines and rewrites the KPI table. The checkpoint records which files were committed."""
+committed lines as that batch's version of the KPI table. The checkpoint records which files were
+committed; the newest batch's version is the current table."""
 
 from __future__ import annotations
 
@@ -27,9 +28,22 @@ def order_refresh_stream(spark: SparkSession, source_dir: str, shoppers: DataFra
     lines_dir, kpi_dir = f"{out_dir}/raw_order_lines", f"{out_dir}/category_kpis"
 
     def commit(batch: DataFrame, batch_id: int) -> None:
+        # A replayed batch rewrites only the folders this job wrote for that same batch id.
         batch.write.mode("overwrite").parquet(f"{lines_dir}/batch_id={batch_id}")
         lines = spark.read.parquet(lines_dir).drop("batch_id")
-        category_kpis_from(lines, shoppers, delivery_status).write.mode("overwrite").parquet(kpi_dir)
+        kpis = category_kpis_from(lines, shoppers, delivery_status)
+        kpis.write.mode("overwrite").parquet(f"{kpi_dir}/batch_id={batch_id}")
 
     run_available(stream.writeStream.option("checkpointLocation", checkpoint_dir).foreachBatch(commit))
-    return spark.read.parquet(kpi_dir)
+    return current_kpis(spark, out_dir)
+
+
+def current_kpis(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The KPI table of the newest committed batch."""
+    jvm = spark.sparkContext._jvm
+    folder = jvm.org.apache.hadoop.fs.Path(f"{out_dir}/category_kpis")
+    fs = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    ids = [int(st.getPath().getName().split("=")[1]) for st in fs.listStatus(folder)
+           if st.getPath().getName().startswith("batch_id=")
+           and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS"))]
+    return spark.read.parquet(f"{out_dir}/category_kpis/batch_id={max(ids)}")

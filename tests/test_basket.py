@@ -2,7 +2,6 @@ import datetime as dt
 import random
 
 import pytest
-from pyspark.sql import functions as F
 
 from storeline.operators import basket as ops
 from storeline.plans import basket

@@ -45,7 +45,7 @@ def test_loyalty_daily_publishes(spark, sf_dir, tmp_path):
                  for r in recs.collect())
     want = sorted((r[0], r[5], r[11], json.loads(r[16])) for r in con.execute(loyalty_sql.LOYALTY_DAILY_SQL).fetchall())
     assert got == want
-    exported = spark.read.json(str(tmp_path / "loyalty_recommendations_json"))
+    exported = spark.read.json(str(next(tmp_path.glob("run-*")) / "loyalty_recommendations_json"))
     assert exported.count() == recs.count() and "timezone" in exported.columns
 
 
@@ -57,6 +57,12 @@ def test_fallback_ingest(spark, sf_dir, tmp_path):
     assert df.count() == spark.read.parquet(f"{sf_dir}/product_affinity.parquet").count()
     with pytest.raises(FileNotFoundError):
         fallback_ingest(spark, "product_affinity", [str(tmp_path / "missing")], raw)
+    # An empty delivery keeps the previous raw version current.
+    empty = tmp_path / "empty"
+    spark.read.parquet(f"{sf_dir}/product_affinity.parquet").limit(0).write.parquet(
+        str(empty / "product_affinity.parquet"))
+    again = fallback_ingest(spark, "product_affinity", [str(empty)], raw)
+    assert again.count() == df.count() and sorted(p.name for p in (tmp_path / "raw").iterdir()) == ["v=0"]
 
 
 def test_outbox_body(spark, sf_dir):
