@@ -88,15 +88,20 @@ def _update(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator
 
 
 def cart_state_stream(spark: SparkSession, source_dir: str, checkpoint_dir: str, out_dir: str,
-                      max_files_per_trigger: int | None = None) -> DataFrame:
-    """Processes all event files available in ``source_dir``; returns the cart and wishlist state table."""
+                      max_files_per_trigger: int | None = None, materialize: bool = True) -> DataFrame:
+    """Processes all event files available in ``source_dir``; returns the cart and wishlist state table.
+    With ``materialize`` each batch also writes the whole state table as that batch's version
+    (``state/batch_id=N``); without it the table is read from the change log on demand."""
     events = cart_event_rows(feed_stream(spark, "app_events", source_dir, max_files_per_trigger))
     emitted = events.groupBy("customer_id").applyInPandasWithState(
         _update, EMIT_SCHEMA, STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout)
     changes_dir = f"{out_dir}/changes"
 
     def commit(batch: DataFrame, batch_id: int) -> None:
+        # A replayed batch rewrites only the folders this job wrote for that same batch id.
         batch.write.mode("overwrite").parquet(f"{changes_dir}/batch_id={batch_id}")
+        if materialize:
+            cart_state_table(spark, out_dir).write.mode("overwrite").parquet(f"{out_dir}/state/batch_id={batch_id}")
 
     run_available(emitted.writeStream.outputMode("update").option("checkpointLocation", checkpoint_dir)
                   .foreachBatch(commit))

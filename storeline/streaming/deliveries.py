@@ -24,15 +24,21 @@ def _newest(df: DataFrame) -> DataFrame:
 
 
 def current_delivery_stream(spark: SparkSession, source_dir: str, checkpoint_dir: str, out_dir: str,
-                            max_files_per_trigger: int | None = None) -> DataFrame:
+                            max_files_per_trigger: int | None = None, materialize: bool = True) -> DataFrame:
     """Processes all delivery status files available in ``source_dir`` and returns the current-status
-    table."""
+    table. With ``materialize`` each batch also writes the whole current-status table as that batch's
+    version (``current/batch_id=N``); without it the table is read from the change log on demand, which
+    keeps per-batch work proportional to the batch when the number of deliveries is very large."""
     stream = feed_stream(spark, "delivery_status", source_dir, max_files_per_trigger)
     changes_dir = f"{out_dir}/changes"
 
     def commit(batch: DataFrame, batch_id: int) -> None:
+        # A replayed batch rewrites only the folders this job wrote for that same batch id.
         rows = batch.select("delivery_id", "_r.*")
         rows.write.mode("overwrite").parquet(f"{changes_dir}/batch_id={batch_id}")
+        if materialize:
+            current_status_table(spark, out_dir).write.mode("overwrite").parquet(
+                f"{out_dir}/current/batch_id={batch_id}")
 
     run_available(
         _newest(stream).writeStream.outputMode("update").option("checkpointLocation", checkpoint_dir)
