@@ -30,8 +30,11 @@ def feed_payments(feed: DataFrame) -> DataFrame:
     return r.select("payment_id", "_r.order_id", "_r.payment_method", "_r.transaction_payment_status")
 
 
-def fact_order_items(feed: DataFrame, shoppers: DataFrame) -> DataFrame:
-    """Every feed row left-joined to its product, every payment of its order and its customer."""
+def line_fact(feed: DataFrame) -> DataFrame:
+    """Every feed row left-joined to its product and to every payment of its order: the order-line fact
+    without the customer's name columns. Because shoppers hold one row per customer, the customer join
+    of ``fact_order_items`` never adds or drops rows, so marts that need no names use this and save a
+    shuffle of the line table by customer."""
     lines = feed.select(
         "order_id", "customer_id", "order_date", "total_amount", "product_id",
         F.col("order_level_payment_status").alias("order_status"),
@@ -40,12 +43,13 @@ def fact_order_items(feed: DataFrame, shoppers: DataFrame) -> DataFrame:
     payments = feed_payments(feed).select(
         "order_id", "payment_method", F.col("transaction_payment_status").alias("payment_status")
     )
+    return lines.join(products, "product_id", "left").join(payments, "order_id", "left")
+
+
+def fact_order_items(feed: DataFrame, shoppers: DataFrame) -> DataFrame:
+    """Every feed row left-joined to its product, every payment of its order and its customer."""
     people = shoppers.select("customer_id", "first_name", "last_name", "email")
-    fact = (
-        lines.join(products, "product_id", "left")
-        .join(payments, "order_id", "left")
-        .join(people, "customer_id", "left")
-    )
+    fact = line_fact(feed).join(people, "customer_id", "left")
     return fact.select(
         "order_id", "customer_id", "first_name", "last_name", "email", "product_id", "product_name", "category",
         "total_amount", "order_status", "payment_method", "payment_status", "order_date",

@@ -29,20 +29,20 @@ def fact_order_items(spark: SparkSession, data_dir: str, out_dir: str | None = N
 def order_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct orders and summed order amount per category."""
     t = Job(spark, data_dir, "order_metrics").tables
-    return ops.order_metrics(ops.fact_order_items(t.order_feed, t.shoppers))
+    return ops.order_metrics(ops.line_fact(t.order_feed))
 
 
 def category_delivery_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """SLA, delay, unlinked share and penalty per category."""
     t = Job(spark, data_dir, "category_delivery_metrics").tables
-    fact = ops.fact_order_items(t.order_feed, t.shoppers)
+    fact = ops.line_fact(t.order_feed)
     return ops.category_delivery_metrics(fact, lg.current_deliveries(t.delivery_status))
 
 
 def category_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Order metrics with average order value and delivery metrics, without publishing."""
     t = Job(spark, data_dir, "category_kpis").tables
-    fact = ops.fact_order_items(t.order_feed, t.shoppers)
+    fact = ops.line_fact(t.order_feed)
     return ops.category_kpis(
         ops.order_metrics(fact), ops.category_delivery_metrics(fact, lg.current_deliveries(t.delivery_status))
     )
@@ -51,7 +51,7 @@ def category_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
 def riskiest_categories(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """Categories with the highest share of lines lacking a linked distributor."""
     t = Job(spark, data_dir, "riskiest_categories").tables
-    fact = ops.fact_order_items(t.order_feed, t.shoppers)
+    fact = ops.line_fact(t.order_feed)
     return ops.riskiest_categories(ops.category_delivery_metrics(fact, lg.current_deliveries(t.delivery_status)), k)
 
 

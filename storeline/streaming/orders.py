@@ -15,14 +15,16 @@ from storeline.operators import sales
 from storeline.streaming.common import feed_stream, run_available
 
 
-def category_kpis_from(lines: DataFrame, shoppers: DataFrame, delivery_status: DataFrame) -> DataFrame:
-    fact = sales.fact_order_items(lines, shoppers)
+def category_kpis_from(lines: DataFrame, delivery_status: DataFrame) -> DataFrame:
+    """Category KPIs over committed lines. Shoppers hold one row per customer, so the customer join of the
+    line fact cannot change the KPIs and is left out."""
+    fact = sales.line_fact(lines)
     return sales.category_kpis(sales.order_metrics(fact),
                                sales.category_delivery_metrics(fact, lg.current_deliveries(delivery_status)))
 
 
-def order_refresh_stream(spark: SparkSession, source_dir: str, shoppers: DataFrame, delivery_status: DataFrame,
-                         checkpoint_dir: str, out_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
+def order_refresh_stream(spark: SparkSession, source_dir: str, delivery_status: DataFrame, checkpoint_dir: str,
+                         out_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Processes all order feed files available in ``source_dir``; returns the published KPI table."""
     stream = feed_stream(spark, "order_feed", source_dir, max_files_per_trigger)
     lines_dir, kpi_dir = f"{out_dir}/raw_order_lines", f"{out_dir}/category_kpis"
@@ -31,7 +33,7 @@ def order_refresh_stream(spark: SparkSession, source_dir: str, shoppers: DataFra
         # A replayed batch rewrites only the folders this job wrote for that same batch id.
         batch.write.mode("overwrite").parquet(f"{lines_dir}/batch_id={batch_id}")
         lines = spark.read.parquet(lines_dir).drop("batch_id")
-        kpis = category_kpis_from(lines, shoppers, delivery_status)
+        kpis = category_kpis_from(lines, delivery_status)
         kpis.write.mode("overwrite").parquet(f"{kpi_dir}/batch_id={batch_id}")
 
     run_available(stream.writeStream.option("checkpointLocation", checkpoint_dir).foreachBatch(commit))
