@@ -137,7 +137,9 @@ def daily_revenue(feed: DataFrame, order_delivery: DataFrame) -> DataFrame:
 def invoice_totals(feed: DataFrame, tax_rate: str = "0.08") -> DataFrame:
     """Per order: distinct lines, subtotal, tax rounded half up to cents and the payable total (the stored
     total unless it is NULL or 0)."""
-    lines = feed.groupBy("order_id", "product_id", "product_name", "price", "quantity").agg(
+    # One shuffle by order: both aggregations below are clustered by order_id, so the second needs no
+    # further exchange.
+    lines = feed.repartition("order_id").groupBy("order_id", "product_id", "product_name", "price", "quantity").agg(
         F.max("total_amount").alias("_stored")
     )
     per_order = lines.groupBy("order_id").agg(
@@ -164,12 +166,14 @@ def order_headers(feed: DataFrame) -> DataFrame:
 
 
 def order_documents(feed: DataFrame, shoppers: DataFrame) -> DataFrame:
-    """Each order of a known customer with a customer struct, its latest payment and its item array."""
-    headers = order_headers(feed)
-    items = feed.groupBy("order_id").agg(
-        F.array_sort(
-            F.collect_set(F.struct("product_id", "product_name", "price", "quantity"))
-        ).alias("items")
+    """Each order of a known customer with a customer struct, its latest payment and its item array.
+    Header fields and items come from one aggregation per order."""
+    headers = feed.groupBy("order_id").agg(
+        F.min("order_date").alias("order_date"),
+        F.max("total_amount").alias("total_amount"),
+        F.max("order_level_payment_status").alias("status"),
+        F.max("customer_id").alias("customer_id"),
+        F.array_sort(F.collect_set(F.struct("product_id", "product_name", "price", "quantity"))).alias("items"),
     )
     latest_payment = feed_payments(feed).groupBy("order_id").agg(
         F.max(F.struct(
@@ -179,9 +183,5 @@ def order_documents(feed: DataFrame, shoppers: DataFrame) -> DataFrame:
     people = shoppers.select(
         "customer_id", F.struct("customer_id", "first_name", "last_name", "email").alias("customer")
     )
-    docs = (
-        headers.join(people, "customer_id")
-        .join(items, "order_id")
-        .join(latest_payment, "order_id", "left")
-    )
+    docs = headers.join(people, "customer_id").join(latest_payment, "order_id", "left")
     return docs.select("order_id", "order_date", "total_amount", "status", "customer", "payment", "items")
