@@ -14,40 +14,49 @@ STOCK_KEY = ["stockist_id", "sku_id"]
 REASONS = ["negative_stock", "stale_snapshot", "erp_vs_warehouse_mismatch"]
 
 
+def _winners(stock: DataFrame) -> DataFrame:
+    """Per (stockist_id, sku_id), ``_w._row``: the newest row as a struct."""
+    rest = [c for c in STOCK_COLUMNS if c not in STOCK_KEY + ["inventory_date", "snapshot_ts", "snapshot_id"]]
+    order = [F.col("inventory_date"), F.col("snapshot_ts").isNotNull(), F.col("snapshot_ts"), F.col("snapshot_id"),
+             *[F.col(c) for c in rest]]
+    row = F.struct(*[F.col(c) for c in STOCK_COLUMNS])
+    return stock.groupBy(*STOCK_KEY).agg(F.max(F.struct(*order, row.alias("_row"))).alias("_w"))
+
+
+def current_stock_lines(stock: DataFrame) -> DataFrame:
+    """The newest line per stockist and SKU (the rows ``latest_inventory`` flags), straight from one
+    map-side aggregate."""
+    return _winners(stock).select(*[F.col(f"_w._row.{c}").alias(c) for c in STOCK_COLUMNS])
+
+
 def latest_inventory(stock: DataFrame) -> DataFrame:
     """Every snapshot row plus ``is_latest``, true on exactly one row per (stockist_id, sku_id): the newest
     by inventory_date, snapshot_ts (NULLs last), snapshot_id, then the other columns.
 
-    Built from aggregates and joins rather than a window, so a stockist and SKU holding a large share of
-    the rows is reduced map-side instead of being sorted in one task. Exact copies of the winning row are
-    counted; one copy is flagged and the others are re-emitted unflagged."""
-    rest = [c for c in STOCK_COLUMNS if c not in STOCK_KEY + ["inventory_date", "snapshot_ts", "snapshot_id"]]
-    order = [F.col("inventory_date"), F.col("snapshot_ts").isNotNull(), F.col("snapshot_ts"), F.col("snapshot_id"),
-             *[F.col(c) for c in rest]]
+    Exact copies are first counted per distinct row (a map-side aggregate, so a group of copies holding a
+    large share of the rows collapses before the shuffle); the winner per key is picked from the distinct
+    rows, joined back once, and each distinct row is expanded to its count with only the first copy of
+    the winning row flagged."""
     row = F.struct(*[F.col(c) for c in STOCK_COLUMNS])
-    winners = stock.groupBy(*STOCK_KEY).agg(F.max(F.struct(*order, row.alias("_row"))).alias("_w")).select(
-        *STOCK_KEY, F.col("_w._row").alias("_win")
-    )
-    tagged = stock.join(winners, STOCK_KEY).withColumn("_is_win", row.eqNullSafe(F.col("_win")))
-    losers = tagged.where(~F.col("_is_win")).select(*STOCK_COLUMNS, F.lit(False).alias("is_latest"))
-    copies = tagged.where(F.col("_is_win")).groupBy(*STOCK_KEY).agg(
-        F.first("_win").alias("_win"), F.count(F.lit(1)).alias("_n")
-    )
-    flagged = copies.select(*[F.col(f"_win.{c}").alias(c) for c in STOCK_COLUMNS], F.lit(True).alias("is_latest"))
-    extra = copies.where(F.col("_n") > 1).select(
-        "_win", F.explode(F.sequence(F.lit(2), F.col("_n").cast("int"))).alias("_copy")
-    ).select(*[F.col(f"_win.{c}").alias(c) for c in STOCK_COLUMNS], F.lit(False).alias("is_latest"))
-    return losers.unionByName(flagged).unionByName(extra)
+    distinct_rows = stock.groupBy(*STOCK_COLUMNS).agg(F.count(F.lit(1)).alias("_n"))
+    winners = _winners(distinct_rows).select(*STOCK_KEY, F.col("_w._row").alias("_win"))
+    tagged = distinct_rows.join(winners, STOCK_KEY).withColumn("_is_win", row.eqNullSafe(F.col("_win")))
+    copies = tagged.select(*STOCK_COLUMNS, "_is_win",
+                           F.explode(F.sequence(F.lit(1), F.col("_n").cast("int"))).alias("_copy"))
+    return copies.select(*STOCK_COLUMNS, (F.col("_is_win") & (F.col("_copy") == 1)).alias("is_latest"))
 
 
 def _number(text_col: str):
     return F.coalesce(F.expr(f"try_cast(trim({text_col}) AS DOUBLE)"), F.lit(0.0))
 
 
-def stock_alerts(latest: DataFrame, as_of: str, discrepancy: float = 10, stale_minutes: int = 180) -> DataFrame:
-    """Per area over current lines: summed ERP and warehouse counts (unparsable text counts 0), the last
-    snapshot, availability and the three flags; only flagged areas are kept."""
-    current = latest.where(F.col("is_latest") & F.col("area_id").isNotNull())
+def stock_alerts(lines: DataFrame, as_of: str, discrepancy: float = 10, stale_minutes: int = 180) -> DataFrame:
+    """Per area over current lines (``current_stock_lines``, or the flagged rows of ``latest_inventory``):
+    summed ERP and warehouse counts (unparsable text counts 0), the last snapshot, availability and the
+    three flags; only flagged areas are kept."""
+    if "is_latest" in lines.columns:
+        lines = lines.where(F.col("is_latest"))
+    current = lines.where(F.col("area_id").isNotNull())
     per_area = current.groupBy("area_id").agg(
         F.sum(_number("erp_quantity")).alias("erp_quantity"),
         F.sum(_number("warehouse_quantity")).alias("warehouse_quantity"),

@@ -20,7 +20,7 @@ def latest_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _alerts(t, as_of: str) -> DataFrame:
-    return ops.stock_alerts(ops.latest_inventory(t.stock_snapshots), as_of)
+    return ops.stock_alerts(ops.current_stock_lines(t.stock_snapshots), as_of)
 
 
 def stock_alert_run(spark: SparkSession, data_dir: str, out_dir: str | None = None,
