@@ -209,8 +209,9 @@ CART_TYPES = ["cart_add", "cart_set", "cart_remove", "cart_clear", "wishlist_mov
 
 
 def cart_event_validation(events: DataFrame) -> DataFrame:
-    """Per distinct cart or wishlist event: missing customer, missing product (except cart_clear), unknown
-    type and out-of-range quantity; valid when none holds."""
+    """Per distinct cart or wishlist event (type matched trimmed and lower-cased; the stored type is kept
+    for the quarantine): missing customer, missing product (except cart_clear), unknown type and
+    out-of-range quantity; valid when none holds."""
     t = norm_text("event_type")
     cart = events.withColumn("_t", t).where(F.col("_t").startswith("cart_") | F.col("_t").startswith("wishlist_"))
     one = cart.dropDuplicates(["event_id"])
@@ -225,8 +226,7 @@ def cart_event_validation(events: DataFrame) -> DataFrame:
         ("unknown_type", ~F.col("_t").isin(CART_TYPES)),
         ("quantity_out_of_range", bad_quantity),
     )
-    return one.select("*", reasons.alias("reasons")).withColumn("valid", F.size("reasons") == 0).withColumn(
-        "event_type", F.col("_t")).drop("_t")
+    return one.select("*", reasons.alias("reasons")).withColumn("valid", F.size("reasons") == 0).drop("_t")
 
 
 def split_valid(checked: DataFrame, flag: str = "valid") -> tuple[DataFrame, DataFrame]:

@@ -111,7 +111,7 @@ WHERE order_id IS NOT NULL AND customer_id IS NOT NULL AND product_id IS NOT NUL
 CART_EVENT_VALIDATION_SQL = """
 WITH e AS (SELECT DISTINCT ON (event_id) *, lower(trim(event_type)) AS t FROM app_events
            WHERE starts_with(lower(trim(event_type)), 'cart_') OR starts_with(lower(trim(event_type)), 'wishlist_'))
-SELECT event_id, t AS event_type, len(x) = 0 AS valid, x AS reasons FROM (
+SELECT event_id, event_type, len(x) = 0 AS valid, x AS reasons FROM (
   SELECT *, list_filter([
     CASE WHEN customer_id IS NULL THEN 'missing_customer' END,
     CASE WHEN product_id IS NULL AND t <> 'cart_clear' THEN 'missing_product' END,

@@ -87,8 +87,13 @@ def _update(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator
                                       "applied_through", "present"])
 
 
+# Files per micro-batch: bounds how many of one customer's events reach a single Python call, even when a
+# large backlog is processed at once.
+CART_FILES_PER_TRIGGER = 16
+
+
 def cart_state_stream(spark: SparkSession, source_dir: str, checkpoint_dir: str, out_dir: str,
-                      max_files_per_trigger: int | None = None, materialize: bool = True) -> DataFrame:
+                      max_files_per_trigger: int | None = CART_FILES_PER_TRIGGER, materialize: bool = True) -> DataFrame:
     """Processes all event files available in ``source_dir``; returns the cart and wishlist state table.
     With ``materialize`` each batch also writes the whole state table as that batch's version
     (``state/batch_id=N``); without it the table is read from the change log on demand."""
