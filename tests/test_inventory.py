@@ -28,14 +28,14 @@ def _stock(spark, rows):
 def test_copies_flag_once_and_alert_rules(spark):
     d = dt.date(2025, 12, 31)
     now = dt.datetime(2025, 12, 31, 20, 0)
-    row = ("S1", "K1", "D1", "north", d, now, "A", "a", None, None, "100", "-5", 3)
+    row = ("SNP1", "K1", "D1", "north", d, now, "A", "a", None, None, "100", "-5", 3)
     rows = [row, row, row,
-            ("S0", "K1", "D1", "north", dt.date(2025, 12, 1), now, "A", "a", None, None, "1", "1", 3),
-            ("S1", "K2", None, "west", d, dt.datetime(2025, 12, 30, 20, 0), "B", "b", None, None, " 50 ", "50.0", 1),
-            ("S1", "K3", None, "central", d, now, "C", "c", None, None, "n/a", "", 1)]
+            ("SNP0", "K1", "D1", "north", dt.date(2025, 12, 1), now, "A", "a", None, None, "1", "1", 3),
+            ("SNP1", "K2", None, "west", d, dt.datetime(2025, 12, 30, 20, 0), "B", "b", None, None, " 50 ", "50.0", 1),
+            ("SNP1", "K3", None, "central", d, now, "C", "c", None, None, "n/a", "", 1)]
     latest = ops.latest_inventory(_stock(spark, rows))
     flags = sorted((r.snapshot_id, r.is_latest) for r in latest.where("stockist_id = 'K1'").collect())
-    assert flags == [("S0", False), ("S1", False), ("S1", False), ("S1", True)]
+    assert flags == [("SNP0", False), ("SNP1", False), ("SNP1", False), ("SNP1", True)]
     alerts = {r.area_id: r for r in ops.stock_alerts(latest, "2025-12-31 21:00:00").collect()}
     assert alerts["north"].severity == "critical" and alerts["north"].availability_rate == 0.0
     assert alerts["north"].alert_reason == "negative_stock, erp_vs_warehouse_mismatch"
