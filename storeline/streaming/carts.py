@@ -17,9 +17,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from storeline.operators.basket import MAX_QUANTITY, cart_event_rows
-from storeline.streaming.common import exists, feed_stream, run_available
+from storeline.streaming.common import batch_versions, exists, feed_stream, run_available
 
 STATE_SCHEMA = "max_event_id long, lines string"
+LINE_COLUMNS = ["customer_id", "product_id", "list", "quantity", "updated_at"]
 EMIT_SCHEMA = ("customer_id long, product_id long, list string, quantity int, updated_at timestamp_ntz, "
                "applied_through long, present boolean")
 
@@ -106,7 +107,15 @@ def cart_state_stream(spark: SparkSession, source_dir: str, checkpoint_dir: str,
         # A replayed batch rewrites only the folders this job wrote for that same batch id.
         batch.write.mode("overwrite").parquet(f"{changes_dir}/batch_id={batch_id}")
         if materialize:
-            cart_state_table(spark, out_dir).write.mode("overwrite").parquet(f"{out_dir}/state/batch_id={batch_id}")
+            # Customers emitted in this batch replace their lines in the previous version.
+            emitted = spark.read.parquet(f"{changes_dir}/batch_id={batch_id}")
+            lines = emitted.where(F.col("present")).select(*LINE_COLUMNS)
+            earlier = [v for v in batch_versions(spark, f"{out_dir}/state") if v < batch_id]
+            if earlier:
+                kept = spark.read.parquet(f"{out_dir}/state/batch_id={earlier[-1]}").join(
+                    emitted.select("customer_id").distinct(), "customer_id", "left_anti")
+                lines = kept.select(*LINE_COLUMNS).unionByName(lines)
+            lines.write.mode("overwrite").parquet(f"{out_dir}/state/batch_id={batch_id}")
 
     run_available(emitted.writeStream.outputMode("update").option("checkpointLocation", checkpoint_dir)
                   .foreachBatch(commit))
@@ -114,7 +123,10 @@ def cart_state_stream(spark: SparkSession, source_dir: str, checkpoint_dir: str,
 
 
 def cart_state_table(spark: SparkSession, out_dir: str) -> DataFrame:
-    """Each customer's lines from their latest emission."""
+    """The newest written state version, else each customer's lines from their latest emission."""
+    versions = batch_versions(spark, f"{out_dir}/state")
+    if versions:
+        return spark.read.parquet(f"{out_dir}/state/batch_id={versions[-1]}")
     changes_dir = f"{out_dir}/changes"
     if not exists(spark, changes_dir):
         return spark.createDataFrame([], "customer_id bigint, product_id bigint, list string, quantity int, "

@@ -30,3 +30,15 @@ def exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+
+
+def batch_versions(spark: SparkSession, folder: str) -> list[int]:
+    """Committed ``batch_id=N`` versions under ``folder``, ascending."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(folder)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(p):
+        return []
+    return sorted(int(st.getPath().getName().split("=")[1]) for st in fs.listStatus(p)
+                  if st.getPath().getName().startswith("batch_id=")
+                  and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")))

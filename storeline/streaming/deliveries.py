@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from storeline.functions import latest_row
 from storeline.operators.logistics import DELIVERY_COLUMNS, staged_delivery_status
 from storeline.sources.tables import feed_schema
-from storeline.streaming.common import exists, feed_stream, run_available
+from storeline.operators.dedupe import dedupe_latest
+from storeline.streaming.common import batch_versions, exists, feed_stream, run_available
 
 
 def _newest(df: DataFrame) -> DataFrame:
@@ -37,8 +38,14 @@ def current_delivery_stream(spark: SparkSession, source_dir: str, checkpoint_dir
         rows = batch.select("delivery_id", "_r.*")
         rows.write.mode("overwrite").parquet(f"{changes_dir}/batch_id={batch_id}")
         if materialize:
-            current_status_table(spark, out_dir).write.mode("overwrite").parquet(
-                f"{out_dir}/current/batch_id={batch_id}")
+            # The previous version plus this batch's changes: work grows with the state and the batch,
+            # not with the number of batches so far.
+            changed = _raw(spark.read.parquet(f"{changes_dir}/batch_id={batch_id}"))
+            earlier = [v for v in batch_versions(spark, f"{out_dir}/current") if v < batch_id]
+            if earlier:
+                changed = spark.read.parquet(f"{out_dir}/current/batch_id={earlier[-1]}").unionByName(changed)
+            dedupe_latest(changed, ["delivery_id"], ["status_timestamp", "delivery_status"]).write.mode(
+                "overwrite").parquet(f"{out_dir}/current/batch_id={batch_id}")
 
     run_available(
         _newest(stream).writeStream.outputMode("update").option("checkpointLocation", checkpoint_dir)
@@ -48,13 +55,20 @@ def current_delivery_stream(spark: SparkSession, source_dir: str, checkpoint_dir
 
 
 def current_status_table(spark: SparkSession, out_dir: str) -> DataFrame:
-    """The staged current-status table from the change log."""
+    """The staged current-status table: the newest written version, else derived from the change log."""
     changes_dir = f"{out_dir}/changes"
     if not exists(spark, changes_dir):
         return staged_delivery_status(spark.createDataFrame([], feed_schema("delivery_status")))
-    logged = spark.read.parquet(changes_dir).select(
+    versions = batch_versions(spark, f"{out_dir}/current")
+    if versions:
+        return staged_delivery_status(spark.read.parquet(f"{out_dir}/current/batch_id={versions[-1]}"))
+    return staged_delivery_status(_raw(spark.read.parquet(changes_dir).drop("batch_id")))
+
+
+def _raw(logged: DataFrame) -> DataFrame:
+    """Change-log rows back in the feed's column layout."""
+    return logged.select(
         "delivery_id", F.col("_o0").alias("status_timestamp"), F.col("_o1").alias("delivery_status"),
         *[c for c in DELIVERY_COLUMNS if c not in ("delivery_id", "status_timestamp", "delivery_status")],
-    )
-    return staged_delivery_status(logged)
+    ).select(*DELIVERY_COLUMNS)
 
