@@ -72,7 +72,6 @@ def land_bronze(feed_path: str, spark: SparkSession, bronze_path: str, date_colu
     """Lands a raw feed file unchanged into a bronze table partitioned by calendar year and month of
     ``date_column``, recording each row's source file. Landing a file again replaces its earlier rows
     (dynamic partition overwrite per source file and month), so replays never duplicate it."""
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     raw = spark.read.parquet(feed_path)
     landed = raw.select(
         "*",
@@ -80,8 +79,8 @@ def land_bronze(feed_path: str, spark: SparkSession, bronze_path: str, date_colu
         F.month(date_column).alias("order_month"),
         F.input_file_name().alias("source_file"),
     ).withColumn("source_file_key", F.md5(F.col("source_file")))
-    (landed.write.mode("overwrite").partitionBy("source_file_key", "order_year", "order_month")
-     .parquet(bronze_path))
+    (landed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("order_year", "order_month", "source_file_key").parquet(bronze_path))
     return spark.read.parquet(bronze_path)
 
 
