@@ -47,7 +47,8 @@ def upsert_reminder_prefs(snapshot: DataFrame, changes: DataFrame) -> DataFrame:
     return upsert(snapshot.select(*PREF_COLUMNS), latest_per_key(changes), PREF_KEY, PREF_OVERWRITTEN)
 
 
-def _versions(spark: SparkSession, folder: str) -> list[int]:
+def _versions(spark: SparkSession, folder: str, committed_only: bool = True) -> list[int]:
+    """Version numbers of the ``v=N`` folders under ``folder``; by default only completed writes."""
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(folder)
     fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -55,7 +56,7 @@ def _versions(spark: SparkSession, folder: str) -> list[int]:
         return []
     return sorted(int(st.getPath().getName()[2:]) for st in fs.listStatus(p)
                   if st.getPath().getName().startswith("v=") and
-                  fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")))
+                  (not committed_only or fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS"))))
 
 
 def incremental_prefs_refresh(spark: SparkSession, batch: DataFrame, state_dir: str) -> DataFrame:
@@ -74,7 +75,8 @@ def incremental_prefs_refresh(spark: SparkSession, batch: DataFrame, state_dir:
         snapshot = upsert_reminder_prefs(spark.read.parquet(f"{state_dir}/snapshots/v={snaps[-1]}"), fresh)
     else:
         snapshot = latest_per_key(fresh).select(*PREF_COLUMNS)
-    version = (snaps[-1] + 1) if snaps else 0
+    # Number past every folder, including one a crashed run left unfinished.
+    version = max(_versions(spark, f"{state_dir}/snapshots", committed_only=False) + [-1]) + 1
     new_path = f"{state_dir}/snapshots/v={version}"
     snapshot.write.mode("errorifexists").parquet(new_path)
     current = spark.read.parquet(new_path)

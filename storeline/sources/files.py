@@ -37,7 +37,8 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(hadoop_path)
 
 
-def _versions(spark: SparkSession, folder: str) -> list[int]:
+def _versions(spark: SparkSession, folder: str, committed_only: bool = True) -> list[int]:
+    """Version numbers of the ``v=N`` folders under ``folder``; by default only completed writes."""
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(folder)
     fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -45,7 +46,7 @@ def _versions(spark: SparkSession, folder: str) -> list[int]:
         return []
     return sorted(int(st.getPath().getName()[2:]) for st in fs.listStatus(p)
                   if st.getPath().getName().startswith("v=")
-                  and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")))
+                  and (not committed_only or fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS"))))
 
 
 def fallback_ingest(spark: SparkSession, name: str, locations: list[str], raw_dir: str) -> DataFrame:
@@ -59,7 +60,8 @@ def fallback_ingest(spark: SparkSession, name: str, locations: list[str], raw_di
             feed = spark.read.parquet(path)
             versions = _versions(spark, raw_dir)
             if not feed.isEmpty():
-                version = (versions[-1] + 1) if versions else 0
+                # Number past every folder, including one a crashed run left unfinished.
+                version = max(_versions(spark, raw_dir, committed_only=False) + [-1]) + 1
                 feed.write.mode("errorifexists").parquet(f"{raw_dir}/v={version}")
                 versions.append(version)
             if not versions:
