@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storeline.llm import decontaminate, language, mixing, tokens
+from storeline.llm import decontaminate, language, mixing, surrogates, tokens, toxicity
 
 MAX_TOKENS = 1024
 
@@ -53,3 +53,18 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     docs = table(spark, folder, "documents").withColumn("held_out", F.coalesce(fold(4) == 2, F.lit(False)))
     found = language.identify_languages(docs.select("doc_id", "held_out", "text"), docs.where("not held_out"))
     return found.select("doc_id", "held_out", "lang_pred", "score", "lang_shares")
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Probability that each document is toxic, learned from four fifths of the labelled ones."""
+    docs = table(spark, folder, "documents").select("doc_id", "text")
+    docs = docs.withColumn("held_out", F.coalesce(fold(5) == 0, F.lit(False)))
+    found = toxicity.score_toxicity(docs, docs.where("not held_out"), table(spark, folder, "labels"))
+    return found.select("doc_id", "held_out", "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def private_texts(spark: SparkSession, folder: str, key: str = "storeline") -> DataFrame:
+    """All documents with surrogates for personal data and secrets, and how many each text had."""
+    docs = table(spark, folder, "documents").select("doc_id", "text")
+    found = surrogates.replace_personal_data(docs, key)
+    return found.withColumn("n_entities", F.size("entities").cast("long"))
