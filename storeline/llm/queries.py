@@ -5,7 +5,18 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storeline.llm import decontaminate, language, mixing, surrogates, tokens, toxicity
+from storeline.llm import (
+    decontaminate,
+    language,
+    language_model,
+    mixing,
+    ngram_join,
+    substrings,
+    surrogates,
+    tokens,
+    top_scores,
+    toxicity,
+)
 
 MAX_TOKENS = 1024
 
@@ -68,3 +79,27 @@ def private_texts(spark: SparkSession, folder: str, key: str = "storeline") -> D
     docs = table(spark, folder, "documents").select("doc_id", "text")
     found = surrogates.replace_personal_data(docs, key)
     return found.withColumn("n_entities", F.size("entities").cast("long"))
+
+
+def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents whose five-word n-grams have a Jaccard similarity of 0.75 or more."""
+    linked = ngram_join.link_similar(table(spark, folder, "documents").select("doc_id", "text"))
+    return linked.withColumnRenamed("n_ngrams", "n_shingles")
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The five highest inner products of every fiftieth vector with all others."""
+    vectors = table(spark, folder, "embeddings").select("vec_id", "embedding")
+    return top_scores.top_inner_products(vectors, vectors.where("vec_id % 50 = 0"))
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Log probability of each document under a word model learned from four fifths of them."""
+    docs = table(spark, folder, "documents").select("doc_id", "text")
+    return language_model.score_texts(docs.withColumn("held_out", F.coalesce(fold(5) == 1, F.lit(False))))
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of each document repeat an earlier passage of 20 words, and a digest of the others."""
+    left = substrings.remove_repeats(table(spark, folder, "documents").select("doc_id", "text"))
+    return left.select("doc_id", "n_words", "n_removed", F.sha2(F.col("text").cast("binary"), 256).alias("kept_sha256"))
