@@ -32,7 +32,7 @@ def test_base_scores_and_counts(spark):
 def test_distributions_add_up_to_one():
     """The follower tables of a small random corpus give exactly normalised probabilities."""
     rng = np.random.default_rng(12)
-    size = 40  # words; then others, the end and the beginning
+    size = 400  # words; then others, the end and the beginning
     pairs = Counter()
     count = np.zeros(size + 3)
     for _ in range(300):
