@@ -1,6 +1,7 @@
 """Column expressions shared by the operators."""
 
 from storeline.functions.expressions import (
+    EXACT_JSON,
     asc_nulls_last_key,
     blank_to_null,
     bool_to_int,
@@ -16,6 +17,7 @@ from storeline.functions.expressions import (
 )
 
 __all__ = [
+    "EXACT_JSON",
     "asc_nulls_last_key",
     "blank_to_null",
     "bool_to_int",

@@ -9,6 +9,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 __all__ = [
+    "EXACT_JSON",
     "col_or_name",
     "norm_text",
     "title_first",
@@ -24,6 +25,14 @@ __all__ = [
 ]
 
 
+# Row text that keeps NULLs and microseconds.
+EXACT_JSON = {
+    "ignoreNullFields": "false",
+    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
+    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
+}
+
+
 def col_or_name(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 

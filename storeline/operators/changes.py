@@ -1,4 +1,4 @@
-"""Keyed changes applied to snapshots: upsert, partial patch, deletes under reference rules, incremental
+"""Keyed changes applied to snapshots: upsert, partial patch, deletes under the store's rules, incremental
 refresh by high-water mark, and nested order requests turned into rows.
 
 Snapshots are plain Parquet folders; every change writes a new folder and never overwrites the one being
@@ -7,11 +7,13 @@ read."""
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storeline.operators.loyalty import PREF_COLUMNS, PREF_KEY, PREF_OVERWRITTEN, latest_per_key
+from storeline.sources.versions import next_version, versions
 
 
 def _null_safe_on(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Column:
@@ -47,18 +49,6 @@ def upsert_reminder_prefs(snapshot: DataFrame, changes: DataFrame) -> DataFrame:
     return upsert(snapshot.select(*PREF_COLUMNS), latest_per_key(changes), PREF_KEY, PREF_OVERWRITTEN)
 
 
-def _versions(spark: SparkSession, folder: str, committed_only: bool = True) -> list[int]:
-    """Version numbers of the ``v=N`` folders under ``folder``; by default only completed writes."""
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(folder)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(p):
-        return []
-    return sorted(int(st.getPath().getName()[2:]) for st in fs.listStatus(p)
-                  if st.getPath().getName().startswith("v=") and
-                  (not committed_only or fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS"))))
-
-
 def incremental_prefs_refresh(spark: SparkSession, batch: DataFrame, state_dir: str) -> DataFrame:
     """One incremental run over a delivered batch of reminder preference rows.
 
@@ -67,8 +57,8 @@ def incremental_prefs_refresh(spark: SparkSession, batch: DataFrame, state_dir:
     an upsert, so a replayed or late batch adds nothing. The snapshot is written before its mark; a run
     that stops in between is repeated safely, because applying the same newest changes again gives the
     same snapshot. Returns the new snapshot."""
-    snaps = _versions(spark, f"{state_dir}/snapshots")
-    marks = _versions(spark, f"{state_dir}/marks")
+    snaps = versions(spark, f"{state_dir}/snapshots")
+    marks = versions(spark, f"{state_dir}/marks")
     mark = spark.read.parquet(f"{state_dir}/marks/v={marks[-1]}").first()["mark"] if marks else None
     fresh = batch if mark is None else batch.where(F.col("updated_at") > F.lit(mark))
     if snaps:
@@ -76,7 +66,7 @@ def incremental_prefs_refresh(spark: SparkSession, batch: DataFrame, state_dir:
     else:
         snapshot = latest_per_key(fresh).select(*PREF_COLUMNS)
     # Number past every folder, including one a crashed run left unfinished.
-    version = max(_versions(spark, f"{state_dir}/snapshots", committed_only=False) + [-1]) + 1
+    version = next_version(spark, (f"{state_dir}/snapshots", "v="), (f"{state_dir}/marks", "v="))
     new_path = f"{state_dir}/snapshots/v={version}"
     snapshot.write.mode("errorifexists").parquet(new_path)
     current = spark.read.parquet(new_path)
@@ -90,13 +80,16 @@ def patch(target: DataFrame, changes: DataFrame, key: str, writable: Sequence[st
     sets, one column per field and an optional ``seq`` giving the change order. Per key and field, the
     last change that supplies a writable field sets it (a supplied NULL sets NULL); fields no change
     supplies keep their value. Returns the new snapshot with a ``changed`` flag, and the change keys not
-    found in the snapshot."""
+    found in the snapshot. A change that supplies no writable field changes nothing."""
     fields = [w for w in writable if w in changes.columns]
     seq = F.col("seq") if "seq" in changes.columns else F.lit(0)
+    supplied = [F.array_contains("supplied", F.lit(f)) for f in fields]
+    effective = F.coalesce(reduce(Column.__or__, supplied), F.lit(False)) if supplied else F.lit(False)
     per_key = changes.groupBy(key).agg(
+        F.bool_or(effective).alias("_hit"),
         *[F.max_by(F.struct(F.col(f).alias("v")), F.when(F.array_contains("supplied", F.lit(f)), seq))
           .alias(f"_new_{f}") for f in fields]
-    ).withColumn("_hit", F.lit(True))
+    )
     j = target.join(per_key, key, "left")
     out = []
     for col in target.columns:
@@ -119,7 +112,7 @@ def order_status_snapshot(feed: DataFrame) -> DataFrame:
 
 def delete_customers(requests: DataFrame, shoppers: DataFrame, feed: DataFrame, prefs: DataFrame,
                      reviews: DataFrame, events: DataFrame) -> dict[str, DataFrame]:
-    """Deletes requested customers under the store's reference rules: a customer with orders is refused;
+    """Deletes requested customers under the store's rules: a customer with orders is refused;
     otherwise the shopper row goes, preference rows cascade, reviews and events keep their rows with the
     customer set NULL. Returns the per-request report and the new snapshots."""
     req = requests.select("customer_id").where(F.col("customer_id").isNotNull()).distinct()
@@ -168,7 +161,9 @@ def append_orders(requests: DataFrame) -> dict[str, DataFrame]:
         F.coalesce(F.col("status"), F.lit("Pending")).alias("status"),
     )
     exploded = requests.select("order_id", F.posexplode("items").alias("_pos", "_item"))
-    items = exploded.groupBy("order_id", F.col("_item.product_id").alias("product_id")).agg(
+    # Lines without a product are not copies of each other: their position keeps them apart.
+    unknown = F.when(F.col("_item.product_id").isNull(), F.col("_pos"))
+    items = exploded.groupBy("order_id", F.col("_item.product_id").alias("product_id"), unknown.alias("_line")).agg(
         F.max_by(F.struct(F.col("_item.product_name").alias("product_name"), F.col("_item.price").alias("price"),
                           F.col("_item.quantity").alias("quantity")), "_pos").alias("_last")
     ).select(

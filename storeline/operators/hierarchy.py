@@ -33,7 +33,17 @@ def latest_versions(master: DataFrame) -> DataFrame:
 
 def resolve_tree(nodes: DataFrame) -> DataFrame:
     """Root, name path and depth for nodes ``(distributor_id, distributor_name, parent_distributor_id)``
-    with unique ids. Returns the three tree columns per id, NULL where no root is reachable."""
+    with unique ids. Returns the three tree columns per id, NULL where no root is reachable.
+
+    Nodes with a root are found by ids alone; only theirs get a path, since the names along a cycle never end."""
+    rooted = _walk_up(nodes, named=False).where(F.col("root_distributor_id").isNotNull()).select("distributor_id")
+    tree = _walk_up(nodes.join(rooted, "distributor_id", "left_semi"), named=True)
+    return nodes.select("distributor_id").join(tree, "distributor_id", "left")
+
+
+def _walk_up(nodes: DataFrame, named: bool) -> DataFrame:
+    """The tree columns by doubling steps towards the root; without names the path is NULL."""
+    joined = (lambda *names: F.concat_ws(PATH_SEPARATOR, *names)) if named else lambda *_: F.lit(None).cast("string")
     spark = nodes.sparkSession
     ensure_checkpoint_dir(spark)
     is_root = F.col("parent_distributor_id").isNull()
@@ -65,10 +75,10 @@ def resolve_tree(nodes: DataFrame) -> DataFrame:
         state = j.select(
             "id",
             F.when(jumps, F.col("a_anc")).otherwise(F.col("anc")).alias("anc"),
-            F.when(jumps, F.concat_ws(PATH_SEPARATOR, "a_seg", "seg")).otherwise(F.col("seg")).alias("seg"),
+            F.when(jumps, joined("a_seg", "seg")).otherwise(F.col("seg")).alias("seg"),
             F.when(jumps, F.col("a_d") + F.col("d")).otherwise(F.col("d")).alias("d"),
             F.when(resolves, F.col("a_root")).otherwise(F.col("root")).alias("root"),
-            F.when(resolves, F.concat_ws(PATH_SEPARATOR, "a_path", "seg")).otherwise(F.col("path")).alias("path"),
+            F.when(resolves, joined("a_path", "seg")).otherwise(F.col("path")).alias("path"),
             F.when(resolves, F.col("a_depth") + F.col("d")).otherwise(F.col("depth")).alias("depth"),
             (F.col("dead") | missing).alias("dead"),
         ).checkpoint()

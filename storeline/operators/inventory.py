@@ -47,7 +47,10 @@ def latest_inventory(stock: DataFrame) -> DataFrame:
 
 
 def _number(text_col: str):
-    return F.coalesce(F.expr(f"try_cast(trim({text_col}) AS DOUBLE)"), F.lit(0.0))
+    """The text as a decimal number; anything else, words for infinity and the like included, counts 0."""
+    text = F.trim(text_col)
+    number = text.rlike(r"\A[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]{1,2})?\z")
+    return F.when(number, text.try_cast("double")).otherwise(0.0)
 
 
 def stock_alerts(lines: DataFrame, as_of: str, discrepancy: float = 10, stale_minutes: int = 180) -> DataFrame:

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from storeline.functions import blank_to_null, latest_row, norm_text, title_first
 from storeline.operators.dedupe import dedupe_latest
+from storeline.operators.listing import allowed_order, sorted_page
 
 DELIVERY_COLUMNS = [
     "delivery_id", "order_id", "distributor_id", "stockist_id", "delivery_status", "status_timestamp",
@@ -65,13 +68,14 @@ def delay_days_expr(actual: Column, due: Column) -> Column:
     )
 
 
-def delivery_features(current: DataFrame) -> DataFrame:
-    """Per current delivery row: SLA met, whole days late and whether the distributor is missing."""
+def delivery_features(current: DataFrame, *more: str) -> DataFrame:
+    """Per current delivery row: SLA met, whole days late and whether the distributor is missing, and the
+    columns ``more`` as they are."""
     return current.select(
         "delivery_id", "order_id", "distributor_id", "sla_due_date", "actual_delivery_date",
         sla_met_expr(F.col("actual_delivery_date"), F.col("sla_due_date")).alias("sla_met"),
         delay_days_expr(F.col("actual_delivery_date"), F.col("sla_due_date")).cast("int").alias("delay_days"),
-        F.col("distributor_id").isNull().alias("missing_distributor"),
+        F.col("distributor_id").isNull().alias("missing_distributor"), *more,
     )
 
 
@@ -83,8 +87,7 @@ def penalty(total_delay_days: Column) -> Column:
 
 def delivery_service_metrics(current: DataFrame) -> DataFrame:
     """Daily metrics per distributor (NULL as UNASSIGNED), zone and day (actual, else due date)."""
-    feats = delivery_features(current).join(current.select("delivery_id", "delivery_zone"), "delivery_id")
-    feats = feats.where(F.col("sla_due_date").isNotNull())
+    feats = delivery_features(current, "delivery_zone").where(F.col("sla_due_date").isNotNull())
     grouped = feats.groupBy(
         F.coalesce(F.col("distributor_id"), F.lit("UNASSIGNED")).alias("distributor_id"),
         F.col("delivery_zone"),
@@ -158,13 +161,17 @@ def logistics_snapshot(current: DataFrame, stock: DataFrame, master: DataFrame)
     return _sla_columns(joined, latest_distributor_names(master))
 
 
-def sla_breach_orders(fact: DataFrame, current: DataFrame, as_of: str = "2026-01-01", days: int = 3) -> DataFrame:
-    """Order lines delivered late since ``as_of`` minus ``days``, longest delay first."""
-    feats = delivery_features(current).where(
+def late_deliveries(current: DataFrame, as_of: str = "2026-01-01", days: int = 3) -> DataFrame:
+    """Deliveries that arrived late since ``as_of`` minus ``days``."""
+    return delivery_features(current).where(
         (~F.col("sla_met")) & (F.col("delay_days") > 0)
         & (F.col("actual_delivery_date") >= F.date_sub(F.lit(as_of).cast("date"), days))
     )
-    joined = fact.join(feats, "order_id")
+
+
+def sla_breach_orders(fact: DataFrame, late: DataFrame) -> DataFrame:
+    """Order lines of ``late_deliveries``, longest delay first."""
+    joined = fact.join(late, "order_id")
     return joined.select(
         "order_id", "delivery_id", "customer_id", "product_id", "category", "sla_due_date",
         "actual_delivery_date", "delay_days",
@@ -182,3 +189,61 @@ def sla_by_hierarchy(metrics: DataFrame, history: DataFrame) -> DataFrame:
         "hierarchy_depth", "delivery_zone", "delivery_day", "total_deliveries", "sla_met_deliveries",
         "sla_adherence_rate", "total_delay_days", "avg_delay_days", "unlinked_order_pct", "delay_penalty_amount",
     )
+
+
+SLA_SORTS = ["snapshot_date", "sla_breach_flag", "inventory_days_on_hand", "on_time_percentage"]
+
+
+def logistics_sla_page(mart: DataFrame, sort: str, page: int, size: int = 25) -> DataFrame:
+    """One page of the breached rows of ``logistics_sla``, by an allowed column or else by date, newest first."""
+    default = [F.col("snapshot_date").desc(), F.col("distributor_id").asc_nulls_last(), F.col("stockist_id").asc()]
+    return sorted_page(
+        mart.where("sla_breach_flag").select(
+            "snapshot_date", "distributor_id", "stockist_id", "on_time_percentage", "penalty_amount",
+            "inventory_days_on_hand", "sla_breach_flag"),
+        sort, allowed_order(sort, SLA_SORTS, default), page, max(1, min(size, 200)),
+    ).drop("sla_breach_flag")
+
+
+def shipment_facts(deliveries: DataFrame) -> DataFrame:
+    """Per delivery, from its whole status history: carrier, time in transit, failed attempts and last status."""
+    status = F.lower(F.trim("delivery_status"))
+    at = F.col("status_timestamp")
+    facts = deliveries.groupBy("delivery_id").agg(
+        *[F.max(c).alias(c) for c in ("order_id", "distributor_id", "shipped_at")],
+        F.min(F.when(status.startswith("delivered_"), at)).alias("delivered_at"),
+        F.countDistinct(F.when(status == "failed_attempt", at)).alias("failed_attempts"),
+        F.max(F.struct(at.alias("at"), status.alias("status"))).alias("last"),
+    )
+    seconds = (F.unix_micros(F.col("delivered_at").cast("timestamp")) - F.unix_micros(F.col("shipped_at").cast("timestamp"))) / 1e6
+    return facts.select(
+        "delivery_id", "order_id", "distributor_id", "shipped_at", "delivered_at", (seconds / 3600).alias("transit_hours"),
+        "failed_attempts", F.col("last.status").alias("last_status"), F.col("last.at").alias("last_status_at"),
+    )
+
+
+def headline_kpis(events: DataFrame, feed: DataFrame, deliveries: DataFrame) -> DataFrame:
+    """Conversion rate, fulfilment SLA and return rate of each day; rates without a divisor are NULL."""
+    returned = F.lower(F.trim("delivery_status")) == "returned"
+    each = deliveries.groupBy("delivery_id").agg(
+        F.max("sla_due_date").alias("due"), F.max("actual_delivery_date").alias("actual"),
+        F.max("shipped_at").cast("date").alias("shipped"), F.coalesce(F.bool_or(returned), F.lit(False)).alias("returned"),
+    )
+    orders = feed.groupBy("order_id").agg(F.min("order_date").cast("date").alias("kpi_date"))
+    counts = [
+        events.groupBy(F.col("created_at").cast("date").alias("kpi_date")).agg(F.countDistinct("session_id").alias("sessions")),
+        orders.groupBy("kpi_date").agg(F.count("order_id").alias("orders")),
+        each.groupBy(F.col("due").alias("kpi_date")).agg(
+            F.count("*").alias("deliveries_due"), F.count_if(F.col("actual") <= F.col("due")).alias("met")),
+        each.groupBy(F.col("shipped").alias("kpi_date")).agg(
+            F.count("*").alias("dispatched"), F.count_if("returned").alias("back")),
+    ]
+    days = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), counts).where("kpi_date is not null")
+    names = ["sessions", "orders", "deliveries_due", "met", "dispatched", "back"]
+    total = days.groupBy("kpi_date").agg(*[F.coalesce(F.sum(n), F.lit(0)).alias(n) for n in names])
+    share = lambda part, whole: F.when(F.col(whole) > 0, F.col(part) / F.col(whole))
+    return total.where("sessions + orders + deliveries_due + dispatched > 0").select(
+        "kpi_date", "sessions", "orders", share("orders", "sessions").alias("conversion_rate"),
+        "deliveries_due", share("met", "deliveries_due").alias("fulfilment_sla"),
+        "dispatched", share("back", "dispatched").alias("return_rate"),
+    )

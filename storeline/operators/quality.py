@@ -8,7 +8,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storeline.functions import norm_text, ordered_reasons
+from storeline.functions import EXACT_JSON, norm_text, ordered_reasons
 
 
 class QualityGateError(RuntimeError):
@@ -122,7 +122,7 @@ def rule_report(results: Sequence[tuple[str, DataFrame]]) -> DataFrame:
 def row_hash_total(df: DataFrame) -> DataFrame:
     """Row count and an order-independent total of a 64-bit per-row hash over all columns, where NULL
     differs from every value."""
-    encoded = F.to_json(F.struct(*[F.col(c) for c in df.columns]), {"ignoreNullFields": "false"})
+    encoded = F.to_json(F.struct(*[F.col(c) for c in df.columns]), EXACT_JSON)
     h = F.conv(F.substring(F.md5(encoded), 1, 16), 16, 10).cast("decimal(20,0)")
     return df.agg(F.count(F.lit(1)).alias("rows"), F.coalesce(F.sum(h), F.lit(0)).cast("decimal(38,0)").alias("hash"))
 
@@ -158,7 +158,8 @@ def review_validation(reviews: DataFrame, products: DataFrame) -> DataFrame:
 
 
 # An email: one '@' with something before it, and a domain with a '.' that has characters on both sides.
-EMAIL_PATTERN = r"^[^@\s]+@[^@\s]+\.[^@\s]+$"
+# White space is that of Unicode, and the whole text must match.
+EMAIL_PATTERN = r"(?U)\A[^@\s]+@[^@\s]+\.[^@\s]+\z"
 
 
 def shopper_validation(shoppers: DataFrame) -> DataFrame:

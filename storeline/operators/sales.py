@@ -30,11 +30,11 @@ def feed_payments(feed: DataFrame) -> DataFrame:
     return r.select("payment_id", "_r.order_id", "_r.payment_method", "_r.transaction_payment_status")
 
 
-def line_fact(feed: DataFrame) -> DataFrame:
+def line_fact(feed: DataFrame, orders: DataFrame | None = None) -> DataFrame:
     """Every feed row left-joined to its product and to every payment of its order: the order-line fact
     without the customer's name columns. Because shoppers hold one row per customer, the customer join
     of ``fact_order_items`` never adds or drops rows, so marts that need no names use this and save a
-    shuffle of the line table by customer."""
+    shuffle of the line table by customer. With ``orders`` (order_id) only lines of these orders are joined."""
     lines = feed.select(
         "order_id", "customer_id", "order_date", "total_amount", "product_id",
         F.col("order_level_payment_status").alias("order_status"),
@@ -43,6 +43,8 @@ def line_fact(feed: DataFrame) -> DataFrame:
     payments = feed_payments(feed).select(
         "order_id", "payment_method", F.col("transaction_payment_status").alias("payment_status")
     )
+    if orders is not None:
+        lines, payments = (x.join(orders, "order_id", "left_semi") for x in (lines, payments))
     return lines.join(products, "product_id", "left").join(payments, "order_id", "left")
 
 

@@ -82,7 +82,7 @@ def _round_half_even_2(hundredths: Column) -> Column:
 
 def trust_rollup(daily: DataFrame, weights: tuple[float, float, float] = DEFAULT_WEIGHTS,
                  sla_minutes: float = RESOLUTION_SLA_MINUTES) -> DataFrame:
-    """Row-based rolling means (NULL as 0), threshold flags on the unfilled values, the weighted composite
+    """Measures with NULL as 0 and their row-based rolling means, threshold flags (NULL without data), the weighted composite
     trust score (rounded half-even to cents), its 30-row mean and the health status.
 
     The window runs over one row per calendar day, so its single ordered partition stays small whatever the
@@ -95,9 +95,9 @@ def trust_rollup(daily: DataFrame, weights: tuple[float, float, float] = DEFAULT
     def filled(c: str) -> Column:
         return F.coalesce(F.col(c), F.lit(0.0))
 
-    on_flag = F.coalesce(F.col("on_time_delivery_rate") < ON_TIME_TARGET, F.lit(False))
-    cov_flag = F.coalesce(F.col("csr_badge_coverage") < BADGE_COVERAGE_TARGET, F.lit(False))
-    res_flag = F.coalesce(F.col("avg_resolution_minutes") > sla_minutes, F.lit(False))
+    on_flag = F.col("on_time_delivery_rate") < ON_TIME_TARGET
+    cov_flag = F.col("csr_badge_coverage") < BADGE_COVERAGE_TARGET
+    res_flag = F.col("avg_resolution_minutes") > sla_minutes
     on_score = _clip01(filled("on_time_delivery_rate"))
     cov_score = _clip01(filled("csr_badge_coverage"))
     # greatest() skips NULL, so a missing resolution time is handled before clipping.
@@ -126,14 +126,19 @@ def trust_rollup(daily: DataFrame, weights: tuple[float, float, float] = DEFAULT
         .otherwise("critical")
     )
     return scored.select(
-        "metric_date", "orders_count", "deliveries_count", "on_time_delivery_rate", "on_time_rate_rolling_7d",
-        "on_time_rate_rolling_30d", "on_time_below_threshold", "csr_badge_coverage",
-        "csr_badge_coverage_rolling_30d", "csr_badge_below_threshold", "avg_resolution_minutes",
-        "avg_resolution_minutes_rolling_30d", "resolution_above_threshold", "resolution_success_rate",
+        "metric_date",
+        *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("orders_count", "deliveries_count")],
+        filled("on_time_delivery_rate").alias("on_time_delivery_rate"), "on_time_rate_rolling_7d",
+        "on_time_rate_rolling_30d", "on_time_below_threshold",
+        filled("csr_badge_coverage").alias("csr_badge_coverage"),
+        "csr_badge_coverage_rolling_30d", "csr_badge_below_threshold",
+        filled("avg_resolution_minutes").alias("avg_resolution_minutes"),
+        "avg_resolution_minutes_rolling_30d", "resolution_above_threshold",
+        filled("resolution_success_rate").alias("resolution_success_rate"),
         "resolution_success_rate_rolling_30d", "overall_trust_score", "trust_score_rolling_30d",
         status.alias("trust_health_status"),
-        (F.col("on_time_below_threshold") | F.col("csr_badge_below_threshold")
-         | F.col("resolution_above_threshold")).alias("breach_flag"),
+        F.coalesce(F.col("on_time_below_threshold") | F.col("csr_badge_below_threshold")
+                   | F.col("resolution_above_threshold"), F.lit(False)).alias("breach_flag"),
         F.col("on_time_delivery_rate").isNotNull().alias("delivery_data_available"),
         F.col("csr_badge_coverage").isNotNull().alias("csr_data_available"),
         F.col("avg_resolution_minutes").isNotNull().alias("support_data_available"),

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from storeline.session import new_run_dir
+from storeline.session import new_run_dir, shared_root
 from storeline.sources.sinks import write_table
 from storeline.sources.tables import Tables
 
@@ -29,6 +29,10 @@ class Job:
             self._run_dir = new_run_dir(self.spark, self.name, self._root)
         return self._run_dir
 
+    def shared_path(self, table: str) -> str:
+        """A place for ``table`` that all runs of this job share."""
+        return f"{(self._root or f'{shared_root(self.spark)}/{self.name}').rstrip('/')}/{table}"
+
     def path(self, table: str) -> str:
         return f"{self.out_dir.rstrip('/')}/{table}"
 

@@ -6,6 +6,7 @@ from __future__ import annotations
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from storeline.operators import changes as ops
 
@@ -31,15 +32,15 @@ def apply_order_status_changes(spark: SparkSession, snapshot: DataFrame, changes
     new, unknown = ops.patch(snapshot, changes, "order_id", ORDER_WRITABLE)
     new.write.mode("errorifexists").parquet(f"{out_dir}/order_status")
     unknown.write.mode("errorifexists").parquet(f"{out_dir}/unknown_order_ids")
-    missing = [r.order_id for r in spark.read.parquet(f"{out_dir}/unknown_order_ids").limit(20).collect()]
+    missing = spark.read.parquet(f"{out_dir}/unknown_order_ids").count()
     if missing:
-        log.warning("status changes for unknown orders: %s", missing)
+        log.warning("%d status changes for unknown orders, listed in %s/unknown_order_ids", missing, out_dir)
     return spark.read.parquet(f"{out_dir}/order_status")
 
 
 def delete_customers(spark: SparkSession, requests: DataFrame, tables: dict[str, DataFrame],
                      out_dir: str) -> DataFrame:
-    """Deletes the requested customers under the reference rules and writes new snapshots of shoppers,
+    """Deletes the requested customers under the store's deletion rules and writes new snapshots of shoppers,
     reminder_prefs, reviews and app_events under ``out_dir``. Returns the per-request report."""
     result = ops.delete_customers(requests, tables["shoppers"], tables["order_feed"], tables["reminder_prefs"],
                                   tables["reviews"], tables["app_events"])
@@ -49,11 +50,16 @@ def delete_customers(spark: SparkSession, requests: DataFrame, tables: dict[str,
     return spark.read.parquet(f"{out_dir}/deletion_report")
 
 
-def append_orders(spark: SparkSession, requests: DataFrame, out_dir: str) -> DataFrame:
-    """Turns nested order requests into order, item and payment rows, appends them to those tables under
-    ``out_dir`` and returns the appended item rows with their order's status and customer."""
+def append_orders(spark: SparkSession, requests: DataFrame, out_dir: str, batch: str) -> DataFrame:
+    """Turns nested order requests into order, item and payment rows, adds them to those tables under
+    ``out_dir`` and returns the added item rows with their order's status and customer.
+
+    ``batch`` names the set of requests: running the same batch again, say after a crash between the three
+    tables, replaces its rows instead of adding them twice."""
     rows = ops.append_orders(requests)
     for name in ("orders", "items", "payments"):
-        rows[name].write.mode("append").parquet(f"{out_dir}/{name}")
+        batched = rows[name].withColumn("batch", F.lit(batch))
+        writer = batched.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        writer.partitionBy("batch").parquet(f"{out_dir}/{name}")
     items = rows["items"].join(rows["orders"].select("order_id", "customer_id", "status"), "order_id")
     return items.select("order_id", "customer_id", "status", "product_id", "product_name", "price", "quantity")

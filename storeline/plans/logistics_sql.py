@@ -128,3 +128,45 @@ SELECT delivery_id, order_id, distributor_id, delivery_status, sla_due_date, del
 WHERE delivery_zone IN ('North', 'East') AND distributor_id LIKE 'DIS00%' AND delivery_status = 'delivered_late'
   AND sla_due_date BETWEEN DATE '2025-06-01' AND DATE '2025-06-30'
 """
+
+_PAGE = "snapshot_date, distributor_id, stockist_id, on_time_percentage, penalty_amount, inventory_days_on_hand"
+_DEFAULT_ORDER = "snapshot_date DESC, distributor_id ASC NULLS LAST, stockist_id ASC"
+LOGISTICS_SLA_PAGE_SQL = f"WITH m AS (SELECT * FROM ({LOGISTICS_SLA_SQL}) WHERE sla_breach_flag) " + " UNION ALL ".join(
+    f"SELECT '{sort}' AS sort, position, {_PAGE} FROM "
+    f"(SELECT *, row_number() OVER (ORDER BY {order}) AS position FROM m) WHERE position BETWEEN 26 AND 50"
+    for sort, order in {
+        "inventory_days_on_hand:desc": f"inventory_days_on_hand DESC NULLS FIRST, {_DEFAULT_ORDER}",
+        "penalty_amount:asc": _DEFAULT_ORDER,
+    }.items()
+)
+
+SHIPMENT_FACTS_SQL = """
+WITH s AS (SELECT *, lower(trim(delivery_status)) AS status FROM delivery_status),
+f AS (SELECT delivery_id, max(order_id) AS order_id, max(distributor_id) AS distributor_id, max(shipped_at) AS shipped_at,
+             min(status_timestamp) FILTER (status LIKE 'delivered\\_%' ESCAPE '\\') AS delivered_at,
+             count(DISTINCT status_timestamp) FILTER (status = 'failed_attempt') AS failed_attempts,
+             max({'at': status_timestamp, 'status': status}) AS l
+      FROM s GROUP BY delivery_id)
+SELECT delivery_id, order_id, distributor_id, shipped_at, delivered_at,
+       (epoch_us(delivered_at) - epoch_us(shipped_at)) / 3600e6 AS transit_hours, failed_attempts,
+       l.status AS last_status, l.at AS last_status_at
+FROM f
+"""
+
+HEADLINE_KPIS_SQL = """
+WITH d AS (SELECT delivery_id, max(sla_due_date) AS due, max(actual_delivery_date) AS actual,
+                  max(shipped_at)::DATE AS shipped, bool_or(lower(trim(delivery_status)) = 'returned') AS returned
+           FROM delivery_status GROUP BY delivery_id),
+o AS (SELECT min(order_date)::DATE AS day FROM order_feed WHERE order_id IS NOT NULL GROUP BY order_id),
+a AS (SELECT created_at::DATE AS day, count(DISTINCT session_id) AS sessions FROM app_events GROUP BY 1),
+b AS (SELECT day, count(*) AS orders FROM o GROUP BY 1),
+c AS (SELECT due AS day, count(*) AS deliveries_due, count(*) FILTER (actual <= due) AS met FROM d GROUP BY 1),
+e AS (SELECT shipped AS day, count(*) AS dispatched, count(*) FILTER (returned) AS back FROM d GROUP BY 1),
+days AS (SELECT day FROM a UNION SELECT day FROM b UNION SELECT day FROM c UNION SELECT day FROM e)
+SELECT day AS kpi_date, coalesce(sessions, 0) AS sessions, coalesce(orders, 0) AS orders,
+       CASE WHEN sessions > 0 THEN coalesce(orders, 0) / sessions END AS conversion_rate,
+       coalesce(deliveries_due, 0) AS deliveries_due, met / deliveries_due AS fulfilment_sla,
+       coalesce(dispatched, 0) AS dispatched, back / dispatched AS return_rate
+FROM days LEFT JOIN a USING (day) LEFT JOIN b USING (day) LEFT JOIN c USING (day) LEFT JOIN e USING (day)
+WHERE day IS NOT NULL
+"""

@@ -43,11 +43,11 @@ def _recommendations(feed: DataFrame, prefs: DataFrame, affinity: DataFrame, as_
 def loyalty_daily(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                   fallback_dir: str | None = None, raw_dir: str | None = None, as_of: str = AS_OF) -> DataFrame:
     """Daily loyalty run: ingests the three feeds (primary folder, else the fallback) as new versions of
-    the raw tables under ``raw_dir`` (an empty feed keeps the previous version), ranks the
+    the raw tables under ``raw_dir``, which all runs share by default (an empty feed keeps the previous version), ranks the
     recommendations, publishes this run's recommendation table and exports it as JSON Lines."""
     job = Job(spark, data_dir, "loyalty_daily", out_dir)
     locations = [data_dir] + ([fallback_dir] if fallback_dir else [])
-    raw_root = raw_dir or job.path("raw")
+    raw_root = raw_dir or job.shared_path("raw")
     feed, prefs, affinity = (
         fallback_ingest(spark, name, locations, f"{raw_root}/{name}")
         for name in ("order_feed", "reminder_prefs", "product_affinity")
@@ -86,3 +86,9 @@ def reminder_outbox(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pending notifications for reminder preference changes."""
     t = Job(spark, data_dir, "reminder_outbox").tables
     return ops.reminder_outbox(t.reminder_prefs, t.shoppers, t.products)
+
+
+def preference_history(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Publishes the history of contact consent."""
+    job = Job(spark, data_dir, "preference_history", out_dir)
+    return job.publish(ops.preference_history(job.tables.reminder_prefs), "preference_history")

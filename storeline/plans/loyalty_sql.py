@@ -130,3 +130,22 @@ SELECT customer_id,
             THEN 'overdue' ELSE 'on-track' END AS adherence
 FROM j
 """
+
+PREFERENCE_HISTORY_SQL = """
+WITH r AS (
+  SELECT *, row_number() OVER (PARTITION BY customer_id, product_id, updated_at ORDER BY
+         preferred_channel DESC NULLS LAST, frequency DESC NULLS LAST, reminder_window DESC NULLS LAST,
+         timezone DESC NULLS LAST, frequency_per_month DESC NULLS LAST, quiet_hours_start DESC NULLS LAST,
+         quiet_hours_end DESC NULLS LAST, bundle_preferences DESC NULLS LAST, last_notified DESC NULLS LAST,
+         next_scheduled DESC NULLS LAST) AS rn
+  FROM reminder_prefs),
+v AS (SELECT customer_id, product_id, updated_at, {'a': lower(trim(preferred_channel)), 'b': lower(trim(frequency)),
+             'c': timezone, 'd': quiet_hours_start, 'e': quiet_hours_end} AS v FROM r WHERE rn = 1),
+b AS (SELECT *, lag(updated_at) OVER k IS NULL OR v IS DISTINCT FROM lag(v) OVER k AS opens FROM v
+      WINDOW k AS (PARTITION BY customer_id, product_id ORDER BY updated_at))
+SELECT customer_id, product_id, (row_number() OVER k)::INTEGER AS version_number, v.a AS preferred_channel,
+       v.b AS frequency, v.c AS timezone, v.d AS quiet_hours_start, v.e AS quiet_hours_end, updated_at AS valid_from,
+       coalesce(lead(updated_at) OVER k, TIMESTAMP '9999-12-31 23:59:59') AS valid_to,
+       lead(updated_at) OVER k IS NULL AS current_flag
+FROM b WHERE opens WINDOW k AS (PARTITION BY customer_id, product_id ORDER BY updated_at)
+"""

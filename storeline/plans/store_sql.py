@@ -1,5 +1,7 @@
 """DuckDB SQL stating what the store jobs return."""
 
+from storeline.plans.sales_sql import FEED_PAYMENTS_SQL
+
 ORDER_SEARCH_SQL = """
 WITH o AS (
   SELECT order_id, max(customer_id) AS customer_id, min(order_date) AS order_date, max(total_amount) AS total_amount,
@@ -102,3 +104,29 @@ SELECT product_id, name, category, price, created_at FROM products
 WHERE category = 'Electronics' AND price BETWEEN 10.00 AND 200.00
   AND (contains(lower(name), 'lamp') OR product_id::VARCHAR = 'lamp')
 """
+
+_CATALOG_ORDERS = {
+    "price_asc": "price ASC NULLS FIRST", "price_desc": "price DESC NULLS LAST", "newest": "created_at DESC",
+    "popular": "units_sold DESC", "name": "name ASC",
+}
+CATALOG_PAGE_SQL = f"""
+WITH c AS ({PRODUCT_CATALOG_SQL}),
+p AS (SELECT c.product_id, c.name, c.price, p.created_at, c.units_sold FROM c JOIN products p USING (product_id)),
+n AS (SELECT count(*) AS total_rows, greatest(ceil(count(*) / 25), 1)::BIGINT AS total_pages FROM products)
+""" + " UNION ALL ".join(
+    f"SELECT '{name}' AS sort, position, p.* EXCLUDE (position), n.* FROM "
+    f"(SELECT *, row_number() OVER (ORDER BY {order}, product_id) AS position FROM p) p, n WHERE position BETWEEN 26 AND 50"
+    for name, order in _CATALOG_ORDERS.items()
+)
+
+ORDER_EXPORT_SQL = f"""
+WITH o AS (SELECT order_id, max(customer_id) AS customer_id, max(total_amount) AS total_amount,
+                  min(order_date) AS order_date, max(order_level_payment_status) AS payment_status
+           FROM order_feed GROUP BY order_id)
+SELECT row_number() OVER (ORDER BY total_amount DESC NULLS LAST, o.order_id, payment_id) AS position, o.order_id,
+       payment_id, s.email AS customer_email, total_amount, payment_status,
+       transaction_payment_status AS transaction_status, o.order_date
+FROM o JOIN ({FEED_PAYMENTS_SQL}) p ON o.order_id = p.order_id JOIN shoppers s ON o.customer_id = s.customer_id
+WHERE o.customer_id = 1000007 AND lower(trim(payment_status)) = 'paid'
+  AND lower(trim(transaction_payment_status)) = 'completed'
+"""

@@ -37,8 +37,7 @@ def trust_refresh(spark: SparkSession, data_dir: str, out_dir: str | None = None
     """Daily rollup with rolling means, flags and the composite trust score. Writes the signal rollup and
     replaces the published trust metrics; an empty result leaves the published table in place."""
     job = Job(spark, data_dir, "trust_refresh", out_dir)
-    daily = job.publish(_daily(job.tables), "trust_signal_rollups")
-    rollup = ops.trust_rollup(daily)
+    rollup = job.publish(ops.trust_rollup(_daily(job.tables)), "trust_signal_rollups")
     return job.publish(rollup, "mart_trust_scores", skip_empty=True)
 
 

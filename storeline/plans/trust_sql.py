@@ -40,16 +40,17 @@ f AS (
                       ELSE least(greatest(1 - avg_resolution_minutes / 30.0, 0), 1) END) AS raw
   FROM d),
 g AS (SELECT *, round_even(raw * 100, 0) AS score_h FROM f)
-SELECT metric_date, orders_count, deliveries_count, on_time_delivery_rate,
+SELECT metric_date, orders_count, deliveries_count,
+  coalesce(on_time_delivery_rate, 0) AS on_time_delivery_rate,
   avg(coalesce(on_time_delivery_rate, 0)) OVER (ORDER BY metric_date ROWS BETWEEN 6 PRECEDING AND CURRENT ROW)
     AS on_time_rate_rolling_7d,
   avg(coalesce(on_time_delivery_rate, 0)) OVER w30 AS on_time_rate_rolling_30d,
-  coalesce(on_time_delivery_rate < 0.95, false) AS on_time_below_threshold,
-  csr_badge_coverage, avg(coalesce(csr_badge_coverage, 0)) OVER w30 AS csr_badge_coverage_rolling_30d,
-  coalesce(csr_badge_coverage < 0.75, false) AS csr_badge_below_threshold,
-  avg_resolution_minutes, avg(coalesce(avg_resolution_minutes, 0)) OVER w30 AS avg_resolution_minutes_rolling_30d,
-  coalesce(avg_resolution_minutes > 30, false) AS resolution_above_threshold,
-  resolution_success_rate, avg(coalesce(resolution_success_rate, 0)) OVER w30
+  on_time_delivery_rate < 0.95 AS on_time_below_threshold,
+  coalesce(csr_badge_coverage, 0) AS csr_badge_coverage, avg(coalesce(csr_badge_coverage, 0)) OVER w30 AS csr_badge_coverage_rolling_30d,
+  csr_badge_coverage < 0.75 AS csr_badge_below_threshold,
+  coalesce(avg_resolution_minutes, 0) AS avg_resolution_minutes, avg(coalesce(avg_resolution_minutes, 0)) OVER w30 AS avg_resolution_minutes_rolling_30d,
+  avg_resolution_minutes > 30 AS resolution_above_threshold,
+  coalesce(resolution_success_rate, 0) AS resolution_success_rate, avg(coalesce(resolution_success_rate, 0)) OVER w30
     AS resolution_success_rate_rolling_30d,
   score_h / 100.0 AS overall_trust_score,
   round_even(avg(score_h) OVER w30, 0) / 100.0 AS trust_score_rolling_30d,

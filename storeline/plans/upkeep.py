@@ -43,12 +43,19 @@ TRANSACTION_STATUSES = ["Completed", "Pending", "Refunded"]
 
 
 def order_quality_gate(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Writes the gate report over the raw order lines and returns it (use ``quality.enforce_gate`` to
-    stop a run on failure)."""
+    """Writes the gate report over the raw order lines and returns it (``require_order_quality`` also
+    stops on failure)."""
     job = Job(spark, data_dir, "order_quality_gate", out_dir)
     return job.publish(q.order_quality_gate(job.tables.order_feed), "order_quality_report")
 
 
+def require_order_quality(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Writes the gate report and stops the run with a ``QualityGateError`` if a check failed."""
+    report = order_quality_gate(spark, data_dir, out_dir)
+    q.enforce_gate(report)
+    return report
+
+
 def feed_schema_check(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Checks each feed's columns against its contract; unexpected columns are copied to a quarantine
     table of the feed."""
@@ -125,10 +132,10 @@ def cart_event_validation(spark: SparkSession, data_dir: str, out_dir: str | Non
 
 
 def bronze_order_landing(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Lands the raw order feed unchanged into the bronze table (partitioned by order year and month, with
-    the source file of each row); landing the same file again replaces its rows."""
+    """Lands the raw order feed unchanged in the bronze table that all runs share (partitioned by order year
+    and month, with the source file of each row) and returns its rows; landing a feed again replaces them."""
     job = Job(spark, data_dir, "bronze_order_landing", out_dir)
-    bronze = land_bronze(table_path(data_dir, "order_feed"), spark, job.path("bronze_order_feed"))
+    bronze = land_bronze(table_path(data_dir, "order_feed"), spark, job.shared_path("bronze_order_feed"))
     columns = [f.name for f in feed_schema("order_feed").fields]
     return bronze.select(*columns, F.col("order_year").cast("int"), F.col("order_month").cast("int"))
 

@@ -2,32 +2,27 @@
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Iterable
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from storeline.sources.tables import FEED_SCHEMAS, feed_schema
+from storeline.sources.versions import next_version, versions
 
 
-def csv_ingest(spark: SparkSession, path: str, schema: T.StructType | str, null_tokens: Iterable[str] = ("",),
-               mode: str = "FAILFAST") -> DataFrame:
-    """A header CSV read with a declared schema (no inference). One NULL token is supported by the CSV
-    reader; further tokens are mapped to NULL on string columns."""
-    tokens = list(null_tokens)
-    reader = spark.read.schema(schema).option("header", "true").option("escape", '"').option("mode", mode)
-    if tokens:
-        reader = reader.option("nullValue", tokens[0])
-    df = reader.csv(path)
-    extra = tokens[1:]
-    if extra:
-        df = df.select(*[
-            F.when(F.col(f.name).isin(extra), F.lit(None)).otherwise(F.col(f.name)).alias(f.name)
-            if isinstance(f.dataType, T.StringType) else F.col(f.name)
-            for f in df.schema.fields
-        ])
-    return df
+def csv_ingest(spark: SparkSession, path: str, schema: T.StructType | str, null_tokens: Iterable[str] = ("",)) -> DataFrame:
+    """A header CSV read with a declared schema (no inference). A field that is exactly one of ``null_tokens`` is
+    NULL whatever its type; other text stays as it is, line breaks and spaces included. A value that doesn't fit
+    its type fails the read."""
+    fields = (schema if isinstance(schema, T.StructType) else T.DataType.fromDDL(schema)).fields
+    reader = spark.read.schema(T.StructType([T.StructField(f.name, T.StringType()) for f in fields]))
+    text = reader.options(header=True, escape='"', multiLine=True, mode="FAILFAST", enforceSchema=False).csv(path)
+    known = lambda name: F.when(~F.coalesce(name, F.lit("")).isin(list(null_tokens)), F.col(name))
+    return text.select(*[known(f.name).cast(f.dataType).alias(f.name) for f in fields])
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
@@ -37,18 +32,6 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(hadoop_path)
 
 
-def _versions(spark: SparkSession, folder: str, committed_only: bool = True) -> list[int]:
-    """Version numbers of the ``v=N`` folders under ``folder``; by default only completed writes."""
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(folder)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(p):
-        return []
-    return sorted(int(st.getPath().getName()[2:]) for st in fs.listStatus(p)
-                  if st.getPath().getName().startswith("v=")
-                  and (not committed_only or fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS"))))
-
-
 def fallback_ingest(spark: SparkSession, name: str, locations: list[str], raw_dir: str) -> DataFrame:
     """Reads feed ``name`` (Parquet ``<location>/<name>.parquet``) from the first location holding it and
     stores it as the next numbered version of the raw table under ``raw_dir``. Fails when no location
@@ -58,36 +41,45 @@ def fallback_ingest(spark: SparkSession, name: str, locations: list[str], raw_di
         path = f"{location.rstrip('/')}/{name}.parquet"
         if _exists(spark, path):
             feed = spark.read.parquet(path)
-            versions = _versions(spark, raw_dir)
             if not feed.isEmpty():
-                # Number past every folder, including one a crashed run left unfinished.
-                version = max(_versions(spark, raw_dir, committed_only=False) + [-1]) + 1
+                version = next_version(spark, (raw_dir, "v="))
                 feed.write.mode("errorifexists").parquet(f"{raw_dir}/v={version}")
-                versions.append(version)
-            if not versions:
-                return feed
-            return spark.read.parquet(f"{raw_dir}/v={versions[-1]}")
+            stored = versions(spark, raw_dir)
+            return spark.read.parquet(f"{raw_dir}/v={stored[-1]}") if stored else feed
     raise FileNotFoundError(f"feed {name} found in none of {locations}")
 
 
 def land_bronze(feed_path: str, spark: SparkSession, bronze_path: str, date_column: str = "order_date") -> DataFrame:
-    """Lands a raw feed file unchanged into a bronze table partitioned by calendar year and month of
-    ``date_column``, recording each row's source file. Landing a file again replaces its earlier rows
-    (dynamic partition overwrite per source file and month), so replays never duplicate it."""
+    """Lands a raw feed unchanged in a bronze table partitioned by calendar year and month of ``date_column``,
+    with each row's source file, and returns the table.
+
+    The table keeps numbered versions of every feed, told apart by ``feed_path``, and consists of the newest
+    complete one of each: landing a feed again replaces all its earlier rows, also those of months that the new
+    copy lacks, and a landing that breaks off changes nothing."""
     raw = spark.read.parquet(feed_path)
     landed = raw.select(
         "*",
         F.year(date_column).alias("order_year"),
         F.month(date_column).alias("order_month"),
         F.input_file_name().alias("source_file"),
-    ).withColumn("source_file_key", F.md5(F.col("source_file")))
-    (landed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("order_year", "order_month", "source_file_key").parquet(bronze_path))
-    return spark.read.parquet(bronze_path)
+    )
+    feed_dir = f"{bronze_path}/feed={hashlib.md5(feed_path.rstrip('/').encode()).hexdigest()}"
+    version = next_version(spark, (feed_dir, "v="))
+    landed.write.mode("errorifexists").partitionBy("order_year", "order_month").parquet(f"{feed_dir}/v={version}")
+    return read_bronze(spark, bronze_path)
+
+
+def read_bronze(spark: SparkSession, bronze_path: str) -> DataFrame:
+    """The newest complete version of every feed in a bronze table."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(bronze_path)
+    feeds = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listStatus(path)
+    folders = sorted(f"{bronze_path}/{feed.getPath().getName()}" for feed in feeds)
+    newest = [f"{folder}/v={stored[-1]}" for folder in folders if (stored := versions(spark, folder))]
+    return reduce(DataFrame.unionByName, [spark.read.parquet(folder) for folder in newest])
 
 
 def feed_columns(name: str) -> list[str]:
     return [f.name for f in feed_schema(name).fields]
 
 
-__all__ = ["csv_ingest", "fallback_ingest", "land_bronze", "feed_columns", "FEED_SCHEMAS"]
+__all__ = ["csv_ingest", "fallback_ingest", "land_bronze", "read_bronze", "feed_columns", "FEED_SCHEMAS"]

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from storeline.sources.tables import feed_schema
+from storeline.sources.versions import versions
 
 
 def feed_stream(spark: SparkSession, name: str, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -34,11 +35,4 @@ def exists(spark: SparkSession, path: str) -> bool:
 
 def batch_versions(spark: SparkSession, folder: str) -> list[int]:
     """Committed ``batch_id=N`` versions under ``folder``, ascending."""
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(folder)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(p):
-        return []
-    return sorted(int(st.getPath().getName().split("=")[1]) for st in fs.listStatus(p)
-                  if st.getPath().getName().startswith("batch_id=")
-                  and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")))
+    return versions(spark, folder, "batch_id=")

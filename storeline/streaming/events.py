@@ -35,26 +35,14 @@ def rejected_events(events: DataFrame) -> DataFrame:
         "reason", F.lit("missing_event_type"))
 
 
-def dedupe_events(accepted: DataFrame, watermark: str | None = None) -> DataFrame:
-    """Drops redelivered events. Without ``watermark`` every event id is remembered, so a copy is dropped
-    however late it comes (state grows with the number of events). With a delay such as '7 days', ids are
-    kept only until event time passes the watermark, which bounds the state; a copy arriving later than
-    that is no longer recognised."""
-    if watermark is None:
-        return accepted.dropDuplicates(["event_id"])
-    timed = accepted.withColumn("_event_time", F.col("created_at").cast("timestamp"))
-    return timed.withWatermark("_event_time", watermark).dropDuplicatesWithinWatermark(["event_id"]).drop(
-        "_event_time")
-
-
 def event_log_stream(spark: SparkSession, source_dir: str, checkpoint_dir: str, out_dir: str,
-                     max_files_per_trigger: int | None = None, dedupe_watermark: str | None = None) -> DataFrame:
-    """Processes all event files available in ``source_dir``; returns the appended event log. Event ids
-    are deduplicated exactly unless ``dedupe_watermark`` bounds the dedupe state (see ``dedupe_events``)."""
+                     max_files_per_trigger: int | None = None) -> DataFrame:
+    """Processes all event files available in ``source_dir``; returns the appended event log. Every event id
+    is remembered, so a copy is dropped however late it comes and a new event is kept however old it is."""
     stream = feed_stream(spark, "app_events", source_dir, max_files_per_trigger)
     log_dir, rejects_dir = f"{out_dir}/event_log", f"{out_dir}/event_rejects"
     run_available(
-        dedupe_events(accepted_events(stream), dedupe_watermark).writeStream.format("parquet")
+        accepted_events(stream).dropDuplicates(["event_id"]).writeStream.format("parquet")
         .option("path", log_dir).option("checkpointLocation", f"{checkpoint_dir}/accepted").outputMode("append")
     )
     run_available(

@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from storeline.operators import logistics as lg
 from storeline.operators import sales
-from storeline.streaming.common import feed_stream, run_available
+from storeline.sources.tables import feed_schema
+from storeline.streaming.common import batch_versions, feed_stream, run_available
 
 
 def category_kpis_from(lines: DataFrame, delivery_status: DataFrame) -> DataFrame:
@@ -37,15 +38,13 @@ def order_refresh_stream(spark: SparkSession, source_dir: str, delivery_status:
         kpis.write.mode("overwrite").parquet(f"{kpi_dir}/batch_id={batch_id}")
 
     run_available(stream.writeStream.option("checkpointLocation", checkpoint_dir).foreachBatch(commit))
-    return current_kpis(spark, out_dir)
-
-
-def current_kpis(spark: SparkSession, out_dir: str) -> DataFrame:
-    """The KPI table of the newest committed batch."""
-    jvm = spark.sparkContext._jvm
-    folder = jvm.org.apache.hadoop.fs.Path(f"{out_dir}/category_kpis")
-    fs = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    ids = [int(st.getPath().getName().split("=")[1]) for st in fs.listStatus(folder)
-           if st.getPath().getName().startswith("batch_id=")
-           and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS"))]
-    return spark.read.parquet(f"{out_dir}/category_kpis/batch_id={max(ids)}")
+    kpis = current_kpis(spark, out_dir)
+    if kpis is None:  # no file has arrived yet
+        return category_kpis_from(spark.createDataFrame([], feed_schema("order_feed")), delivery_status)
+    return kpis
+
+
+def current_kpis(spark: SparkSession, out_dir: str) -> DataFrame | None:
+    """The KPI table of the newest committed batch, if there is one."""
+    ids = batch_versions(spark, f"{out_dir}/category_kpis")
+    return spark.read.parquet(f"{out_dir}/category_kpis/batch_id={ids[-1]}") if ids else None

@@ -68,7 +68,7 @@ def test_fallback_ingest(spark, sf_dir, tmp_path):
 def test_outbox_body(spark, sf_dir):
     out = loyalty.reminder_outbox(spark, sf_dir)
     prefs = spark.read.parquet(f"{sf_dir}/reminder_prefs.parquet")
-    assert out.count() == prefs.distinct().count()
-    row = out.where("body NOT LIKE '%No bundles selected%'").first()
-    assert row.subject == "Reminder preferences updated" and "• " in row.body
-    assert json.loads(row.payload)["template"] == "reminder-preferences-update"
+    assert out.count() == out.select("outbox_id").distinct().count() == prefs.distinct().count()
+    row = out.where("body NOT LIKE '%(none chosen)%'").first()
+    assert "\n- " in row.body and row.channel in row.body
+    assert json.loads(row.payload)["bundle_product_ids"]

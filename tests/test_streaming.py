@@ -30,11 +30,12 @@ def test_event_log_defaults_rejects_and_replays(spark, tmp_path):
     assert again.count() == 2
 
 
-def test_watermark_dedupe_drops_copies_within_delay(spark, tmp_path):
-    t0 = dt.datetime(2025, 3, 1, 12, 0)
+def test_old_first_time_events_reach_the_log(spark, tmp_path):
+    t0 = dt.datetime(2025, 3, 10, 12, 0)
     rows = [(i, 7, "s", "page_view", "web", None, None, None, "{}", t0 + dt.timedelta(minutes=i)) for i in range(5)]
-    folder = tmp_path / "src"
-    _events(spark, rows + rows[:2], str(folder))
-    out = event_log_stream(spark, str(folder), str(tmp_path / "ckpt"), str(tmp_path / "out"),
-                           dedupe_watermark="1 day")
-    assert sorted(r.event_id for r in out.collect()) == [0, 1, 2, 3, 4]
+    late = [(9, 7, "s", "page_view", "web", None, None, None, "{}", t0 - dt.timedelta(days=300))]
+    run = lambda: event_log_stream(spark, str(tmp_path / "src"), str(tmp_path / "ckpt"), str(tmp_path / "out"))
+    _events(spark, rows + rows[:2], str(tmp_path / "src"))
+    assert sorted(r.event_id for r in run().collect()) == [0, 1, 2, 3, 4]
+    spark.createDataFrame(late + rows[:1], FEED_SCHEMAS["app_events"]).write.mode("append").parquet(str(tmp_path / "src"))
+    assert sorted(r.event_id for r in run().collect()) == [0, 1, 2, 3, 4, 9]

@@ -54,3 +54,4 @@ def test_missing_measures_score_as_documented(spark):
     row = ops.trust_rollup(daily).first()
     assert row.overall_trust_score == 20.0 and row.breach_flag is False
     assert row.delivery_data_available is False and row.on_time_rate_rolling_7d == 0.0
+    assert row.on_time_delivery_rate == 0.0 and row.on_time_below_threshold is None

@@ -1,6 +1,9 @@
 import pytest
 
+from storeline.operators.quality import QualityGateError, reconcile, shopper_validation
 from storeline.plans import sales_sql, upkeep, upkeep_sql
+from storeline.sources.files import land_bronze
+from storeline.sources.landing import changed_files
 from tests.compare import assert_same, duck
 
 
@@ -30,6 +33,49 @@ def test_bronze_replay_replaces(spark, sf_dir, tmp_path):
     assert first == again == spark.read.parquet(f"{sf_dir}/order_feed.parquet").count()
 
 
+def test_bronze_replay_drops_months_that_the_new_copy_lacks(spark, sf_dir, tmp_path):
+    feed = spark.read.parquet(f"{sf_dir}/order_feed.parquet")
+    table, path = str(tmp_path / "bronze"), str(tmp_path / "feed.parquet")
+    feed.limit(500).write.parquet(path)
+    feed.limit(20).write.parquet(str(tmp_path / "other.parquet"))
+    land_bronze(str(tmp_path / "other.parquet"), spark, table)
+    assert land_bronze(path, spark, table).count() == 520
+    feed.where("order_date < '2024-03-01'").limit(2).write.mode("overwrite").parquet(path)
+    (tmp_path / "bronze" / "feed=x").mkdir()  # a first landing that broke off
+    assert land_bronze(path, spark, table).count() == 22
+
+
+def test_landing_resumes_after_a_crash(spark, tmp_path):
+    folder = tmp_path / "landing"
+    folder.mkdir()
+    (folder / "a.csv").write_text("1")
+    (folder / "b.csv").write_text("2")
+    run = lambda: {r.file_name: r.changed for r in changed_files(spark, *(str(tmp_path / d) for d in ("landing", "manifest", "store"))).collect()}
+    assert run() == {"a.csv": True, "b.csv": True}
+    (tmp_path / "store" / "batch=1").mkdir()  # what a run leaves that breaks off before its manifest
+    (folder / "b.csv").write_text("3")
+    assert run() == {"a.csv": False, "b.csv": True}
+    assert run() == {"a.csv": False, "b.csv": False}
+
+
+def test_copies_that_differ_by_a_microsecond(spark):
+    left = spark.sql("select timestamp_ntz'2025-01-01 00:00:00.000001' t, 1 a")
+    right = spark.sql("select timestamp_ntz'2025-01-01 00:00:00.000002' t, 1 a")
+    assert reconcile(left, left).first().hashes_match and not reconcile(left, right).first().hashes_match
+
+
+def test_emails_with_any_white_space_are_invalid(spark):
+    emails = ["a@b.co", " A@b.co ", "a@b.co\n", "a\u00a0b@c.de", "a@b\u2003.co", "a@b.co\t"]
+    rows = spark.createDataFrame([(e, "x", "y") for e in emails], "email string, first_name string, last_name string")
+    assert [r.valid for r in shopper_validation(rows).collect()] == [True, True, False, False, False, False]
+
+
+def test_a_failed_gate_stops_after_its_report(spark, sf_dir, tmp_path):
+    with pytest.raises(QualityGateError):
+        upkeep.require_order_quality(spark, sf_dir, str(tmp_path))
+    assert spark.read.parquet(str(tmp_path / "*" / "order_quality_report")).count() == 7
+
+
 def test_schema_check(spark, sf_dir, tmp_path):
     report = {r.feed: r for r in upkeep.feed_schema_check(spark, sf_dir, str(tmp_path)).collect()}
     assert set(report) == set(upkeep.REQUIRED_FEED_COLUMNS)
