@@ -70,7 +70,8 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Probability that each document is toxic, learned from four fifths of the labelled ones."""
     docs = table(spark, folder, "documents").select("doc_id", "text")
     docs = docs.withColumn("held_out", F.coalesce(fold(5) == 0, F.lit(False)))
-    found = toxicity.score_toxicity(docs, docs.where("not held_out"), table(spark, folder, "labels"))
+    labels = table(spark, folder, "labels").where(fold(5) != 0)
+    found = toxicity.score_toxicity(docs, docs.where("not held_out"), labels)
     return found.select("doc_id", "held_out", "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
 
 
