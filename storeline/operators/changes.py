@@ -150,6 +150,44 @@ def delete_customers(requests: DataFrame, shoppers: DataFrame, feed: DataFrame,
     }
 
 
+def purge_orders_and_products(orders: DataFrame, products_to_go: DataFrame, feed: DataFrame, payments: DataFrame,
+                              products: DataFrame, reviews: DataFrame, saved: DataFrame) -> dict[str, DataFrame]:
+    """Deletes the requested orders (order_id) with their lines and payments, then the requested products
+    (product_id) with their reviews and saved cart and wishlist lines, but for products that a remaining line
+    has. Returns a report with a row per request and the new snapshots."""
+
+    def split(requests: DataFrame, key: str, gone: DataFrame) -> DataFrame:
+        return requests.where(F.col(key).isNotNull()).distinct().join(gone.withColumn("deleted", F.lit(True)), key, "left")
+
+    def counted(rows: DataFrame, key: str, name: str) -> DataFrame:
+        return rows.groupBy(key).agg(F.count("*").alias(name))
+
+    def without(rows: DataFrame, gone: DataFrame, key: str) -> DataFrame:
+        return rows.join(gone, key, "left_anti").select(*rows.columns)
+
+    old = orders.join(feed.select("order_id").distinct(), "order_id", "left_semi").distinct()
+    lines = without(feed, old, "order_id")
+    free = products_to_go.join(products, "product_id", "left_semi").join(lines, "product_id", "left_anti").distinct()
+    names = ["lines_deleted", "payments_deleted", "reviews_deleted", "saved_lines_deleted"]
+    by_order = split(orders, "order_id", old).join(counted(feed, "order_id", names[0]), "order_id", "left").join(
+        counted(payments, "order_id", names[1]), "order_id", "left")
+    by_product = split(products_to_go, "product_id", free).join(counted(reviews, "product_id", names[2]), "product_id", "left").join(
+        counted(saved, "product_id", names[3]), "product_id", "left")
+    both = by_order.select(F.lit("order").alias("entity"), F.col("order_id").alias("id"), "deleted", *names[:2]).unionByName(
+        by_product.select(F.lit("product").alias("entity"), F.col("product_id").alias("id"), "deleted", *names[2:]),
+        allowMissingColumns=True)
+    deleted = F.coalesce("deleted", F.lit(False))
+    counts = [F.when(deleted, F.coalesce(n, F.lit(0))).otherwise(0).cast("bigint").alias(n) for n in names]
+    return {
+        "report": both.select("entity", "id", deleted.alias("deleted"), *counts),
+        "orders": lines,
+        "payments": without(payments, old, "order_id"),
+        "products": without(products, free, "product_id"),
+        "reviews": without(reviews, free, "product_id"),
+        "saved_lines": without(saved, free, "product_id"),
+    }
+
+
 def append_orders(requests: DataFrame) -> dict[str, DataFrame]:
     """Turns nested order requests ``(order_id, customer_id, order_date, status, items
     array<struct<product_id, product_name, price, quantity>>, payment struct<payment_id, method,

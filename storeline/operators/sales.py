@@ -91,20 +91,40 @@ def category_delivery_metrics(fact: DataFrame, current: DataFrame) -> DataFrame:
     )
 
 
-def category_kpis(metrics: DataFrame, delivery_metrics: DataFrame) -> DataFrame:
-    """Order metrics plus average order value and the delivery metrics, matched on category with NULL
-    matching NULL."""
-    joined = metrics.join(
-        delivery_metrics.withColumnRenamed("category", "_dcat"),
-        metrics.category.eqNullSafe(F.col("_dcat")),
-        "left",
-    )
-    return joined.select(
+def category_kpis(feed: DataFrame, current: DataFrame) -> DataFrame:
+    """``order_metrics``, average order value and ``category_delivery_metrics`` of each category over the line fact.
+
+    The fact repeats a line for each payment of its order, and matching repeats it again for each delivery. Here
+    lines, payments and deliveries are first summed up per order and then weighted by these numbers."""
+    lines = feed.groupBy("order_id", "product_id").agg(F.count("*").alias("_lines"), F.sum("total_amount").alias("_amount"))
+    paid = feed_payments(feed).groupBy("order_id").agg(F.count("*").alias("_payments"))
+    met = sla_met_expr(F.col("actual_delivery_date"), F.col("sla_due_date"))
+    delay = delay_days_expr(F.col("actual_delivery_date"), F.col("sla_due_date"))
+    delivered = current.groupBy("order_id").agg(
+        F.count("*").alias("_deliveries"), F.count_if(met).alias("_met"), F.sum(delay).alias("_delay"),
+        F.count(delay).alias("_delays"), F.count_if(F.col("distributor_id").isNull()).alias("_unlinked"),
+    )
+    each = (
+        lines.join(feed_products(feed).select("product_id", "category"), "product_id", "left")
+        .join(paid, "order_id", "left").join(delivered, "order_id", "left")
+    )
+    payments = F.coalesce("_payments", F.lit(1))
+    weight = F.col("_lines") * payments
+    total = lambda name, alone: F.sum(weight * F.coalesce(name, F.lit(alone)))  # ``alone``: of an order without deliveries
+    sums = each.groupBy("category").agg(
+        F.countDistinct("order_id").alias("orders"),
+        F.sum(F.col("_amount") * payments).cast("decimal(28,2)").alias("total_revenue"),
+        total("_deliveries", 1).alias("_rows"), total("_met", 0).alias("_met"), total("_unlinked", 1).alias("_unlinked"),
+        total("_delay", 0).cast("bigint").alias("total_delay_days"),
+        F.sum(weight * F.when(F.col("_deliveries").isNull(), 1).otherwise(F.col("_delays"))).alias("_delays"),
+    )
+    share = lambda part, whole: F.when(F.col(whole) > 0, F.col(part) / F.col(whole))
+    return sums.select(
         "category", "orders", "total_revenue",
-        F.when(F.col("orders") > 0, F.col("total_revenue").cast("double") / F.col("orders")).alias(
-            "average_order_value"
-        ),
-        "sla_adherence_rate", "avg_delay_days", "total_delay_days", "unlinked_order_pct", "delay_penalty_amount",
+        F.when(F.col("orders") > 0, F.col("total_revenue").cast("double") / F.col("orders")).alias("average_order_value"),
+        share("_met", "_rows").alias("sla_adherence_rate"), share("total_delay_days", "_delays").alias("avg_delay_days"),
+        "total_delay_days", share("_unlinked", "_rows").alias("unlinked_order_pct"),
+        penalty(F.col("total_delay_days")).alias("delay_penalty_amount"),
     )
 
 

@@ -6,9 +6,9 @@ from __future__ import annotations
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from storeline.operators import changes as ops
+from storeline.sources.versions import replace_part
 
 log = logging.getLogger(__name__)
 
@@ -50,16 +50,26 @@ def delete_customers(spark: SparkSession, requests: DataFrame, tables: dict[str,
     return spark.read.parquet(f"{out_dir}/deletion_report")
 
 
+def purge_store(spark: SparkSession, orders: DataFrame, products: DataFrame, tables: dict[str, DataFrame],
+                out_dir: str) -> DataFrame:
+    """Purges the requested orders, then the requested products that no remaining order has, and writes new
+    snapshots of orders, payments, products, reviews and saved lines under ``out_dir``. Returns the report."""
+    result = ops.purge_orders_and_products(
+        orders, products, tables["order_feed"], tables["payments"], tables["products"], tables["reviews"],
+        tables["saved_lines"])
+    for name, rows in result.items():
+        rows.write.mode("errorifexists").parquet(f"{out_dir}/{name}")
+    return spark.read.parquet(f"{out_dir}/report")
+
+
 def append_orders(spark: SparkSession, requests: DataFrame, out_dir: str, batch: str) -> DataFrame:
     """Turns nested order requests into order, item and payment rows, adds them to those tables under
     ``out_dir`` and returns the added item rows with their order's status and customer.
 
     ``batch`` names the set of requests: running the same batch again, say after a crash between the three
-    tables, replaces its rows instead of adding them twice."""
+    tables, replaces its rows instead of adding them twice. ``versions.read_parts`` reads the tables."""
     rows = ops.append_orders(requests)
     for name in ("orders", "items", "payments"):
-        batched = rows[name].withColumn("batch", F.lit(batch))
-        writer = batched.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        writer.partitionBy("batch").parquet(f"{out_dir}/{name}")
+        replace_part(rows[name], f"{out_dir}/{name}", f"batch={batch}")
     items = rows["items"].join(rows["orders"].select("order_id", "customer_id", "status"), "order_id")
     return items.select("order_id", "customer_id", "status", "product_id", "product_name", "price", "quantity")

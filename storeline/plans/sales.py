@@ -42,10 +42,7 @@ def category_delivery_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 def category_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Order metrics with average order value and delivery metrics, without publishing."""
     t = Job(spark, data_dir, "category_kpis").tables
-    fact = ops.line_fact(t.order_feed)
-    return ops.category_kpis(
-        ops.order_metrics(fact), ops.category_delivery_metrics(fact, lg.current_deliveries(t.delivery_status))
-    )
+    return ops.category_kpis(t.order_feed, lg.current_deliveries(t.delivery_status))
 
 
 def riskiest_categories(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:

@@ -12,6 +12,7 @@ from storeline.operators import sales
 from storeline.plans.base import Job
 from storeline.sources.files import land_bronze
 from storeline.sources.tables import feed_schema, table_path
+from storeline.sources.versions import next_version, read_newest_partitions
 
 # Columns each incoming feed must carry.
 REQUIRED_FEED_COLUMNS = {
@@ -123,6 +124,27 @@ def silver_order_lines(spark: SparkSession, data_dir: str, out_dir: str | None =
     return job.publish(q.silver_lines(checked), "silver_order_lines")
 
 
+def replay_order_months(spark: SparkSession, raw: DataFrame, shoppers: DataFrame, products: DataFrame,
+                        out_dir: str) -> DataFrame:
+    """Runs the silver checks over the raw order lines of one or more months and rebuilds these months in the order
+    line and revenue tables under ``out_dir``; all other months keep their files. Returns the revenue table.
+
+    A month's clean and quarantined lines are stored together, told apart by ``failed_rules``, so that they are
+    replaced together even if all of them pass or fail."""
+    lines, months = f"{out_dir}/order_lines", f"{out_dir}/month_revenue"
+    checked = q.order_line_checks(raw, shoppers, products).withColumn("order_month", F.date_format("order_date", "yyyy-MM"))
+    version = next_version(spark, (lines, "v="), (months, "v="))
+    checked.write.mode("errorifexists").partitionBy("order_month").parquet(f"{lines}/v={version}")
+    stored = spark.read.schema(checked.schema).parquet(f"{lines}/v={version}")
+    clean = F.size("failed_rules") == 0
+    stored.groupBy("order_month").agg(
+        F.count_if(clean).alias("silver_lines"), F.count_if(~clean).alias("quarantined_lines"),
+        F.coalesce(F.sum(F.when(clean, F.col("price") * F.col("quantity"))), F.lit(0)).cast("decimal(38,2)").alias("revenue"),
+    ).write.mode("errorifexists").partitionBy("order_month").parquet(f"{months}/v={version}")
+    return read_newest_partitions(spark, months, "order_month").select(
+        "order_month", "silver_lines", "quarantined_lines", "revenue")
+
+
 def cart_event_validation(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Validates cart and wishlist events; rejects with reasons go to quarantine."""
     job = Job(spark, data_dir, "cart_event_validation", out_dir)
@@ -156,10 +178,10 @@ def order_refresh(spark: SparkSession, data_dir: str, out_dir: str | None = None
     lines = job.publish(raw, "raw_order_lines")
     job.publish(sales.feed_products(lines), "feed_products")
     job.publish(sales.feed_payments(lines), "feed_payments")
-    fact = job.publish(sales.fact_order_items(lines, job.tables.shoppers), "fact_order_items")
+    job.publish(sales.fact_order_items(lines, job.tables.shoppers), "fact_order_items")
     report = job.publish(q.order_quality_gate(lines), "order_quality_report")
     current = lg.current_deliveries(job.tables.delivery_status)
-    kpis = sales.category_kpis(sales.order_metrics(fact), sales.category_delivery_metrics(fact, current))
+    kpis = sales.category_kpis(lines, current)
     if report.where(~F.col("gate_passed")).isEmpty():
         return job.publish(kpis, "category_kpis")
     return kpis

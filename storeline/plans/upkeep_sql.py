@@ -139,3 +139,13 @@ SELECT snapshot_id, stockist_id, nullif(trim(distributor_id, ' '), '') AS distri
        sku_name, on_hand_qty, on_order_qty
 FROM stock_snapshots
 """
+
+ORDER_MONTHS_SQL = f"""
+WITH d AS (SELECT DISTINCT * FROM order_feed),
+a AS (SELECT strftime(order_date, '%Y-%m') AS order_month, count(*) AS n FROM d GROUP BY 1),
+s AS (SELECT strftime(order_date, '%Y-%m') AS order_month, count(*) AS silver, sum(price * quantity) AS revenue
+      FROM ({SILVER_ORDER_LINES_SQL}) GROUP BY 1)
+SELECT a.order_month, coalesce(silver, 0) AS silver_lines, n - coalesce(silver, 0) AS quarantined_lines,
+       coalesce(revenue, 0)::DECIMAL(38,2) AS revenue
+FROM a LEFT JOIN s ON a.order_month = s.order_month
+"""

@@ -4,14 +4,13 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterable
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from storeline.sources.tables import FEED_SCHEMAS, feed_schema
-from storeline.sources.versions import next_version, versions
+from storeline.sources.versions import next_version, read_parts, replace_part, versions
 
 
 def csv_ingest(spark: SparkSession, path: str, schema: T.StructType | str, null_tokens: Iterable[str] = ("",)) -> DataFrame:
@@ -63,23 +62,13 @@ def land_bronze(feed_path: str, spark: SparkSession, bronze_path: str, date_colu
         F.month(date_column).alias("order_month"),
         F.input_file_name().alias("source_file"),
     )
-    feed_dir = f"{bronze_path}/feed={hashlib.md5(feed_path.rstrip('/').encode()).hexdigest()}"
-    version = next_version(spark, (feed_dir, "v="))
-    landed.write.mode("errorifexists").partitionBy("order_year", "order_month").parquet(f"{feed_dir}/v={version}")
-    return read_bronze(spark, bronze_path)
-
-
-def read_bronze(spark: SparkSession, bronze_path: str) -> DataFrame:
-    """The newest complete version of every feed in a bronze table."""
-    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(bronze_path)
-    feeds = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listStatus(path)
-    folders = sorted(f"{bronze_path}/{feed.getPath().getName()}" for feed in feeds)
-    newest = [f"{folder}/v={stored[-1]}" for folder in folders if (stored := versions(spark, folder))]
-    return reduce(DataFrame.unionByName, [spark.read.parquet(folder) for folder in newest])
+    part = f"feed={hashlib.md5(feed_path.rstrip('/').encode()).hexdigest()}"
+    replace_part(landed, bronze_path, part, ("order_year", "order_month"))
+    return read_parts(spark, bronze_path)
 
 
 def feed_columns(name: str) -> list[str]:
     return [f.name for f in feed_schema(name).fields]
 
 
-__all__ = ["csv_ingest", "fallback_ingest", "land_bronze", "read_bronze", "feed_columns", "FEED_SCHEMAS"]
+__all__ = ["csv_ingest", "fallback_ingest", "land_bronze", "feed_columns", "FEED_SCHEMAS"]

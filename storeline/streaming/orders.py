@@ -16,14 +16,6 @@ from storeline.sources.tables import feed_schema
 from storeline.streaming.common import batch_versions, feed_stream, run_available
 
 
-def category_kpis_from(lines: DataFrame, delivery_status: DataFrame) -> DataFrame:
-    """Category KPIs over committed lines. Shoppers hold one row per customer, so the customer join of the
-    line fact cannot change the KPIs and is left out."""
-    fact = sales.line_fact(lines)
-    return sales.category_kpis(sales.order_metrics(fact),
-                               sales.category_delivery_metrics(fact, lg.current_deliveries(delivery_status)))
-
-
 def order_refresh_stream(spark: SparkSession, source_dir: str, delivery_status: DataFrame, checkpoint_dir: str,
                          out_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Processes all order feed files available in ``source_dir``; returns the published KPI table."""
@@ -34,13 +26,13 @@ def order_refresh_stream(spark: SparkSession, source_dir: str, delivery_status:
         # A replayed batch rewrites only the folders this job wrote for that same batch id.
         batch.write.mode("overwrite").parquet(f"{lines_dir}/batch_id={batch_id}")
         lines = spark.read.parquet(lines_dir).drop("batch_id")
-        kpis = category_kpis_from(lines, delivery_status)
+        kpis = sales.category_kpis(lines, lg.current_deliveries(delivery_status))
         kpis.write.mode("overwrite").parquet(f"{kpi_dir}/batch_id={batch_id}")
 
     run_available(stream.writeStream.option("checkpointLocation", checkpoint_dir).foreachBatch(commit))
     kpis = current_kpis(spark, out_dir)
     if kpis is None:  # no file has arrived yet
-        return category_kpis_from(spark.createDataFrame([], feed_schema("order_feed")), delivery_status)
+        return sales.category_kpis(spark.createDataFrame([], feed_schema("order_feed")), lg.current_deliveries(delivery_status))
     return kpis
 
 

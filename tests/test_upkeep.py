@@ -106,3 +106,14 @@ def test_gate_fails_on_duplicates_and_negative(spark):
         enforce_gate(order_quality_gate(df))
     clean = df.where("total_amount > 0 AND order_id = 2")
     enforce_gate(order_quality_gate(clean))
+
+
+def test_replayed_month_replaces_only_itself(spark, sf_dir, tmp_path):
+    feed, shoppers, products = (spark.read.parquet(f"{sf_dir}/{t}.parquet") for t in ("order_feed", "shoppers", "products"))
+    run = lambda rows: upkeep.replay_order_months(spark, rows, shoppers, products, str(tmp_path))
+    june = "date_format(order_date, 'yyyy-MM') = '2025-06'"
+    run(feed.selectExpr(f"if({june}, null, customer_id) as customer_id", *[c for c in feed.columns if c != "customer_id"]).select(feed.columns))
+    before = {p: p.stat().st_mtime_ns for p in tmp_path.rglob("*.parquet")}
+    for _ in range(2):
+        assert_same(run(feed.where(june)), duck(sf_dir), upkeep_sql.ORDER_MONTHS_SQL, "months")
+    assert all(p.stat().st_mtime_ns == t for p, t in before.items())
