@@ -21,6 +21,7 @@ from storeline.session import new_run_dir
 Arrays = list[np.ndarray]
 ROWS = "bucket int, slice long, body binary"
 ROW_TYPE = pa.schema([("bucket", pa.int32()), ("slice", pa.int64()), ("body", pa.binary())])
+CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 CODEC = pa.Codec("zstd", 1)
 
 
@@ -49,10 +50,17 @@ def concatenate(parts: list[Arrays]) -> Arrays:
 
 
 def stored(frame: DataFrame, job: str) -> DataFrame:
-    """``frame`` written as a table to the folder that all executors share, and read again."""
-    path = f"{new_run_dir(frame.sparkSession, job)}/table"
-    frame.write.parquet(path)
-    return frame.sparkSession.read.parquet(path)
+    """``frame`` written as a table to the folder that all executors share, and read again. Shuffle files go as
+    soon as the table is complete, since nothing reads them again."""
+    spark = frame.sparkSession
+    path = f"{new_run_dir(spark, job)}/table"
+    before = spark.conf.get(CLEANUP)
+    spark.conf.set(CLEANUP, "true")
+    try:
+        frame.write.parquet(path)
+    finally:
+        spark.conf.set(CLEANUP, before)
+    return spark.read.parquet(path)
 
 
 def bucket_count(spark: SparkSession) -> int:

@@ -11,6 +11,7 @@ pairs of blocks. Equal sets are taken together before all this.
 from __future__ import annotations
 
 import hashlib
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -112,68 +113,73 @@ class Group:
         self.size = table.column("n_ngrams").to_numpy()
         self.block = table.column("block").to_numpy()
         self.across = table.column("i")[0].as_py() != table.column("j")[0].as_py()
-        self.prefix = [p.tolist() for p in (np.array(x) for x in table.column("prefix").to_pylist())]
-        self.ngrams = [np.frombuffer(b, np.uint64) for b in table.column("ngrams").to_pylist()]
-        self.sorted = [np.sort(c) for c in self.ngrams]
-        self.alone = self.size - np.array([len(c) for c in self.ngrams])
-        bits = [np.uint64(1) << (c >> np.uint64(58)) for c in self.ngrams]
+        ngrams = [np.frombuffer(b, np.uint64) for b in table.column("ngrams").to_pylist()]
+        self.ngrams = [np.sort(c) for c in ngrams]
+        self.alone = self.size - np.array([len(c) for c in ngrams])
+        bits = [np.uint64(1) << (c >> np.uint64(58)) for c in ngrams]
         self.parity = np.array([np.bitwise_xor.reduce(b) if len(b) else 0 for b in bits], np.uint64)
-        self.root = list(range(len(self.doc_id)))
-
-    def find(self, i: int) -> int:
-        while self.root[i] != i:
-            self.root[i] = self.root[self.root[i]]
-            i = self.root[i]
-        return i
+        self.label = np.arange(len(self.doc_id))  # equal for documents known to be connected
+        self._index(table.column("prefix").combine_chunks())
+
+    def _index(self, prefix: pa.ListArray) -> None:
+        """For each prefix n-gram the documents that have it and its ranks there, in the documents' order."""
+        length = prefix.value_lengths().to_numpy()
+        self.bounds = np.append(0, np.cumsum(length))
+        doc = np.repeat(np.arange(len(length)), length)
+        _, ngram = np.unique(prefix.flatten().to_numpy(), return_inverse=True)
+        order = np.lexsort((doc, ngram))
+        self.doc, self.rank = doc[order], (np.arange(len(doc)) - self.bounds[doc])[order]
+        self.entry = np.empty(len(order), np.int64)
+        self.entry[order] = np.arange(len(order))
+        self.before = self.entry - np.searchsorted(ngram[order], ngram)  # earlier documents with the same n-gram
 
     def links(self) -> list[tuple[int, int]]:
         """Similar pairs that connect all documents which similar pairs connect."""
-        found, index = [], {}
-        for i in range(len(self.doc_id)):
-            other, place, own = [], [], []
-            for k, ngram in enumerate(self.prefix[i]):
-                seen = index.setdefault(ngram, ([], []))
-                other += seen[0]
-                place += seen[1]
-                own += [k] * len(seen[0])
-                seen[0].append(i)
-                seen[1].append(k)
-            if other:
-                for j in self.similar(i, np.array(other), np.array(place), np.array(own)):
-                    found.append((self.doc_id[i], self.doc_id[j]))
-        return found
-
-    def similar(self, i: int, other: np.ndarray, place: np.ndarray, own: np.ndarray):
-        """Documents among ``other`` that are similar to ``i`` and not connected with it yet. ``place`` and
-        ``own`` are the ranks of a common n-gram in both prefixes."""
-        other, first, common = np.unique(other, return_index=True, return_counts=True)
-        both = self.size[i] + self.size[other]
-        least = -(-self.percent * both // (100 + self.percent))  # n-grams in common that similarity takes
-        place, own = place[first] + self.alone[other], own[first] + self.alone[i]
-        fits = 100 * self.size[other] >= self.percent * self.size[i]
-        fits &= np.minimum(self.size[i] - own, self.size[other] - place) >= least
-        apart = np.bitwise_count(self.parity[other] ^ self.parity[i]) + self.alone[other] + self.alone[i]
+        return [(self.doc_id[i], self.doc_id[j]) for i in range(len(self.doc_id)) for j in self.similar(i)]
+
+    def candidates(self, i: int) -> tuple[np.ndarray, np.ndarray]:
+        """Earlier documents that are not connected with ``i`` yet and pass all filters, those with most prefix
+        n-grams in common first, and how many n-grams each must share with ``i``."""
+        own = slice(self.bounds[i], self.bounds[i + 1])
+        count = self.before[own]
+        at = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count) + np.repeat(self.entry[own] - count, count)
+        other, rank = self.doc[at], np.repeat(np.arange(len(count)), count)
+        common = np.bincount(other, minlength=i)
+        first = np.zeros(max(i, 1), np.int64)
+        first[other[::-1]] = np.arange(len(other))[::-1]  # the rarest n-gram in common
+        found = np.flatnonzero((common > 0) & (self.label[:i] != self.label[i]))
+        both = self.size[i] + self.size[found]
+        least = -(-self.percent * both // (100 + self.percent))
+        mine = rank[first[found]] + self.alone[i]
+        theirs = self.rank[at[first[found]]] + self.alone[found]
+        fits = 100 * self.size[found] >= self.percent * self.size[i]
+        fits &= np.minimum(self.size[i] - mine, self.size[found] - theirs) >= least
+        apart = np.bitwise_count(self.parity[found] ^ self.parity[i]) + self.alone[found] + self.alone[i]
         fits &= apart <= both - 2 * least
         if self.across:
-            fits &= self.block[other] != self.block[i]
-        order = np.argsort(-common[fits], kind="stable")
-        other, least = other[fits][order], least[fits][order]
-        a, step = 0, TRY_FIRST
-        while a < len(other):
-            mine = self.find(i)
-            rest = [k for k in range(a, min(a + step, len(other))) if self.find(int(other[k])) != mine]
-            if rest:
-                codes = [self.sorted[other[k]] for k in rest]
-                at = np.searchsorted(self.sorted[i], np.concatenate(codes))
-                hit = np.append(self.sorted[i], np.uint64(0))[at] == np.concatenate(codes)
-                hit &= at < len(self.sorted[i])
-                shared = np.add.reduceat(hit, np.cumsum([0, *map(len, codes[:-1])]), dtype=np.int64)
-                for k, n in zip(rest, shared.tolist()):
-                    j = int(other[k])
-                    if n >= least[k] and self.find(j) != self.find(i):
-                        self.root[self.find(i)] = self.find(j)
-                        yield j
-            a, step = a + step, BLOCK
+            fits &= self.block[found] != self.block[i]
+        order = np.argsort(-common[found][fits], kind="stable")
+        return found[fits][order], least[fits][order]
+
+    def similar(self, i: int) -> Iterator[int]:
+        """Earlier documents that are similar to ``i``, one for each component that ``i`` joins."""
+        if not i:
+            return
+        other, least = self.candidates(i)
+        step = TRY_FIRST
+        while len(other):
+            codes = [self.ngrams[j] for j in other[:step]]
+            together = np.concatenate(codes)
+            at = np.searchsorted(self.ngrams[i], together)
+            hit = np.append(self.ngrams[i], np.uint64(0))[at] == together
+            hit &= at < len(self.ngrams[i])
+            shared = np.add.reduceat(hit, np.cumsum([0, *map(len, codes[:-1])]), dtype=np.int64)
+            for j in other[:step][shared >= least[:step]].tolist():
+                if self.label[j] != self.label[i]:
+                    self.label[self.label == self.label[i]] = self.label[j]
+                    yield j
+            open_ = self.label[other[step:]] != self.label[i]
+            other, least, step = other[step:][open_], least[step:][open_], BLOCK
 
 
 def link_similar(docs: DataFrame, n: int = 5, percent: int = 75) -> DataFrame:
