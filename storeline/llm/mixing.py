@@ -53,9 +53,10 @@ def mix_sources(
     seed: int = 17,
     text: str = "text",
 ) -> DataFrame:
-    """``docs`` in the order of their virtual finish times, with ``size`` (words of the text, null: 0),
+    """``docs`` with ``size`` (words of the text, null: 0),
     ``source_size`` (words of its source), ``target`` (words that the mix takes from the source), ``taken``
-    (words that it takes from the document, repeats counted) and ``virtual_finish`` (of the first pass).
+    (words that it takes from the document, repeats counted) and ``virtual_finish`` (of the first pass), by
+    which to sort them; ``training_order`` does so for all passes.
 
     A document is used at most ``passes`` times; the one at which its source reaches the target is cut there.
     Sources go by code point, null last as a source of its own. Repeated rows are documents of their own;
@@ -94,7 +95,6 @@ def mix_sized(docs: DataFrame, weights: tuple[float, ...], budget: float, passes
         .withColumn("taken", sum((_served(n) for n in range(passes)), F.lit(0)).cast("long"))
         .withColumn("virtual_finish", F.when(F.col("target") > 0, F.col("end") / F.col("target")))
         .select(*map(column, names), *ADDED[1:])
-        .orderBy("virtual_finish", "doc_id")
     )
 
 

@@ -33,8 +33,8 @@ def fold(parts: int) -> Column:
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of each document a mix of the sources takes, at weights 5, 2 and 1."""
     docs = table(spark, folder, "documents").select("doc_id", "source", "text")
-    sized = mixing.mix_sources(docs)
-    return sized.select("doc_id", "size", "source_size", "target", "taken")
+    mixed = mixing.mix_sources(docs).orderBy("virtual_finish", "doc_id")
+    return mixed.select("doc_id", "size", "source_size", "target", "taken")
 
 
 def token_counts(spark: SparkSession, folder: str) -> DataFrame:
