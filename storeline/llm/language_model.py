@@ -3,8 +3,8 @@
 A word's probability comes from the word before it where training texts have the pair: its count, discounted by
 Good-Turing, over the count of the word before. What the discounts set aside goes to all other words, in
 proportion to their single-word probabilities, by a weight that makes each distribution add up to exactly 1.
-Words beyond the vocabulary share one entry and are told apart by their spelling, so that every text has a
-probability. Counts of words and pairs are kept in tables spread by hash; only the vocabulary and one
+Words beyond the vocabulary share one entry, whose probability is divided evenly among those of the training
+texts and one more that stands for any new word. Counts of words and pairs are kept in tables spread by hash; only the vocabulary and one
 backoff weight for each of its words, which are bounded in number, are sent to every task.
 """
 
@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from storeline.llm.lookups import Arrays, look_up, pack, stored, unpack
-from storeline.llm.words import FOLDED, WHITE_SPACE, Words, mix, slices, split_words
+from storeline.llm.words import FOLDED, Words, mix, split_words
 
 VOCABULARY = 1 << 18
 END_CODE = np.uint64(0xE0D)  # stands for the end of a text among word codes
@@ -100,40 +100,14 @@ def count_words(docs: DataFrame) -> DataFrame:
     return look_up(docs, ask, answer, keep, conclude, DOCUMENTS)
 
 
-def spelling(docs: DataFrame) -> np.ndarray:
-    """log10 probability of each byte after each other one inside words of ``docs``, white space standing for
-    the beginning and end of a word."""
-    folded = np.arange(256)
-    folded[65:91] += 32
-    folded[list(WHITE_SPACE)] = 32
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(1 << 16, np.int64)
-        for batch in batches:
-            for part in slices(batch, "text"):
-                data = folded[split_words(part.column("text"), FOLDED).data]
-                total += np.bincount(data[:-1] << 8 | data[1:], minlength=1 << 16)
-        pair = np.flatnonzero(total)
-        yield pa.RecordBatch.from_pydict({"pair": pa.array(pair, pa.int32()), "n": total[pair]})
-
-    rows = docs.select("text").mapInArrow(count, "pair int, n long").groupBy("pair").agg(F.sum("n").alias("n")).toArrow()
-    table = np.full(1 << 16, 0.5)
-    table[rows.column("pair").to_numpy()] += rows.column("n").to_numpy()
-    table = table.reshape(256, 256)
-    table[32, 32] = 0  # a word has at least one byte
-    with np.errstate(divide="ignore"):
-        table = np.log10(table / table.sum(axis=1, keepdims=True))
-    table[32, 32] = 0  # between words, where nothing is asked
-    return table[folded][:, folded]
-
-
 class Vocabulary(NamedTuple):
     """The most frequent words by ascending code. Ids follow that order; then come all other words together,
-    the end and the beginning of a text. ``count`` has the training tokens of each id."""
+    the end and the beginning of a text. ``count`` has the training tokens of each id, ``rest`` the number of
+    training words that aren't listed."""
 
     code: np.ndarray
     count: np.ndarray
-    letters: np.ndarray
+    rest: int
 
     def ids(self, code: np.ndarray) -> np.ndarray:
         size = len(self.code)
@@ -147,14 +121,8 @@ class Vocabulary(NamedTuple):
         count[-1] = 0
         return count / count.sum()
 
-    def spelled(self, words: Words) -> np.ndarray:
-        """log10 probability of each word's bytes."""
-        data, start, end = words.data, words.start, words.end
-        inner = np.append(0, np.cumsum(self.letters[data[:-1], data[1:]])) if len(data) else np.zeros(1)
-        return inner[end - 1] - inner[start] + self.letters[32, data[start]] + self.letters[data[end - 1], 32]
-
 
-def choose_vocabulary(counted: DataFrame, docs: DataFrame, size: int) -> Vocabulary:
+def choose_vocabulary(counted: DataFrame, distinct: int, size: int) -> Vocabulary:
     """Up to ``size`` of the most frequent words; of words with about equal counts all or none."""
 
     def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -176,7 +144,7 @@ def choose_vocabulary(counted: DataFrame, docs: DataFrame, size: int) -> Vocabul
     order = np.argsort(code)
     texts, tokens = counted.where("row >= 0 and not held_out").agg(F.count("*"), F.sum("n_tokens")).first()
     other = (tokens or 0) - texts - n.sum()
-    return Vocabulary(code[order], np.append(n[order], [other, texts, texts]).astype(float), spelling(docs))
+    return Vocabulary(code[order], np.append(n[order], [other, texts, texts]).astype(float), max(0, distinct - 1 - len(code)))
 
 
 def count_pairs(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -210,7 +178,8 @@ def count_pairs(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     def keep(part: pa.RecordBatch) -> Arrays:
         words, ids, _, size = tokens(part)
         rare = vocabulary.ids(words.code) == last - 2
-        return [ids, size, np.bincount(words.owner()[rare], vocabulary.spelled(words)[rare], len(size))]
+        # All unlisted words of the training texts, and one more for all others, are equally likely.
+        return [ids, size, -np.log10(vocabulary.rest + 1) * np.bincount(words.owner()[rare], minlength=len(size))]
 
     def conclude(number: int, kept: Arrays, answers: Arrays) -> pa.Table:
         ids, size, logs = kept
@@ -304,14 +273,14 @@ def score_texts(docs: DataFrame, vocabulary_size: int = VOCABULARY) -> DataFrame
     ``train_tokens``, ``base_score`` (of single words with half a count added) and ``score`` (of the model).
 
     Null and empty texts consist of their end. A repeated row is a text of its own. Without training texts all
-    words are equally unknown and only their spelling differs.
+    words are equally unknown.
     """
     docs = docs.select(F.col("doc_id").cast("long"), "text", F.coalesce("held_out", F.lit(False)).alias("held_out"))
     words = stored(count_words(docs), "words")
     rows = words.where("row >= 0")
     distinct = words.where("row = -1").agg(F.sum("n_tokens")).first()[0] or 0
     train_tokens = rows.where("not held_out").agg(F.sum("n_tokens")).first()[0] or 0
-    vocabulary = choose_vocabulary(words, docs.where("not held_out"), vocabulary_size)
+    vocabulary = choose_vocabulary(words, distinct, vocabulary_size)
     pairs = stored(count_pairs(docs, vocabulary), "word-pairs")
     facts = follower_facts(pairs, len(vocabulary.count))
     discount = good_turing(facts[:, : DISCOUNTED + 1].sum(axis=0))

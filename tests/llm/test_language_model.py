@@ -42,7 +42,7 @@ def test_distributions_add_up_to_one():
             pairs[before, word] += 1
             count[word] += 1
             before = word
-    vocabulary = Vocabulary(np.arange(size, dtype=np.uint64), count, np.zeros((256, 256)))
+    vocabulary = Vocabulary(np.arange(size, dtype=np.uint64), count, 0)
     single = vocabulary.single()
     facts = np.zeros((size + 3, DISCOUNTED + 3))
     for (before, word), n in pairs.items():
