@@ -17,7 +17,8 @@ KEY = "storeline"
 def with_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that are written in some language: texts that are null or hold no letter go."""
     found = language.identify_languages(docs, docs)
-    return found.where(found.lang_pred != language.UNKNOWN).select(docs.columns)
+    # Without any labels all texts have an unknown language, but those with letters still count.
+    return found.where((found.lang_pred != language.UNKNOWN) | found.text.rlike(r"\p{L}")).select(docs.columns)
 
 
 def without_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -15,3 +15,10 @@ def test_stages_keep_document_columns_and_take_effect(spark, small_dir):
         if i < len(corpus_pipeline.STAGES) - 1:
             assert result.columns == docs.columns
     assert corpus_pipeline.run(spark, small_dir).count() > 0
+
+
+def test_texts_stay_when_no_language_is_labelled(spark):
+    texts = ["some words", "漢字", "12 34", "", None]
+    docs = spark.createDataFrame([(i, t, None) for i, t in enumerate(texts)], "doc_id long, text string, lang string")
+    left = corpus_pipeline.with_language(spark, docs, "")
+    assert {r.doc_id for r in left.collect()} == {0, 1}
