@@ -3,9 +3,8 @@
 A word's probability comes from the word before it where training texts have the pair: its count, discounted by
 Good-Turing, over the count of the word before. What the discounts set aside goes to all other words, in
 proportion to their single-word probabilities, by a weight that makes each distribution add up to exactly 1.
-Words beyond the vocabulary share one entry, whose probability is divided evenly among those of the training
-texts and one more that stands for any new word. Counts of words and pairs are kept in tables spread by hash; only the vocabulary and one
-backoff weight for each of its words, which are bounded in number, are sent to every task.
+Every word of the training texts has a probability and pairs of its own, however many words there are: counts and
+backoff weights are looked up by hash, and only a few sums over the whole corpus are sent to every task.
 """
 
 from __future__ import annotations
@@ -19,230 +18,119 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from storeline.llm.lookups import Arrays, look_up, pack, stored, unpack
-from storeline.llm.words import FOLDED, Words, mix, split_words
+from storeline.llm.words import FOLDED, Words, run_codes, split_words
 
-VOCABULARY = 1 << 18
-END_CODE = np.uint64(0xE0D)  # stands for the end of a text among word codes
+END_CODE = np.uint64(0xE0D)  # stands for the end of a text among word codes, and before its first word
 DISCOUNTED = 5  # counts up to this are discounted
-DOCUMENTS = "slice long, row int, doc_id long, held_out boolean, n_tokens long, n_known long, logs double, packed binary"
+FACTS = DISCOUNTED + 3
+COUNTED = "slice long, n_words long, n_tokens long, levels array<long>, texts binary, words binary"
+SCORES = "doc_id long, held_out boolean, n_tokens long, n_known long, base_score double, score double"
 
 
-def with_ends(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Codes of the words and the end of every text, the text of each, and where each text begins."""
+def with_ends(words: Words) -> tuple[np.ndarray, np.ndarray]:
+    """Codes of the words and the end of every text, and how many each text has."""
     code = np.insert(words.code, words.first[1:], END_CODE)
-    begin = words.first + np.arange(len(words.first))
-    return code, np.repeat(np.arange(len(begin) - 1), np.diff(begin)), begin
+    return code, np.diff(words.first) + 1
 
 
-def totals(questions: list[Arrays]) -> tuple[np.ndarray, np.ndarray, list[slice]]:
-    """For each question about a code the sum of its counts over all slices, whether it is the first about that
-    code, and which questions are each slice's."""
+class Grams(NamedTuple):
+    """Distinct words and pairs of some texts. Token ``i`` is the word ``token[i]``, follows the word ``before[i]``
+    and ends the pair ``which[i]``; ``at`` has a token that ends each pair. ``order`` sorts the codes of words and
+    then pairs."""
+
+    word: np.ndarray
+    token: np.ndarray
+    before: np.ndarray
+    pair: np.ndarray
+    at: np.ndarray
+    which: np.ndarray
+    order: np.ndarray
+
+
+def find_grams(word: np.ndarray, token: np.ndarray) -> Grams:
+    before = np.append(np.searchsorted(word, END_CODE), token[:-1])
+    pair, at, which = np.unique(run_codes(np.append(END_CODE, word[token]), 2), return_index=True, return_inverse=True)
+    return Grams(word, token, before, pair, at, which, np.argsort(np.concatenate([word, pair]), kind="stable"))
+
+
+def totals(questions: list[Arrays]) -> list[Arrays]:
+    """For each code in question the sum of its counts over all slices, and whether it is the first about that code."""
     code = np.concatenate([q[0] for q in questions])
     _, first, where = np.unique(code, return_index=True, return_inverse=True)
-    total = np.bincount(where, np.concatenate([q[1] for q in questions])).astype(np.uint32)[where]
+    total = np.bincount(where, np.concatenate([q[1] for q in questions])).astype(np.int64)[where]
     is_first = np.zeros(len(code), bool)
     is_first[first] = True
     ends = np.cumsum([len(q[0]) for q in questions])
-    return total, is_first, [slice(int(e) - len(q[0]), int(e)) for e, q in zip(ends, questions)]
+    return [[total[e - len(q[0]) : e], is_first[e - len(q[0]) : e]] for e, q in zip(ends, questions)]
+
+
+def follower_facts(grams: Grams, words: np.ndarray, pairs: np.ndarray) -> np.ndarray:
+    """For each word as the first of a pair: how many pairs have count 1, 2, ... 6, the sum of all higher counts, and
+    the sum of 2 n + 1 for the counts n of the second words. Pairs with count 0 don't matter."""
+    mine = pairs > 0
+    start, end, n = grams.before[grams.at[mine]], grams.token[grams.at[mine]], pairs[mine]
+    facts = np.zeros((len(grams.word), FACTS), np.int64)
+    np.add.at(facts, (start, np.minimum(n, DISCOUNTED + 2) - 1), np.where(n < DISCOUNTED + 2, 1, n))
+    facts[:, -1] = np.bincount(start, 2 * words[end] + 1, len(facts))
+    return facts
 
 
-def count_words(docs: DataFrame) -> DataFrame:
-    """For each document its tokens, how many of them training documents have, and the sum of log10(count + 0.5);
-    and for each slice a row (-1) with words and counts that no other slice lists, and how many words those are."""
+def count_grams(docs: DataFrame) -> DataFrame:
+    """For each slice its number, how many words no other slice reports, its training tokens, and how many pairs
+    that no other slice reports have count 1, 2, ... 6. ``texts`` has what is known of the documents without
+    discounts and backoff weights; ``words`` has codes, whether the slice needs their weight, and follower facts."""
 
     def distinct(part: pa.RecordBatch):
-        code, text, begin = with_ends(split_words(part.column("text"), FOLDED))
-        unique, where = np.unique(code, return_inverse=True)
-        return unique, where, text, begin
+        code, size = with_ends(split_words(part.column("text"), FOLDED))
+        word, token = np.unique(code, return_inverse=True)
+        return word, token, size, part.column("held_out").to_numpy(zero_copy_only=False)
 
     def ask(part: pa.RecordBatch) -> Arrays:
-        unique, where, text, _ = distinct(part)
-        learned = ~part.column("held_out").to_numpy(zero_copy_only=False)
-        return [unique, np.bincount(where, learned[text], len(unique)).astype(np.uint32)]
-
-    def answer(questions: list[Arrays]) -> list[Arrays]:
-        total, first, parts = totals(questions)
-        replies = []
-        for q, part in zip(questions, parts):
-            listed = first[part] & (total[part] > 1)
-            size = np.array([(first[part] & (total[part] > 0)).sum()], np.int64)
-            replies.append([total[part], q[0][listed], total[part][listed], size])
-        return replies
+        word, token, size, held_out = distinct(part)
+        grams, learned = find_grams(word, token), np.repeat(~held_out, size)
+        count = np.bincount(token, learned, len(word)), np.bincount(grams.which, learned, len(grams.pair))
+        return [np.concatenate([word, grams.pair])[grams.order], np.concatenate(count).astype(np.uint32)[grams.order]]
 
     def keep(part: pa.RecordBatch) -> Arrays:
-        unique, where, text, begin = distinct(part)
-        by_code = text[np.argsort(where, kind="stable")].astype(np.uint32)
+        word, token, size, held_out = distinct(part)
         doc_id = part.column("doc_id")
         names = doc_id.fill_null(0).to_numpy(), doc_id.is_valid().to_numpy(zero_copy_only=False)
-        held_out = part.column("held_out").to_numpy(zero_copy_only=False)
-        return [*names, held_out, np.diff(begin), by_code, np.bincount(where, minlength=len(unique)).astype(np.uint32)]
-
-    def conclude(number: int, kept: Arrays, answers: Arrays) -> pa.Table:
-        doc_id, valid, held_out, size, text, count = kept
-        total, code, listed, distinct_words = answers
-        each = np.repeat(total, count)
-        known = np.bincount(text, each > 0, len(size)).astype(np.int64)
-        logs = np.bincount(text, np.log10(each + 0.5), len(size))
-        words = pack([code, listed])
-        return pa.table(
-            {
-                "slice": pa.array([number] * (len(size) + 1), pa.int64()),
-                "row": pa.array(np.arange(-1, len(size)), pa.int32()),
-                "doc_id": pa.array(np.append(0, doc_id), pa.int64(), mask=np.append(True, ~valid)),
-                "held_out": np.append(False, held_out),
-                "n_tokens": np.append(distinct_words.sum(), size),
-                "n_known": np.append(0, known),
-                "logs": np.append(0.0, logs),
-                "packed": pa.array([words] + [None] * len(size), pa.binary()),
-            }
-        )
-
-    return look_up(docs, ask, answer, keep, conclude, DOCUMENTS)
-
-
-class Vocabulary(NamedTuple):
-    """The most frequent words by ascending code. Ids follow that order; then come all other words together,
-    the end and the beginning of a text. ``count`` has the training tokens of each id, ``rest`` the number of
-    training words that aren't listed."""
-
-    code: np.ndarray
-    count: np.ndarray
-    rest: int
-
-    def ids(self, code: np.ndarray) -> np.ndarray:
-        size = len(self.code)
-        at = np.minimum(np.searchsorted(self.code, code), max(size - 1, 0))
-        found = self.code[at] == code if size else np.zeros(len(code), bool)
-        return np.where(code == END_CODE, size + 1, np.where(found, at, size)).astype(np.uint32)
-
-    def single(self) -> np.ndarray:
-        """Probability of each id on its own, half a count added to all; nothing leads to the beginning."""
-        count = self.count + 0.5
-        count[-1] = 0
-        return count / count.sum()
-
-
-def choose_vocabulary(counted: DataFrame, distinct: int, size: int) -> Vocabulary:
-    """Up to ``size`` of the most frequent words; of words with about equal counts all or none."""
-
-    def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for body in batch.column("packed").to_pylist():
-                code, n = unpack(body)
-                yield pa.RecordBatch.from_pydict({"code": code.view(np.int64), "n": n.astype(np.int64)})
-
-    words = counted.where("row = -1").select("packed").mapInArrow(listed, "code long, n long")
-    words = words.where(F.col("code") != int(END_CODE)).withColumn("level", F.floor(F.log2("n") * 8))
-    least, room = None, size
-    for row in words.groupBy("level").agg(F.count("*").alias("words")).orderBy(F.desc("level")).collect():
-        room -= row.words
-        if room < 0:
-            break
-        least = row.level
-    chosen = words.where(F.col("level") >= least).toArrow() if least is not None else words.where("false").toArrow()
-    code, n = chosen.column("code").to_numpy().view(np.uint64), chosen.column("n").to_numpy()
-    order = np.argsort(code)
-    texts, tokens = counted.where("row >= 0 and not held_out").agg(F.count("*"), F.sum("n_tokens")).first()
-    other = (tokens or 0) - texts - n.sum()
-    return Vocabulary(code[order], np.append(n[order], [other, texts, texts]).astype(float), max(0, distinct - 1 - len(code)))
-
-
-def count_pairs(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """For each document the part of its log probability that needs neither discounts nor backoff weights, and
-    packed, how often each discounted count occurs and the words before backed-off ones. For each slice a row
-    (-1) that says of words which pairs begin with them, for pairs that no other slice reports."""
-    last = len(vocabulary.count) - 1
-    single = vocabulary.single()
-
-    def pairs(ids: np.ndarray, size: np.ndarray):
-        before = np.append(last, ids[:-1]).astype(np.uint64)
-        before[np.cumsum(size) - size] = last
-        code, at, where = np.unique(mix(before << np.uint64(32) | ids), return_index=True, return_inverse=True)
-        return code, before.astype(np.int64), at, where
-
-    def tokens(part: pa.RecordBatch):
-        words = split_words(part.column("text"), FOLDED)
-        code, text, begin = with_ends(words)
-        return words, vocabulary.ids(code), text, np.diff(begin)
-
-    def ask(part: pa.RecordBatch) -> Arrays:
-        _, ids, text, size = tokens(part)
-        code, _, _, where = pairs(ids, size)
-        learned = ~part.column("held_out").to_numpy(zero_copy_only=False)
-        return [code, np.bincount(where, learned[text], len(code)).astype(np.uint32)]
-
-    def answer(questions: list[Arrays]) -> list[Arrays]:
-        total, first, parts = totals(questions)
-        return [[total[p], first[p]] for p in parts]
-
-    def keep(part: pa.RecordBatch) -> Arrays:
-        words, ids, _, size = tokens(part)
-        rare = vocabulary.ids(words.code) == last - 2
-        # All unlisted words of the training texts, and one more for all others, are equally likely.
-        return [ids, size, -np.log10(vocabulary.rest + 1) * np.bincount(words.owner()[rare], minlength=len(size))]
+        return [*names, held_out, size, word, token.astype(np.uint32)]
 
     def conclude(number: int, kept: Arrays, answers: Arrays) -> pa.Table:
-        ids, size, logs = kept
-        total, first = answers
-        _, before, at, where = pairs(ids, size)
-        count, text = total[where].astype(np.int64), np.repeat(np.arange(len(size)), size)
-        seen = count > 0
-        logs = logs + np.bincount(text[seen], np.log10(count[seen] / (vocabulary.count[before[seen]] + 1)), len(size))
-        logs += np.bincount(text[~seen], np.log10(single[ids[~seen]]), len(size))
+        doc_id, valid, held_out, size, word, token = kept
+        grams = find_grams(word, token.astype(np.int64))
+        total, first = (np.empty_like(a) for a in answers)
+        total[grams.order], first[grams.order] = answers
+        words, pairs = np.split(total, [len(word)])
+        text = np.repeat(np.arange(len(size)), size)
+        each, count = words[grams.token], pairs[grams.which]
+        seen, single = count > 0, np.log10(each + 0.5)
+        ratio = np.log10(count[seen] / (words[grams.before[seen]] + 1))
+        logs = np.bincount(text[seen], ratio, len(size)) + np.bincount(text[~seen], single[~seen], len(size))
         low = seen & (count <= DISCOUNTED)
-        levels = np.bincount(text[low] * DISCOUNTED + count[low] - 1, minlength=len(size) * DISCOUNTED).reshape(-1, DISCOUNTED)
-        cut = np.searchsorted(text[~seen], np.arange(len(size) + 1))
-        open_ = before[~seen].astype(np.uint32)
-        packed = [pack([levels[i], open_[cut[i] : cut[i + 1]]]) for i in range(len(size))]
-        mine = first & (total > 0)
-        start, word, n = before[at[mine]], ids[at[mine]], total[mine].astype(np.int64)
-        known, row = np.unique(start, return_inverse=True)
-        facts = np.zeros((len(known), DISCOUNTED + 3))
-        np.add.at(facts, (row, np.minimum(n, DISCOUNTED + 2) - 1), np.where(n < DISCOUNTED + 2, 1, n))
-        facts[:, -1] = np.bincount(row, single[word], len(known))
+        levels = np.bincount(text[low] * DISCOUNTED + count[low] - 1, minlength=len(size) * DISCOUNTED)
+        needed, backed_off = np.unique(grams.before[~seen], return_inverse=True)
+        known = np.bincount(text, each > 0, len(size)).astype(np.int64)
+        open_ = np.bincount(text[~seen], minlength=len(size))
+        texts = [doc_id, valid, held_out, size, known, np.bincount(text, single, len(size)), logs, levels, open_]
+        facts = follower_facts(grams, words, np.where(first[len(word) :], pairs, 0))
+        asked = np.zeros(len(word), bool)
+        asked[needed] = True
+        told = asked | (facts[:, -1] > 0)
+        rows = facts[told].view(f"V{8 * FACTS}").ravel()
         return pa.table(
             {
-                "slice": pa.array([number] * (len(size) + 1), pa.int64()),
-                "row": pa.array(np.arange(-1, len(size)), pa.int32()),
-                "logs": np.append(0.0, logs),
-                "packed": pa.array([pack([known, facts.ravel()]), *packed], pa.binary()),
+                "slice": pa.array([number], pa.int64()),
+                "n_words": pa.array([int((first[: len(word)] & (words > 0)).sum())], pa.int64()),
+                "n_tokens": pa.array([int(size[~held_out].sum())], pa.int64()),
+                "levels": pa.array([facts[:, : DISCOUNTED + 1].sum(axis=0).tolist()], pa.list_(pa.int64())),
+                "texts": pa.array([pack([*texts, backed_off.astype(np.uint32)])], pa.binary()),
+                "words": pa.array([pack([word[told], asked[told], rows])], pa.binary()),
             }
         )
 
-    return look_up(docs, ask, answer, keep, conclude, "slice long, row int, logs double, packed binary")
-
-
-def follower_facts(counted: DataFrame, size: int) -> np.ndarray:
-    """For each id as the first of a pair: how many pairs have count 1, 2, ... 6, the sum of all higher counts, and
-    the sum of the second words' single probabilities."""
-    width, block = DISCOUNTED + 3, 4096
-
-    def add_up(bodies: Iterator[bytes]) -> np.ndarray:
-        total = np.zeros((-(-size // block) * block, width))
-        for body in bodies:
-            known, facts = unpack(body)
-            total[known] += facts.reshape(-1, width)
-        return total
-
-    def by_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = add_up(body for batch in batches for body in batch.column("packed").to_pylist())
-        parts = total.reshape(-1, block * width)
-        used = np.flatnonzero(parts.any(axis=1))
-        rows = {"block": pa.array(used, pa.int32()), "packed": pa.array([pack([parts[b]]) for b in used], pa.binary())}
-        yield pa.RecordBatch.from_pydict(rows)
-
-    def by_block(table: pa.Table) -> pa.Table:
-        total = np.zeros(block * width)
-        for body in table.column("packed").to_pylist():
-            total += unpack(body)[0]
-        return pa.table({"block": table.column("block")[:1], "packed": pa.array([pack([total])], pa.binary())})
-
-    schema = "block int, packed binary"
-    rows = counted.where("row = -1").select("packed").mapInArrow(by_task, schema)
-    result = np.zeros((-(-size // block), block * width))
-    for row in rows.groupBy("block").applyInArrow(by_block, schema).toLocalIterator():
-        result[row.block] = unpack(row.packed)[0]
-    return result.reshape(-1, width)[:size]
+    return look_up(docs, ask, totals, keep, conclude, COUNTED)
 
 
 def good_turing(pairs: np.ndarray) -> np.ndarray:
@@ -258,16 +146,17 @@ def good_turing(pairs: np.ndarray) -> np.ndarray:
     return np.where((ratio > 0) & (ratio < 1), ratio, plain)
 
 
-def backoff_weights(vocabulary: Vocabulary, facts: np.ndarray, discount: np.ndarray) -> np.ndarray:
-    """For each id, what its pairs leave of the probability, over the single probability of all words that
-    don't follow it. One count is set aside for every id, so that something is always left; only where each
-    word of a tiny vocabulary follows does that share go to none."""
-    counts = np.append(np.arange(1, DISCOUNTED + 1) * discount, [DISCOUNTED + 1, 1])
-    left = 1 - facts[:, :-1] @ counts / (vocabulary.count + 1)
-    return left / np.maximum(1 - facts[:, -1], 1e-12)
+def backoff_weights(facts: np.ndarray, discount: np.ndarray, mass: float) -> np.ndarray:
+    """For each word, what its pairs leave of the probability, over the single probability of all words that don't
+    follow it. One count is set aside for every word, so that something is always left. ``mass`` is the sum of
+    n + 0.5 for the counts n of all words, with one more that stands for any new word."""
+    counts = np.arange(1, DISCOUNTED + 1)
+    kept = facts[:, :-1] @ np.append(counts * discount, [DISCOUNTED + 1, 1])
+    left = 1 - kept / (facts[:, :-1] @ np.append(counts, [DISCOUNTED + 1, 1]) + 1)
+    return left * 2 * mass / (2 * mass - facts[:, -1])
 
 
-def score_texts(docs: DataFrame, vocabulary_size: int = VOCABULARY) -> DataFrame:
+def score_texts(docs: DataFrame) -> DataFrame:
     """Log10 probabilities of the texts of ``docs`` (doc_id, text, held_out), learned from rows that are not held
     out: ``n_tokens`` (words without ASCII case, and the end), ``n_known`` (tokens that training texts have),
     ``train_tokens``, ``base_score`` (of single words with half a count added) and ``score`` (of the model).
@@ -276,25 +165,48 @@ def score_texts(docs: DataFrame, vocabulary_size: int = VOCABULARY) -> DataFrame
     words are equally unknown.
     """
     docs = docs.select(F.col("doc_id").cast("long"), "text", F.coalesce("held_out", F.lit(False)).alias("held_out"))
-    words = stored(count_words(docs), "words")
-    rows = words.where("row >= 0")
-    distinct = words.where("row = -1").agg(F.sum("n_tokens")).first()[0] or 0
-    train_tokens = rows.where("not held_out").agg(F.sum("n_tokens")).first()[0] or 0
-    vocabulary = choose_vocabulary(words, distinct, vocabulary_size)
-    pairs = stored(count_pairs(docs, vocabulary), "word-pairs")
-    facts = follower_facts(pairs, len(vocabulary.count))
-    discount = good_turing(facts[:, : DISCOUNTED + 1].sum(axis=0))
-    logs = np.log10(discount), np.log10(np.maximum(backoff_weights(vocabulary, facts, discount), 1e-300))
-
-    def finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    counted = stored(count_grams(docs), "word-pairs")
+    sums = [F.sum("n_words"), F.sum("n_tokens"), *(F.sum(F.col("levels")[i]) for i in range(DISCOUNTED + 1))]
+    distinct, train_tokens, *levels = (n or 0 for n in counted.agg(*sums).first())
+    discount = good_turing(np.array(levels, float))
+    base = np.log10(train_tokens + 0.5 * (distinct + 1))
+    mass = train_tokens + 0.5 * (max(distinct, 1) + 1)  # texts end even if none was learned from
+
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, pa.RecordBatch]]:
         for batch in batches:
-            more = [unpack(body) for body in batch.column("packed").to_pylist()]
-            score = batch.column("logs").to_numpy() + [levels @ logs[0] + logs[1][before].sum() for levels, before in more]
-            yield pa.RecordBatch.from_pydict({"slice": batch.column("slice"), "row": batch.column("row"), "score": score})
-
-    scores = pairs.where("row >= 0").mapInArrow(finish, "slice long, row int, score double")
-    base = F.col("logs") - F.col("n_tokens") * F.log10(F.lit(train_tokens + 0.5 * (distinct + 1)))
-    return rows.join(scores, ["slice", "row"]).select(
-        "doc_id", "held_out", "n_tokens", "n_known", F.lit(train_tokens).cast("long").alias("train_tokens"),
-        base.alias("base_score"), "score",
-    )
+            for i, number in enumerate(batch.column("slice").to_pylist()):
+                yield number, batch.slice(i, 1)
+
+    def ask(part: pa.RecordBatch) -> Arrays:
+        return unpack(part.column("words")[0].as_py())
+
+    def answer(questions: list[Arrays]) -> list[Arrays]:
+        code, asked, facts = (np.concatenate(arrays) for arrays in zip(*questions))
+        _, where = np.unique(code, return_inverse=True)
+        facts = facts.view(np.int64).reshape(-1, FACTS)
+        total = np.stack([np.bincount(where, column) for column in facts.T], axis=1)
+        weight = np.log10(backoff_weights(total, discount, mass))[where]
+        ends = np.cumsum([len(q[0]) for q in questions])
+        return [[weight[e - len(q[0]) : e][q[1]]] for e, q in zip(ends, questions)]
+
+    def keep(part: pa.RecordBatch) -> Arrays:
+        return unpack(part.column("texts")[0].as_py())
+
+    def conclude(number: int, kept: Arrays, answers: Arrays) -> pa.Table:
+        doc_id, valid, held_out, size, known, single, logs, levels, open_, backed_off = kept
+        text = np.repeat(np.arange(len(size)), open_)
+        score = logs + levels.reshape(-1, DISCOUNTED) @ np.log10(discount) - open_ * np.log10(mass)
+        return pa.table(
+            {
+                "doc_id": pa.array(doc_id, pa.int64(), mask=~valid),
+                "held_out": held_out,
+                "n_tokens": size,
+                "n_known": known,
+                "base_score": single - size * base,
+                "score": score + np.bincount(text, answers[0][backed_off], len(size)),
+            }
+        )
+
+    scores = look_up(counted, ask, answer, keep, conclude, SCORES, rows)
+    train = F.lit(train_tokens).cast("long").alias("train_tokens")
+    return scores.select("doc_id", "held_out", "n_tokens", "n_known", train, "base_score", "score")

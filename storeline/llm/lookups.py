@@ -19,6 +19,7 @@ from storeline.llm.words import slices
 from storeline.session import new_run_dir
 
 Arrays = list[np.ndarray]
+Parts = Callable[[Iterator[pa.RecordBatch]], Iterator[tuple[int, pa.RecordBatch]]]
 ROWS = "bucket int, slice long, body binary"
 ROW_TYPE = pa.schema([("bucket", pa.int32()), ("slice", pa.int64()), ("body", pa.binary())])
 CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -76,11 +77,11 @@ def each_slice(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, pa.Reco
             number += 1
 
 
-def held(docs: DataFrame, keep: Callable[[pa.RecordBatch], Arrays]) -> DataFrame:
+def held(docs: DataFrame, keep: Callable[[pa.RecordBatch], Arrays], parts: Parts = each_slice) -> DataFrame:
     """What ``keep`` returns for each slice, packed."""
 
     def hold(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for number, part in each_slice(batches):
+        for number, part in parts(batches):
             yield pa.record_batch([pa.array([-1], pa.int32()), pa.array([number]), pa.array([pack(keep(part))])], ROW_TYPE)
 
     return docs.mapInArrow(hold, ROWS)
@@ -109,6 +110,7 @@ def look_up(
     keep: Callable[[pa.RecordBatch], Arrays],
     conclude: Callable[[int, Arrays, Arrays], pa.Table],
     schema: str,
+    parts: Parts = each_slice,
 ) -> DataFrame:
     """For every slice of ``docs``, the table that ``conclude`` makes from what ``keep`` returned for the slice
     and the answers to its questions.
@@ -116,12 +118,12 @@ def look_up(
     ``ask`` returns distinct codes in ascending order and arrays of equal length that belong to them. ``answer``
     gets the questions of all slices about a range of codes and returns arrays for each slice; ``conclude`` gets
     these end to end, in the order of the codes. ``docs`` is read twice and must have the same rows in the same
-    order each time, as stored tables have.
+    order each time, as stored tables have. ``parts`` finds the numbered slices in the rows of a task.
     """
     buckets = bucket_count(docs.sparkSession)
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for number, part in each_slice(batches):
+        for number, part in parts(batches):
             question = ask(part)
             bucket = ((question[0] >> np.uint64(32)) * np.uint64(buckets)) >> np.uint64(32)
             cut = np.searchsorted(bucket, np.arange(buckets + 1))
@@ -141,5 +143,5 @@ def look_up(
         return conclude(kept.column("slice")[0].as_py(), unpack(kept.column("body")[0].as_py()), answers)
 
     replies = docs.mapInArrow(send, ROWS).groupBy("bucket").applyInArrow(respond, ROWS)
-    kept = held(docs, keep)
+    kept = held(docs, keep, parts)
     return replies.groupBy("slice").cogroup(kept.groupBy("slice")).applyInArrow(collect, schema)

@@ -1,11 +1,19 @@
 import math
 import random
-from collections import Counter
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
 
-from storeline.llm.language_model import DISCOUNTED, Vocabulary, backoff_weights, good_turing, score_texts
+from storeline.llm.language_model import (
+    DISCOUNTED,
+    END_CODE,
+    backoff_weights,
+    find_grams,
+    follower_facts,
+    good_turing,
+    score_texts,
+)
 from tests.llm.texts import FOLD, WORD, odd_texts, prose
 
 
@@ -30,35 +38,62 @@ def test_base_scores_and_counts(spark):
 
 
 def test_distributions_add_up_to_one():
-    """The follower tables of a small random corpus give exactly normalised probabilities."""
+    """The follower facts of a small random corpus give exactly normalised probabilities."""
     rng = np.random.default_rng(12)
-    size = 400  # words; then others, the end and the beginning
-    pairs = Counter()
-    count = np.zeros(size + 3)
-    for _ in range(300):
-        before = size + 2
-        count[size + 2] += 1
-        for word in [*(rng.random(6) ** 3 * (size + 1)).astype(int).tolist(), size + 1]:
-            pairs[before, word] += 1
-            count[word] += 1
-            before = word
-    vocabulary = Vocabulary(np.arange(size, dtype=np.uint64), count, 0)
-    single = vocabulary.single()
-    facts = np.zeros((size + 3, DISCOUNTED + 3))
-    for (before, word), n in pairs.items():
-        facts[before, min(n, DISCOUNTED + 2) - 1] += 1 if n < DISCOUNTED + 2 else n
-        facts[before, -1] += single[word]
+    size = 400
+    texts = [(rng.random(6) ** 3 * size).astype(np.uint64) + np.uint64(10**6) for _ in range(300)]
+    word, token = np.unique(np.concatenate([np.append(t, END_CODE) for t in texts]), return_inverse=True)
+    grams = find_grams(word, token)
+    count, pairs = np.bincount(token), np.bincount(grams.which)
+    seen = dict(zip(zip(grams.before[grams.at].tolist(), token[grams.at].tolist()), pairs.tolist()))
+    facts = follower_facts(grams, count, pairs)
     discount = good_turing(facts[:, : DISCOUNTED + 1].sum(axis=0))
-    weight = backoff_weights(vocabulary, facts, discount)
-    for before in (0, 3, size, size + 2):
-        total = 0.0
-        for word in range(size + 2):
-            n = pairs[before, word]
+    mass = count.sum() + 0.5 * (len(word) + 1)
+    weight = backoff_weights(facts, discount, mass)
+    for before in (0, 1, 3, len(word) - 1):
+        total = weight[before] * 0.5 / mass  # any new word
+        for after in range(len(word)):
+            n = seen.get((before, after), 0)
             kept = discount[n - 1] if 0 < n <= DISCOUNTED else 1
-            total += kept * n / (count[before] + 1) if n else weight[before] * single[word]
+            total += kept * n / (count[before] + 1) if n else weight[before] * (count[after] + 0.5) / mass
         assert total == pytest.approx(1)
 
 
+def test_every_word_has_its_own_counts_and_pairs(spark):
+    """Scores equal those of a model that keeps all counts, also for words that occur once."""
+    rng = random.Random(14)
+    texts = [f"{prose(rng, rng.randrange(60), 90)} once{i} {prose(rng, 5, 90)}" for i in range(120)]
+    texts += [f"w1 once{i} w2 once{i + 1} never{i}" for i in range(0, 40, 4)]
+    docs = spark.createDataFrame([(i, t, i >= 110) for i, t in enumerate(texts)], "doc_id long, text string, held_out boolean")
+    tokens = [[None, *t.split(), None] for t in texts]
+    count, pairs, followers = Counter(), Counter(), defaultdict(set)
+    for own in tokens[:110]:
+        count.update(own[1:])
+        pairs.update(zip(own, own[1:]))
+    for before, after in pairs:
+        followers[before].add(after)
+    levels = Counter(pairs.values())
+    discount = dict(enumerate(good_turing(np.array([levels[r] for r in range(1, DISCOUNTED + 2)], float)), 1))
+    mass = sum(count.values()) + 0.5 * (len(count) + 1)
+
+    def single(word):
+        return (count[word] + 0.5) / mass
+
+    def paired(before, after):
+        n = pairs[before, after]
+        return discount.get(n, 1) * n / (count[before] + 1)
+
+    def probability(before, after):
+        if (before, after) in pairs:
+            return paired(before, after)
+        after_it = followers.get(before, ())
+        return single(after) * (1 - sum(paired(before, w) for w in after_it)) / (1 - sum(map(single, after_it)))
+
+    found = {r.doc_id: r.score for r in score_texts(docs).collect()}
+    for i, own in enumerate(tokens):
+        assert found[i] == pytest.approx(sum(math.log10(probability(*pair)) for pair in zip(own, own[1:])))
+
+
 def test_context_helps_and_nothing_learned(spark):
     rng = random.Random(13)
     phrase = {f"w{i}": f"w{rng.randrange(400)}" for i in range(400)}
