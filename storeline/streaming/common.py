@@ -8,9 +8,14 @@ from storeline.sources.tables import feed_schema
 from storeline.sources.versions import versions
 
 
+# Spark's file source skips files dated a week before the newest one; copied backfills keep such dates.
+ANY_AGE = "365000d"
+
+
 def feed_stream(spark: SparkSession, name: str, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Parquet files of feed ``name`` arriving in ``folder``, read with the feed's declared schema."""
-    reader = spark.readStream.schema(feed_schema(name))
+    """Parquet files of feed ``name`` arriving in ``folder``, whatever their dates, read with the feed's declared
+    schema."""
+    reader = spark.readStream.schema(feed_schema(name)).option("maxFileAge", ANY_AGE)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(folder)

@@ -1,7 +1,14 @@
 import datetime as dt
+import os
+import time
 
-from storeline.sources.tables import FEED_SCHEMAS
+from pyspark.sql import functions as F
+
+from storeline.sources.tables import FEED_SCHEMAS, Tables
+from storeline.streaming.carts import cart_state_stream
+from storeline.streaming.deliveries import current_delivery_stream
 from storeline.streaming.events import event_log_stream
+from storeline.streaming.orders import order_refresh_stream
 
 
 def _events(spark, rows, folder):
@@ -39,3 +46,40 @@ def test_old_first_time_events_reach_the_log(spark, tmp_path):
     assert sorted(r.event_id for r in run().collect()) == [0, 1, 2, 3, 4]
     spark.createDataFrame(late + rows[:1], FEED_SCHEMAS["app_events"]).write.mode("append").parquet(str(tmp_path / "src"))
     assert sorted(r.event_id for r in run().collect()) == [0, 1, 2, 3, 4, 9]
+
+
+def _old_files(spark, rows, folder, days):
+    """One file per frame of ``rows``, dated ``days`` back in turn, the newest first."""
+    for i, (frame, age) in enumerate(zip(rows, days)):
+        part = folder / f"part{i}"
+        frame.coalesce(1).write.parquet(str(part))
+        name = next(p for p in part.iterdir() if p.suffix == ".parquet")
+        then = time.time() - age * 86400
+        os.utime(name, (then, then))
+        name.rename(folder / f"{i}.parquet")
+
+
+def _in_two(table, key):
+    half = F.pmod(F.xxhash64(key), F.lit(2))
+    return [table.where(half == 0), table.where(half == 1)]
+
+
+def test_streams_read_files_of_any_age(spark, small_dir, tmp_path):
+    """A file copied with a date a year back counts like any other, in the same run and in a later one."""
+    tables = Tables(spark, small_dir)
+    jobs = {
+        "events": ("app_events", "event_id", lambda *a: event_log_stream(spark, *a)),
+        "carts": ("app_events", "event_id", lambda *a: cart_state_stream(spark, *a)),
+        "deliveries": ("delivery_status", "delivery_id", lambda *a: current_delivery_stream(spark, *a)),
+        "orders": ("order_feed", "order_id",
+                   lambda source, *a: order_refresh_stream(spark, source, tables.delivery_status, *a)),
+    }
+    for name, (table, key, run) in jobs.items():
+        results = {}
+        for label, days in (("new", (0, 0)), ("old", (0, 365))):
+            landing = tmp_path / name / label
+            landing.mkdir(parents=True)
+            _old_files(spark, _in_two(getattr(tables, table), key), landing, days)
+            out = run(str(landing), str(tmp_path / name / f"{label}-progress"), str(tmp_path / name / f"{label}-out"))
+            results[label] = sorted(map(repr, out.collect()))
+        assert results["old"] == results["new"] and results["new"], name
