@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 from storeline.llm import (
     decontaminate,
+    divergence,
     language,
     language_model,
+    licenses,
     mixing,
     ngram_join,
     substrings,
@@ -104,3 +106,25 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of each document repeat an earlier passage of 20 words, and a digest of the others."""
     left = substrings.remove_repeats(table(spark, folder, "documents").select("doc_id", "text"))
     return left.select("doc_id", "n_words", "n_removed", F.sha2(F.col("text").cast("binary"), 256).alias("kept_sha256"))
+
+
+def license_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """Licenses named in each document, and where four common names of licenses stand."""
+    found = licenses.scan_licenses(table(spark, folder, "documents").select("doc_id", "text"))
+    base, all_labels = F.col("phrases.label"), F.concat("phrases.label", "licenses.label")
+    return found.select(
+        "doc_id",
+        "n_words",
+        F.size("phrases").cast("long").alias("n_base"),
+        F.array_min("phrases.start").cast("long").alias("first_word"),
+        F.array_max("phrases.start").cast("long").alias("last_word"),
+        F.array_join(F.array_sort(F.array_distinct(base)), ",").alias("base_labels"),
+        F.array_join(F.array_sort(F.array_distinct(all_labels)), ",").alias("labels"),
+        F.col("trust").alias("score"),
+        "licenses",
+    )
+
+
+def source_divergence(spark: SparkSession, folder: str) -> DataFrame:
+    """How far the sources of each language are apart in their words, and the terms that set each one off."""
+    return divergence.source_divergence(table(spark, folder, "documents").select("text", "lang", "source"))
