@@ -70,21 +70,25 @@ def latest_clear_before(line_events: DataFrame, clears: DataFrame, bucket_ids: i
     return out.withColumn("last_clear", F.greatest("_local", "_prev")).drop("_local", "_prev", "_bucket", "_is_clear")
 
 
-def cart_state(events: DataFrame, chunk_ids: int = CHUNK_IDS, fan_in: int = FAN_IN) -> DataFrame:
-    """Final cart and wishlist lines of every customer: one row per (customer, product, list) with its
-    quantity and the time of the last event that changed it."""
-    ev = cart_events(events)
-    clears = ev.where(F.col("type") == "cart_clear").select("customer_id", "event_id")
-    lines = ev.where(F.col("type") != "cart_clear")
-    looked_up = latest_clear_before(lines, clears)
-    bounds = ev.agg(F.min("event_id"), F.max("event_id")).first()
-    folded = replay_lines(looked_up, chunk_ids, fan_in, bounds[0] or 0, bounds[1] or 0)
+def fold_lines(events: DataFrame, earlier_clears: DataFrame | None = None, chunk_ids: int = CHUNK_IDS,
+               fan_in: int = FAN_IN) -> DataFrame:
+    """The effect of distinct cart ``events`` on each (customer_id, product_id) line, as a function ``fn`` of the line before
+    them. ``earlier_clears`` (customer_id, event_id) are clears before these events."""
+    clears = events.where(F.col("type") == "cart_clear").select("customer_id", "event_id")
+    if earlier_clears is not None:
+        clears = clears.unionByName(earlier_clears)
+    looked_up = latest_clear_before(events.where(F.col("type") != "cart_clear"), clears)
+    bounds = events.agg(F.min("event_id"), F.max("event_id")).first()
+    return replay_lines(looked_up, chunk_ids, fan_in, bounds[0] or 0, bounds[1] or 0)
+
+
+def saved_lines(folded: DataFrame, last_clears: DataFrame) -> DataFrame:
+    """Cart and wishlist lines from the functions of all their events and each customer's ``last_clear``."""
     start = F.element_at(F.col("fn.cases"), 1)
-    last_clear = clears.groupBy("customer_id").agg(F.max("event_id").alias("_last_clear"))
-    final = folded.join(last_clear, "customer_id", "left").select(
+    cleared = F.coalesce(F.col("last_clear") > F.col("fn.last_id"), F.lit(False))
+    final = folded.join(last_clears, "customer_id", "left").select(
         "customer_id", "product_id",
-        (start["cp"] & ~F.coalesce(F.col("_last_clear") > F.col("fn.last_id"), F.lit(False))).alias("_cp"),
-        start["ck"].alias("_cq"), start["cts"].alias("_cts"),
+        (start["cp"] & ~cleared).alias("_cp"), start["ck"].alias("_cq"), start["cts"].alias("_cts"),
         start["wp"].alias("_wp"), start["wk"].alias("_wq"), start["wts"].alias("_wts"),
     )
     # Both lists come out of one pass over the folded lines.
@@ -98,6 +102,14 @@ def cart_state(events: DataFrame, chunk_ids: int = CHUNK_IDS, fan_in: int = FAN_
         "customer_id", "product_id", "_l.list", "_l.quantity", "_l.updated_at")
 
 
+def cart_state(events: DataFrame, chunk_ids: int = CHUNK_IDS, fan_in: int = FAN_IN) -> DataFrame:
+    """Final cart and wishlist lines of every customer: one row per (customer, product, list) with its
+    quantity and the time of the last event that changed it."""
+    ev = cart_events(events)
+    clears = ev.where(F.col("type") == "cart_clear").groupBy("customer_id").agg(F.max("event_id").alias("last_clear"))
+    return saved_lines(fold_lines(ev, None, chunk_ids, fan_in), clears)
+
+
 def _sorted_lines(c: Column) -> Column:
     return F.array_sort(c, lambda a, b: F.when(a["updated_at"] > b["updated_at"], -1)
                         .when(a["updated_at"] < b["updated_at"], 1)

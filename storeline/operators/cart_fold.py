@@ -23,6 +23,8 @@ _CASE_FIELDS = [
     ("cp", "boolean"), ("ca", "int"), ("cb", "int"), ("ck", "int"), ("cts", "timestamp_ntz"), ("cinh", "boolean"),
     ("wp", "boolean"), ("wa", "int"), ("wb", "int"), ("wk", "int"), ("wts", "timestamp_ntz"), ("winh", "boolean"),
 ]
+FUNCTION = (f"struct<cases: array<struct<{', '.join(f'{n}: {t}' for n, t in _CASE_FIELDS)}>>, first_clear: bigint, "
+            "first_id: bigint, last_id: bigint>")
 
 
 def _cap(c: Column) -> Column:

@@ -1,19 +1,15 @@
-"""Keyed changes applied to snapshots: upsert, partial patch, deletes under the store's rules, incremental
-refresh by high-water mark, and nested order requests turned into rows.
-
-Snapshots are plain Parquet folders; every change writes a new folder and never overwrites the one being
-read."""
+"""Keyed changes applied to rows: upsert, partial patch, deletes under the store's rules, and nested order requests
+turned into rows. ``plans.changes`` applies them to stored tables."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from storeline.operators.loyalty import PREF_COLUMNS, PREF_KEY, PREF_OVERWRITTEN, latest_per_key
-from storeline.sources.versions import next_version, versions
 
 
 def _null_safe_on(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Column:
@@ -49,32 +45,6 @@ def upsert_reminder_prefs(snapshot: DataFrame, changes: DataFrame) -> DataFrame:
     return upsert(snapshot.select(*PREF_COLUMNS), latest_per_key(changes), PREF_KEY, PREF_OVERWRITTEN)
 
 
-def incremental_prefs_refresh(spark: SparkSession, batch: DataFrame, state_dir: str) -> DataFrame:
-    """One incremental run over a delivered batch of reminder preference rows.
-
-    Keeps, under ``state_dir``, numbered snapshot versions (``snapshots/v=N``) and high-water marks
-    (``marks/v=N``, the greatest updated_at applied). Only rows newer than the stored mark are applied, as
-    an upsert, so a replayed or late batch adds nothing. The snapshot is written before its mark; a run
-    that stops in between is repeated safely, because applying the same newest changes again gives the
-    same snapshot. Returns the new snapshot."""
-    snaps = versions(spark, f"{state_dir}/snapshots")
-    marks = versions(spark, f"{state_dir}/marks")
-    mark = spark.read.parquet(f"{state_dir}/marks/v={marks[-1]}").first()["mark"] if marks else None
-    fresh = batch if mark is None else batch.where(F.col("updated_at") > F.lit(mark))
-    if snaps:
-        snapshot = upsert_reminder_prefs(spark.read.parquet(f"{state_dir}/snapshots/v={snaps[-1]}"), fresh)
-    else:
-        snapshot = latest_per_key(fresh).select(*PREF_COLUMNS)
-    # Number past every folder, including one a crashed run left unfinished.
-    version = next_version(spark, (f"{state_dir}/snapshots", "v="), (f"{state_dir}/marks", "v="))
-    new_path = f"{state_dir}/snapshots/v={version}"
-    snapshot.write.mode("errorifexists").parquet(new_path)
-    current = spark.read.parquet(new_path)
-    current.agg(F.max("updated_at").alias("mark")).write.mode("errorifexists").parquet(
-        f"{state_dir}/marks/v={version}")
-    return current
-
-
 def patch(target: DataFrame, changes: DataFrame, key: str, writable: Sequence[str]) -> tuple[DataFrame, DataFrame]:
     """Applies partial changes. ``changes`` has ``key``, a ``supplied`` array naming the fields each change
     sets, one column per field and an optional ``seq`` giving the change order. Per key and field, the
@@ -110,82 +80,33 @@ def order_status_snapshot(feed: DataFrame) -> DataFrame:
     )
 
 
-def delete_customers(requests: DataFrame, shoppers: DataFrame, feed: DataFrame, prefs: DataFrame,
-                     reviews: DataFrame, events: DataFrame) -> dict[str, DataFrame]:
-    """Deletes requested customers under the store's rules: a customer with orders is refused;
-    otherwise the shopper row goes, preference rows cascade, reviews and events keep their rows with the
-    customer set NULL. Returns the per-request report and the new snapshots."""
-    req = requests.select("customer_id").where(F.col("customer_id").isNotNull()).distinct()
-    with_orders = feed.select("customer_id").join(req, "customer_id", "left_semi").distinct()
-    deleted = req.join(with_orders, "customer_id", "left_anti")
-
-    def counted(df: DataFrame, alias: str) -> DataFrame:
-        return df.join(deleted, "customer_id", "left_semi").groupBy("customer_id").agg(
-            F.count(F.lit(1)).alias(alias))
-
-    report = (
-        req.join(deleted.withColumn("deleted", F.lit(True)), "customer_id", "left")
-        .join(counted(prefs, "prefs_deleted"), "customer_id", "left")
-        .join(counted(reviews, "reviews_unlinked"), "customer_id", "left")
-        .join(counted(events, "events_unlinked"), "customer_id", "left")
-        .select(
-            "customer_id", F.coalesce("deleted", F.lit(False)).alias("deleted"),
-            *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c)
-              for c in ("prefs_deleted", "reviews_unlinked", "events_unlinked")],
-        )
-    )
-    gone = deleted.withColumn("_gone", F.lit(True))
-
-    def unlink(df: DataFrame) -> DataFrame:
-        j = df.join(gone, "customer_id", "left")
-        return j.select(*[F.when(F.col("_gone"), F.lit(None).cast("bigint")).otherwise(F.col("customer_id"))
-                          .alias(c) if c == "customer_id" else F.col(c) for c in df.columns])
-
-    return {
-        "report": report,
-        "shoppers": shoppers.join(deleted, "customer_id", "left_anti").select(*shoppers.columns),
-        "reminder_prefs": prefs.join(deleted, "customer_id", "left_anti").select(*prefs.columns),
-        "reviews": unlink(reviews),
-        "app_events": unlink(events),
-    }
-
-
-def purge_orders_and_products(orders: DataFrame, products_to_go: DataFrame, feed: DataFrame, payments: DataFrame,
-                              products: DataFrame, reviews: DataFrame, saved: DataFrame) -> dict[str, DataFrame]:
-    """Deletes the requested orders (order_id) with their lines and payments, then the requested products
-    (product_id) with their reviews and saved cart and wishlist lines, but for products that a remaining line
-    has. Returns a report with a row per request and the new snapshots."""
-
-    def split(requests: DataFrame, key: str, gone: DataFrame) -> DataFrame:
-        return requests.where(F.col(key).isNotNull()).distinct().join(gone.withColumn("deleted", F.lit(True)), key, "left")
-
-    def counted(rows: DataFrame, key: str, name: str) -> DataFrame:
-        return rows.groupBy(key).agg(F.count("*").alias(name))
-
-    def without(rows: DataFrame, gone: DataFrame, key: str) -> DataFrame:
-        return rows.join(gone, key, "left_anti").select(*rows.columns)
-
-    old = orders.join(feed.select("order_id").distinct(), "order_id", "left_semi").distinct()
-    lines = without(feed, old, "order_id")
-    free = products_to_go.join(products, "product_id", "left_semi").join(lines, "product_id", "left_anti").distinct()
-    names = ["lines_deleted", "payments_deleted", "reviews_deleted", "saved_lines_deleted"]
-    by_order = split(orders, "order_id", old).join(counted(feed, "order_id", names[0]), "order_id", "left").join(
-        counted(payments, "order_id", names[1]), "order_id", "left")
-    by_product = split(products_to_go, "product_id", free).join(counted(reviews, "product_id", names[2]), "product_id", "left").join(
-        counted(saved, "product_id", names[3]), "product_id", "left")
-    both = by_order.select(F.lit("order").alias("entity"), F.col("order_id").alias("id"), "deleted", *names[:2]).unionByName(
-        by_product.select(F.lit("product").alias("entity"), F.col("product_id").alias("id"), "deleted", *names[2:]),
-        allowMissingColumns=True)
-    deleted = F.coalesce("deleted", F.lit(False))
-    counts = [F.when(deleted, F.coalesce(n, F.lit(0))).otherwise(0).cast("bigint").alias(n) for n in names]
-    return {
-        "report": both.select("entity", "id", deleted.alias("deleted"), *counts),
-        "orders": lines,
-        "payments": without(payments, old, "order_id"),
-        "products": without(products, free, "product_id"),
-        "reviews": without(reviews, free, "product_id"),
-        "saved_lines": without(saved, free, "product_id"),
-    }
+def deletable_customers(requests: DataFrame, feed: DataFrame) -> DataFrame:
+    """Each requested customer_id and whether it may be ``deleted``: not while the customer has orders."""
+    wanted = requests.select("customer_id").where(F.col("customer_id").isNotNull()).distinct()
+    ordering = feed.select("customer_id").join(wanted, "customer_id", "left_semi").distinct()
+    marked = wanted.join(ordering.withColumn("_orders", F.lit(True)), "customer_id", "left")
+    return marked.select("customer_id", F.col("_orders").isNull().alias("deleted"))
+
+
+def without_keys(rows: DataFrame, gone: DataFrame, key: str) -> DataFrame:
+    """``rows`` but those with a ``key`` in ``gone``."""
+    return rows.join(gone.select(key), key, "left_anti").select(*rows.columns)
+
+
+def unlinked(rows: DataFrame, gone: DataFrame, key: str, **others: str | None) -> DataFrame:
+    """``rows`` with NULL for every ``key`` in ``gone``, and there with the values of ``others`` in these columns."""
+    marked = rows.join(gone.select(key, F.lit(True).alias("_gone")), key, "left")
+    new = {key: None} | others
+    changed = lambda c: F.when(F.col("_gone"), F.lit(new[c])).otherwise(F.col(c)).alias(c)
+    return marked.select(*[changed(c) if c in new else F.col(c) for c in rows.columns])
+
+
+def counted(requests: DataFrame, key: str, **affected: DataFrame) -> DataFrame:
+    """``requests`` with the number of rows of each ``affected`` table that have the same ``key``, 0 without any."""
+    for name, rows in affected.items():
+        counts = rows.join(requests.select(key), key, "left_semi").groupBy(key).agg(F.count("*").alias(name))
+        requests = requests.join(counts, key, "left")
+    return requests.fillna(0, list(affected))
 
 
 def append_orders(requests: DataFrame) -> dict[str, DataFrame]:

@@ -102,3 +102,23 @@ def stock_alert_digest(alerts: DataFrame) -> DataFrame:
             F.lit(". Please review the fact_stock_alerts table for details."),
         ).alias("message"),
     )
+
+
+def inventory_risk(stock: DataFrame, feed: DataFrame, until: str, days: int = 30) -> DataFrame:
+    """How many days the stock of each product lasts if it sells as in the ``days`` before ``until``. SKUs that name no product
+    are left out; a product that only one side knows has 0 on the other."""
+    newest = F.max(F.struct("inventory_date", "snapshot_ts", "on_hand_qty"))  # NULL is the least
+    number = F.regexp_extract("sku_id", r"\ASKU-([0-9]{5,})\z", 1)
+    product = F.when(number != "", number).try_cast("bigint")
+    written_so = F.lpad(product.cast("string"), 5, "0") == number
+    written_so = F.when(F.length(product.cast("string")) > 5, product.cast("string") == number).otherwise(written_so)
+    on_hand = stock.groupBy(*STOCK_KEY).agg(newest.alias("_n")).where(written_so).groupBy(product.alias("product_id")).agg(
+        F.coalesce(F.sum("_n.on_hand_qty"), F.lit(0)).alias("on_hand"))
+    end = F.to_timestamp_ntz(F.lit(until))
+    lines = feed.where((F.col("order_date") >= end - F.make_dt_interval(days=F.lit(days))) & (F.col("order_date") < end))
+    lines = lines.where("product_id is not null").select("order_id", "order_date", "product_id", "product_name", "price", "quantity").distinct()
+    demand = lines.groupBy("product_id").agg((F.sum(F.coalesce("quantity", F.lit(1))) / days).alias("daily_demand"))
+    both = on_hand.join(demand, "product_id", "full").select(
+        "product_id", F.coalesce("on_hand", F.lit(0)).cast("decimal(38,2)").alias("on_hand"), F.coalesce("daily_demand", F.lit(0.0)).alias("daily_demand"))
+    cover = F.when(F.col("daily_demand") > 0, F.col("on_hand").cast("double") / F.col("daily_demand"))
+    return both.select("*", cover.alias("days_of_cover"))

@@ -10,24 +10,27 @@ from storeline.functions import asc_nulls_last_key, first_row, money, title_firs
 from storeline.operators.logistics import delay_days_expr, penalty, sla_met_expr
 
 
+# What decides which feed row of a product or a payment is its first, NULLs last; these are all the columns used of it.
+PRODUCT_ROW = ["order_date", "order_id", "product_name", "category", "price"]
+PAYMENT_ROW = ["order_date", "order_id", "payment_method", "transaction_payment_status"]
+
+
+def first_rows(feed: DataFrame, key: str, columns: list[str]) -> DataFrame:
+    """``key`` and ``columns`` of the first feed row of each non-NULL ``key``, in the order of these columns. First rows
+    of several feeds together give those of all rows."""
+    picked = feed.where(F.col(key).isNotNull()).groupBy(key).agg(first_row(asc_nulls_last_key(*columns), []).alias("_r"))
+    return picked.select(key, *[F.col(f"_r._o{2 * i + 1}").alias(c) for i, c in enumerate(columns)])
+
+
 def feed_products(feed: DataFrame) -> DataFrame:
-    """One row per non-NULL product_id, taken unchanged from its first feed row (by order_date NULLs
-    last, then order_id, product_name, category, price, NULLs last)."""
-    key = asc_nulls_last_key("order_date", "order_id", "product_name", "category", "price")
-    r = feed.where(F.col("product_id").isNotNull()).groupBy("product_id").agg(
-        first_row(key, ["product_name", "category", "price"]).alias("_r")
-    )
-    return r.select("product_id", "_r.product_name", "_r.category", "_r.price")
+    """One row per non-NULL product_id, taken unchanged from its first feed row."""
+    return first_rows(feed, "product_id", PRODUCT_ROW).select("product_id", "product_name", "category", "price")
 
 
 def feed_payments(feed: DataFrame) -> DataFrame:
-    """One row per non-NULL payment_id, from its first feed row (by order_date NULLs last, then order_id,
-    payment_method, transaction_payment_status, NULLs last)."""
-    key = asc_nulls_last_key("order_date", "order_id", "payment_method", "transaction_payment_status")
-    r = feed.where(F.col("payment_id").isNotNull()).groupBy("payment_id").agg(
-        first_row(key, ["order_id", "payment_method", "transaction_payment_status"]).alias("_r")
-    )
-    return r.select("payment_id", "_r.order_id", "_r.payment_method", "_r.transaction_payment_status")
+    """One row per non-NULL payment_id, taken unchanged from its first feed row."""
+    return first_rows(feed, "payment_id", PAYMENT_ROW).select(
+        "payment_id", "order_id", "payment_method", "transaction_payment_status")
 
 
 def line_fact(feed: DataFrame, orders: DataFrame | None = None) -> DataFrame:
@@ -91,43 +94,71 @@ def category_delivery_metrics(fact: DataFrame, current: DataFrame) -> DataFrame:
     )
 
 
-def category_kpis(feed: DataFrame, current: DataFrame) -> DataFrame:
-    """``order_metrics``, average order value and ``category_delivery_metrics`` of each category over the line fact.
+def order_sums(feed: DataFrame) -> DataFrame:
+    """Feed lines and their amount per order and product."""
+    return feed.groupBy("order_id", "product_id").agg(F.count("*").alias("lines"), F.sum("total_amount").alias("amount"))
 
-    The fact repeats a line for each payment of its order, and matching repeats it again for each delivery. Here
-    lines, payments and deliveries are first summed up per order and then weighted by these numbers."""
-    lines = feed.groupBy("order_id", "product_id").agg(F.count("*").alias("_lines"), F.sum("total_amount").alias("_amount"))
-    paid = feed_payments(feed).groupBy("order_id").agg(F.count("*").alias("_payments"))
+
+def delivery_sums(current: DataFrame) -> DataFrame:
+    """Deliveries of each order, how many were in time, late (and by how many days) and without a distributor."""
     met = sla_met_expr(F.col("actual_delivery_date"), F.col("sla_due_date"))
     delay = delay_days_expr(F.col("actual_delivery_date"), F.col("sla_due_date"))
-    delivered = current.groupBy("order_id").agg(
+    return current.groupBy("order_id").agg(
         F.count("*").alias("_deliveries"), F.count_if(met).alias("_met"), F.sum(delay).alias("_delay"),
         F.count(delay).alias("_delays"), F.count_if(F.col("distributor_id").isNull()).alias("_unlinked"),
     )
-    each = (
-        lines.join(feed_products(feed).select("product_id", "category"), "product_id", "left")
-        .join(paid, "order_id", "left").join(delivered, "order_id", "left")
-    )
-    payments = F.coalesce("_payments", F.lit(1))
-    weight = F.col("_lines") * payments
+
+
+CATEGORY_SUMS = ("category string, orders bigint, revenue decimal(38,2), fact_rows bigint, met bigint, unlinked bigint, "
+                 "delay_days bigint, delays bigint")
+
+
+def category_sums(lines: DataFrame, payments: DataFrame, categories: DataFrame, deliveries: DataFrame, *by: str) -> DataFrame:
+    """What ``kpis_of_sums`` needs of each category, from ``order_sums``, the number of ``payments`` per order, the
+    category of each product and ``delivery_sums``. With the columns ``by`` of the lines, one row for each of their
+    values; these rows add up if no order has several values.
+
+    The fact repeats a line for each payment of its order, and matching repeats it again for each delivery. Here
+    lines, payments and deliveries are first summed up per order and then weighted by these numbers."""
+    each = lines.join(categories, "product_id", "left").join(payments, "order_id", "left").join(deliveries, "order_id", "left")
+    payments = F.coalesce("payments", F.lit(1))
+    weight = F.col("lines") * payments
     total = lambda name, alone: F.sum(weight * F.coalesce(name, F.lit(alone)))  # ``alone``: of an order without deliveries
-    sums = each.groupBy("category").agg(
-        F.countDistinct("order_id").alias("orders"),
-        F.sum(F.col("_amount") * payments).cast("decimal(28,2)").alias("total_revenue"),
-        total("_deliveries", 1).alias("_rows"), total("_met", 0).alias("_met"), total("_unlinked", 1).alias("_unlinked"),
-        total("_delay", 0).cast("bigint").alias("total_delay_days"),
-        F.sum(weight * F.when(F.col("_deliveries").isNull(), 1).otherwise(F.col("_delays"))).alias("_delays"),
+    return each.groupBy(*by, "category").agg(
+        F.countDistinct("order_id").alias("orders"), F.sum(F.col("amount") * payments).cast("decimal(38,2)").alias("revenue"),
+        total("_deliveries", 1).alias("fact_rows"), total("_met", 0).alias("met"), total("_unlinked", 1).alias("unlinked"),
+        total("_delay", 0).cast("bigint").alias("delay_days"),
+        F.sum(weight * F.when(F.col("_deliveries").isNull(), 1).otherwise(F.col("_delays"))).alias("delays"),
     )
+
+
+def kpis_of_sums(sums: DataFrame) -> DataFrame:
+    """``order_metrics``, average order value and ``category_delivery_metrics`` from one row of sums per category."""
     share = lambda part, whole: F.when(F.col(whole) > 0, F.col(part) / F.col(whole))
+    revenue = F.col("revenue").cast("decimal(28,2)")
     return sums.select(
-        "category", "orders", "total_revenue",
-        F.when(F.col("orders") > 0, F.col("total_revenue").cast("double") / F.col("orders")).alias("average_order_value"),
-        share("_met", "_rows").alias("sla_adherence_rate"), share("total_delay_days", "_delays").alias("avg_delay_days"),
-        "total_delay_days", share("_unlinked", "_rows").alias("unlinked_order_pct"),
-        penalty(F.col("total_delay_days")).alias("delay_penalty_amount"),
+        "category", "orders", revenue.alias("total_revenue"),
+        F.when(F.col("orders") > 0, revenue.cast("double") / F.col("orders")).alias("average_order_value"),
+        share("met", "fact_rows").alias("sla_adherence_rate"), share("delay_days", "delays").alias("avg_delay_days"),
+        F.col("delay_days").alias("total_delay_days"), share("unlinked", "fact_rows").alias("unlinked_order_pct"),
+        penalty(F.col("delay_days")).alias("delay_penalty_amount"),
     )
 
 
+def category_kpis(feed: DataFrame, current: DataFrame) -> DataFrame:
+    """``order_metrics``, average order value and ``category_delivery_metrics`` of each category over the line fact."""
+    payments = feed_payments(feed).groupBy("order_id").agg(F.count("*").alias("payments"))
+    categories = feed_products(feed).select("product_id", "category")
+    return kpis_of_sums(category_sums(order_sums(feed), payments, categories, delivery_sums(current)))
+
+
+def category_revenue(feed: DataFrame) -> DataFrame:
+    """Price times quantity per category (NULL a group), lines that are repeated counted once; 0 without such lines."""
+    lines = feed.select("order_id", "product_id", "category", "price", "quantity").distinct()
+    return lines.groupBy("category").agg(
+        F.coalesce(F.sum(F.col("price") * F.col("quantity")), F.lit(0)).cast("decimal(38,2)").alias("revenue"))
+
+
 def riskiest_categories(delivery_metrics: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` categories with the highest unlinked share (then penalty, then name, NULL last)."""
     top = delivery_metrics.orderBy(
@@ -207,3 +238,4 @@ def order_documents(feed: DataFrame, shoppers: DataFrame) -> DataFrame:
     )
     docs = headers.join(people, "customer_id").join(latest_payment, "order_id", "left")
     return docs.select("order_id", "order_date", "total_amount", "status", "customer", "payment", "items")
+

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from storeline.functions import bool_to_int
-from storeline.operators.logistics import sla_met_expr
+from storeline.operators.logistics import current_deliveries, sla_met_expr
 
 # A NULL badge expiry means the badge never expires.
 OPEN_EXPIRY = "2999-12-31 00:00:00"
@@ -42,10 +44,13 @@ def support_with_badge(support: DataFrame, badges: DataFrame) -> DataFrame:
     )
 
 
-def trust_daily_signals(feed: DataFrame, current: DataFrame, badged_support: DataFrame) -> DataFrame:
-    """Per day: orders, deliveries and on-time rate (an order falls on its delivery day, else its order
-    day), full-outer-joined with badge coverage, mean resolution minutes and resolved share of support."""
-    orders = feed.groupBy("order_id").agg(F.min("order_date").alias("order_date"))
+# Whole numbers behind the daily signals; those of several sets of orders or interactions add up.
+SIGNAL_COUNTS = ["orders", "deliveries", "on_time", "interactions", "badged", "resolved", "minutes", "timed"]
+
+
+def order_signal_sums(orders: DataFrame, current: DataFrame) -> DataFrame:
+    """Per day: orders, deliveries and those on time, from ``orders`` (order_id, order_date) and current deliveries. An
+    order falls on its delivery day, else on its order day."""
     deliveries = current.select(
         "order_id", "delivery_id", "actual_delivery_date",
         bool_to_int(sla_met_expr(F.col("actual_delivery_date"), F.col("sla_due_date"))).alias("on_time"),
@@ -53,25 +58,66 @@ def trust_daily_signals(feed: DataFrame, current: DataFrame, badged_support: Dat
     joined = orders.join(deliveries, "order_id", "left").withColumn(
         "metric_date", F.coalesce(F.col("actual_delivery_date"), F.to_date("order_date"))
     ).where(F.col("metric_date").isNotNull())
-    order_side = joined.groupBy("metric_date").agg(
-        F.countDistinct("order_id").alias("orders_count"),
-        F.count("delivery_id").alias("deliveries_count"),
-        F.avg(F.when(F.col("delivery_id").isNotNull(), F.col("on_time"))).alias("on_time_delivery_rate"),
-    )
-    support_side = badged_support.groupBy(F.to_date("interaction_ts").alias("metric_date")).agg(
-        F.avg("badge_active_flag").alias("csr_badge_coverage"),
-        F.avg("resolution_minutes").alias("avg_resolution_minutes"),
-        F.avg("resolved_flag").alias("resolution_success_rate"),
-    )
-    both = order_side.join(support_side, "metric_date", "full")
-    return both.select(
-        "metric_date",
-        F.coalesce("orders_count", F.lit(0)).cast("bigint").alias("orders_count"),
-        F.coalesce("deliveries_count", F.lit(0)).cast("bigint").alias("deliveries_count"),
-        "on_time_delivery_rate", "csr_badge_coverage", "avg_resolution_minutes", "resolution_success_rate",
+    return joined.groupBy("metric_date").agg(
+        F.countDistinct("order_id").alias("orders"), F.count("delivery_id").alias("deliveries"),
+        F.sum(F.when(F.col("delivery_id").isNotNull(), F.col("on_time"))).alias("on_time"),
     )
 
 
+def support_signal_sums(badged_support: DataFrame) -> DataFrame:
+    """Per day: interactions, those by badge holders, resolved ones, and minutes where known."""
+    return badged_support.groupBy(F.to_date("interaction_ts").alias("metric_date")).agg(
+        F.count("*").alias("interactions"), F.sum("badge_active_flag").alias("badged"), F.sum("resolved_flag").alias("resolved"),
+        F.sum("resolution_minutes").alias("minutes"), F.count("resolution_minutes").alias("timed"),
+    )
+
+
+def add_signal_sums(*parts: DataFrame) -> DataFrame:
+    """One row per day with the sums of all ``parts``; days on which nothing is left are dropped."""
+    rows = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
+    totals = rows.groupBy("metric_date").agg(*[F.coalesce(F.sum(c), F.lit(0)).cast("bigint").alias(c) for c in SIGNAL_COUNTS])
+    return totals.where("orders <> 0 or interactions <> 0")
+
+
+def signals_of_sums(sums: DataFrame) -> DataFrame:
+    """The daily signals: counts, and shares and means that are NULL without data."""
+    share = lambda part, whole: F.when(F.col(whole) > 0, F.col(part) / F.col(whole))
+    return sums.select(
+        "metric_date", F.col("orders").alias("orders_count"), F.col("deliveries").alias("deliveries_count"),
+        share("on_time", "deliveries").alias("on_time_delivery_rate"), share("badged", "interactions").alias("csr_badge_coverage"),
+        share("minutes", "timed").alias("avg_resolution_minutes"), share("resolved", "interactions").alias("resolution_success_rate"),
+    )
+
+
+def order_dates(feed: DataFrame) -> DataFrame:
+    return feed.groupBy("order_id").agg(F.min("order_date").alias("order_date"))
+
+
+def signal_sums(feed: DataFrame, current: DataFrame, badged_support: DataFrame) -> DataFrame:
+    return add_signal_sums(order_signal_sums(order_dates(feed), current), support_signal_sums(badged_support))
+
+
+def trust_daily_signals(feed: DataFrame, current: DataFrame, badged_support: DataFrame) -> DataFrame:
+    """Per day: orders, deliveries and on-time rate, badge coverage, mean resolution minutes and resolved share."""
+    return signals_of_sums(signal_sums(feed, current, badged_support))
+
+
+def late_delivery_sums(feed: DataFrame, earlier: DataFrame, late: DataFrame) -> DataFrame:
+    """By how much ``late`` delivery status rows change the ``order_signal_sums`` of the ``earlier`` ones, per day. Only orders
+    that a late row concerns are looked at: those it names and those its delivery belonged to."""
+    own = earlier.join(late.select("delivery_id").distinct(), "delivery_id", "left_semi")
+    orders = own.select("order_id").unionByName(late.select("order_id")).distinct()
+    related = earlier.join(orders, "order_id", "left_semi").select("delivery_id").unionByName(late.select("delivery_id")).distinct()
+    before = earlier.join(related, "delivery_id", "left_semi")
+    dates = order_dates(feed.join(orders, "order_id", "left_semi"))
+
+    def sums(rows: DataFrame, sign: int) -> DataFrame:
+        found = order_signal_sums(dates, current_deliveries(rows))
+        return found.select("metric_date", *[(F.col(c) * sign).alias(c) for c in SIGNAL_COUNTS[:3]])
+
+    return sums(before, -1).unionByName(sums(before.unionByName(late), 1))
+
+
 def _clip01(c: Column) -> Column:
     return F.least(F.greatest(c, F.lit(0.0)), F.lit(1.0))
 
@@ -146,6 +192,38 @@ def trust_rollup(daily: DataFrame, weights: tuple[float, float, float] = DEFAULT
     )
 
 
+STAMP = "last_refreshed_at"
+
+
+def trust_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """One row per day of two rollups: 'inserted', 'removed', 'updated' or 'kept' by ``change``, and the scores before and
+    after. Numbers that differ by up to 1e-9 are equal, and so are all times of refresh."""
+    old, new = before.alias("old"), after.alias("new")
+
+    def same(name: str, kind: str) -> Column:
+        a, b = F.col(f"old.{name}"), F.col(f"new.{name}")
+        return F.coalesce(F.abs(a - b) <= 1e-9, a.isNull() & b.isNull()) if kind == "double" else a.eqNullSafe(b)
+
+    equal = reduce(Column.__and__, [same(n, t) for n, t in after.dtypes if n != STAMP])
+    joined = old.join(new, F.col("old.metric_date") == F.col("new.metric_date"), "full")
+    change = (
+        F.when(F.col("old.metric_date").isNull(), "inserted").when(F.col("new.metric_date").isNull(), "removed")
+        .when(equal, "kept").otherwise("updated")
+    )
+    return joined.select(
+        F.coalesce("new.metric_date", "old.metric_date").alias("metric_date"), change.alias("change"),
+        F.col("old.overall_trust_score").alias("previous_score"), F.col("new.overall_trust_score").alias("trust_score"),
+        F.col("old.trust_score_rolling_30d").alias("previous_rolling_score"),
+        F.col("new.trust_score_rolling_30d").alias("rolling_score"), F.col(f"old.{STAMP}").alias("_refreshed"),
+    )
+
+
+def keep_refresh_times(before: DataFrame, after: DataFrame) -> DataFrame:
+    """``after`` with the old time of refresh on days that haven't changed."""
+    kept = trust_changes(before, after).where("change = 'kept'").select("metric_date", "_refreshed")
+    return after.join(kept, "metric_date", "left").withColumn(STAMP, F.coalesce("_refreshed", STAMP)).drop("_refreshed")
+
+
 def trust_badges(rollup: DataFrame) -> DataFrame:
     """Public badge per day: Watchlist (breach or score < 80), else Platinum (rolling >= 95), Gold (>= 90),
     else Silver."""

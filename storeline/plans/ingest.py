@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Mapping
 from functools import reduce
+from typing import NamedTuple
 
 from py4j.protocol import Py4JError
 from pyspark.errors import PySparkException
@@ -11,12 +13,26 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from storeline.sources.files import csv_ingest
+from storeline.plans.base import Job
+from storeline.sources.files import csv_ingest, dated_csv_ingest
 from storeline.sources.tables import feed_schema
 from storeline.sources.versions import next_version, versions
 
 log = logging.getLogger(__name__)
 
+CARRIER_SCHEMA = (
+    "delivery_id string, order_id bigint, delivery_status string, status_timestamp timestamp, shipped_at timestamp, "
+    "sla_due_date date, actual_delivery_date date"
+)
+
+
+class DatedFeed(NamedTuple):
+    """A CSV feed that writes dates and times its own way."""
+
+    path: str
+    formats: Mapping[str, str]  # of each date or time column, as in Spark's datetime patterns
+    zone: str = "UTC"
+
 NULL_TOKENS = ("", "None")
 
 
@@ -70,3 +86,18 @@ def load_csv_feeds(spark: SparkSession, csv_dir: str, raw_dir: str, feeds: list[
 def current_feed(spark: SparkSession, raw_dir: str, feed: str) -> DataFrame:
     """The newest complete raw table of ``feed``."""
     return spark.read.parquet(f"{raw_dir}/{feed}/v={versions(spark, f'{raw_dir}/{feed}')[-1]}")
+
+
+def load_carrier_feeds(job: Job, feeds: Mapping[str, DatedFeed]) -> DataFrame:
+    """Publishes the deliveries of all carriers as one table, with times in UTC and the number of dates in each row that
+    couldn't be read. ``unreadable_dates`` beside it counts these by feed and column."""
+    parts = [
+        dated_csv_ingest(job.spark, feed.path, CARRIER_SCHEMA, feed.formats, feed.zone).withColumn("feed", F.lit(name))
+        for name, feed in feeds.items()
+    ]
+    loaded = job.publish(reduce(DataFrame.unionByName, parts), "carrier_deliveries")
+    report = loaded.select("feed", F.explode("unreadable").alias("column_name")).groupBy("feed", "column_name").count()
+    job.publish(report.withColumnRenamed("count", "rows"), "unreadable_dates")
+    for row in job.current("unreadable_dates").collect():  # a row per feed and column at most
+        log.warning("feed %s has %d unreadable values in %s", row.feed, row.rows, row.column_name)
+    return loaded.drop("feed", "unreadable").withColumn("unreadable_dates", F.size(loaded.unreadable))

@@ -12,6 +12,7 @@ from storeline.plans.base import Job
 log = logging.getLogger(__name__)
 
 ALERT_AS_OF = "2025-12-31 21:00:00"
+RISK_AS_OF = "2026-01-01 00:00:00"
 
 
 def latest_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,3 +38,9 @@ def stock_alert_run(spark: SparkSession, data_dir: str, out_dir: str | None = No
 def stock_alert_digest(spark: SparkSession, data_dir: str, as_of: str = ALERT_AS_OF) -> DataFrame:
     """The one-line critical-area message."""
     return ops.stock_alert_digest(_alerts(Job(spark, data_dir, "stock_alert_digest").tables, as_of))
+
+
+def inventory_risk(spark: SparkSession, data_dir: str, out_dir: str | None = None, as_of: str = RISK_AS_OF) -> DataFrame:
+    """Publishes the days of cover of each product at the demand of the last 30 days."""
+    job = Job(spark, data_dir, "inventory_risk", out_dir)
+    return job.publish(ops.inventory_risk(job.tables.stock_snapshots, job.tables.order_feed, as_of), "inventory_risk")

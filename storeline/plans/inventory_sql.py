@@ -37,3 +37,25 @@ SELECT areas, ':rotating_light: Critical stock anomalies detected in areas ' ||
        || '. Please review the fact_stock_alerts table for details.' AS message
 FROM c WHERE n > 0
 """
+
+INVENTORY_RISK_SQL = """
+WITH newest AS (
+  SELECT * FROM stock_snapshots QUALIFY row_number() OVER (PARTITION BY stockist_id, sku_id
+    ORDER BY inventory_date DESC, snapshot_ts DESC NULLS LAST, on_hand_qty DESC NULLS LAST) = 1
+),
+stock AS (
+  SELECT product_id, sum(coalesce(on_hand_qty, 0)) AS on_hand
+  FROM (SELECT *, try_cast(substr(sku_id, 5) AS BIGINT) AS product_id FROM newest)
+  WHERE sku_id = 'SKU-' || CASE WHEN product_id > 99999 THEN product_id::VARCHAR ELSE lpad(product_id::VARCHAR, 5, '0') END
+  GROUP BY product_id
+),
+demand AS (
+  SELECT product_id, sum(coalesce(quantity, 1)) / 30 AS daily_demand
+  FROM (SELECT DISTINCT order_id, order_date, product_id, product_name, price, quantity FROM order_feed
+        WHERE order_date >= TIMESTAMP '2025-12-02' AND order_date < TIMESTAMP '2026-01-01' AND product_id IS NOT NULL)
+  GROUP BY product_id
+)
+SELECT product_id, coalesce(on_hand, 0)::DECIMAL(38, 2) AS on_hand, coalesce(daily_demand, 0)::DOUBLE AS daily_demand,
+       CASE WHEN daily_demand > 0 THEN coalesce(on_hand, 0)::DOUBLE / daily_demand END AS days_of_cover
+FROM stock FULL JOIN demand USING (product_id)
+"""

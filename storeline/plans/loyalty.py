@@ -5,9 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from storeline.operators import loyalty as ops
+from storeline.operators import quality as q
+from storeline.operators import store
 from storeline.plans.base import Job
 from storeline.sources.files import fallback_ingest
 from storeline.sources.sinks import json_export
+from storeline.sources.tables import read_table_or_empty
 
 AS_OF = "2026-01-01 00:00:00"
 
@@ -92,3 +95,15 @@ def preference_history(spark: SparkSession, data_dir: str, out_dir: str | None =
     """Publishes the history of contact consent."""
     job = Job(spark, data_dir, "preference_history", out_dir)
     return job.publish(ops.preference_history(job.tables.reminder_prefs), "preference_history")
+
+
+def customer_profile(spark: SparkSession, data_dir: str, out_dir: str | None = None, as_of: str = AS_OF) -> DataFrame:
+    """Publishes one profile per customer. The feeds of preferences and support may be missing; customers, products
+    and orders may not."""
+    job = Job(spark, data_dir, "customer_profile", out_dir)
+    t = job.tables
+    feed = t.order_feed
+    prefs, support = (read_table_or_empty(spark, data_dir, name) for name in ("reminder_prefs", "support_interactions"))
+    lines = q.silver_lines(q.order_line_checks(feed, t.shoppers, t.products))
+    profiles = store.customer_profile(t.shoppers, lines, ops.loyalty_summary(feed, as_of), ops.latest_per_key(prefs), support)
+    return job.publish(profiles, "customer_profiles")

@@ -1,5 +1,7 @@
 """DuckDB SQL stating what the loyalty jobs return."""
 
+from storeline.plans.upkeep_sql import SILVER_ORDER_LINES_SQL
+
 LATEST_REMINDER_PREFS_SQL = """
 SELECT * EXCLUDE (rn) FROM (
   SELECT *, row_number() OVER (PARTITION BY customer_id, product_id ORDER BY updated_at DESC,
@@ -149,3 +151,28 @@ SELECT customer_id, product_id, (row_number() OVER k)::INTEGER AS version_number
        lead(updated_at) OVER k IS NULL AS current_flag
 FROM b WHERE opens WINDOW k AS (PARTITION BY customer_id, product_id ORDER BY updated_at)
 """
+
+CUSTOMER_PROFILE_SQL = f"""
+WITH purchases AS (
+  SELECT DISTINCT customer_id, order_id, order_date, product_id, product_name, price, quantity FROM ({SILVER_ORDER_LINES_SQL})
+),
+bought AS (
+  SELECT customer_id, count(DISTINCT order_id) AS orders, sum(price * coalesce(quantity, 1)) AS lifetime_value,
+         min(order_date) AS first_order_at, max(order_date) AS last_order_at
+  FROM purchases GROUP BY customer_id
+),
+contact AS (
+  SELECT customer_id, lower(trim(preferred_channel, ' ')) AS preferred_channel, lower(trim(frequency, ' ')) AS frequency
+  FROM ({LATEST_REMINDER_PREFS_SQL}) WHERE product_id IS NULL
+),
+cases AS (
+  SELECT customer_id, count(*) AS support_cases, avg(resolution_minutes) AS avg_resolution_minutes
+  FROM (SELECT DISTINCT ON (interaction_id) * FROM support_interactions) GROUP BY customer_id
+)
+SELECT s.customer_id, first_name, last_name, lower(trim(email, ' ')) AS email, coalesce(orders, 0) AS orders,
+       coalesce(lifetime_value, 0)::DECIMAL(38, 2) AS lifetime_value, first_order_at, last_order_at,
+       coalesce(segment, 'nurture') AS segment, coalesce(discount_tier, 'welcome') AS discount_tier, preferred_channel,
+       frequency, coalesce(support_cases, 0) AS support_cases, avg_resolution_minutes
+FROM shoppers s LEFT JOIN bought USING (customer_id) LEFT JOIN ({LOYALTY_SUMMARY_SQL}) USING (customer_id)
+LEFT JOIN contact USING (customer_id) LEFT JOIN cases USING (customer_id)
+"""

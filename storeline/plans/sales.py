@@ -3,11 +3,15 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from storeline.operators import attribution
 from storeline.operators import logistics as lg
 from storeline.operators import sales as ops
 from storeline.plans.base import Job
 
+MOST_INCOMPLETE = 0.005  # share of feed rows without a customer or an amount
+
 
 def feed_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """Product dimension split out of the wide order feed."""
@@ -67,3 +71,44 @@ def order_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nested order documents."""
     t = Job(spark, data_dir, "order_documents").tables
     return ops.order_documents(t.order_feed, t.shoppers)
+
+
+def revenue_feed_fault(feed: DataFrame) -> str | None:
+    """Why no revenue may be published from ``feed``: 'empty', or 'rejected' if too many rows lack a customer or an amount."""
+    missing = F.count_if(F.col("customer_id").isNull() | F.col("total_amount").isNull())
+    found = feed.agg(F.count("*").alias("rows"), missing.alias("incomplete")).first()
+    if found.rows == 0:
+        return "empty"
+    return "rejected" if found.incomplete > MOST_INCOMPLETE * found.rows else None
+
+
+def publish_category_revenue(job: Job, feed: DataFrame, period: str) -> str:
+    """Publishes the revenue of each category in the feed rows of one ``period`` and returns 'published', or the
+    ``revenue_feed_fault`` that prevents it.
+
+    Readers find the table by its name, ``category_revenue`` (``Job.current``). They see it only once it is complete, and keep
+    the one before if a run publishes nothing or breaks off."""
+    fault = revenue_feed_fault(feed)
+    if fault is None:
+        job.publish(ops.category_revenue(feed).select(F.lit(period).alias("period"), "*"), "category_revenue")
+    return fault or "published"
+
+
+def order_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each order with the last visit before it and that visit's channel."""
+    t = Job(spark, data_dir, "order_attribution").tables
+    return attribution.order_attribution(t.order_feed, t.app_events)
+
+
+def net_revenue(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Publishes net revenue per day and channel."""
+    job = Job(spark, data_dir, "net_revenue", out_dir)
+    t = job.tables
+    visits = attribution.order_attribution(t.order_feed, t.app_events)
+    return job.publish(attribution.net_revenue(t.order_feed, t.products, visits), "net_revenue")
+
+
+def bundle_affinity(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Publishes which products are bought together, and how strongly."""
+    job = Job(spark, data_dir, "bundle_affinity", out_dir)
+    return job.publish(attribution.bundle_affinity(job.tables.order_feed), "bundle_affinity")

@@ -134,3 +134,56 @@ FROM h JOIN shoppers s ON h.customer_id = s.customer_id
 JOIN it ON h.order_id = it.order_id
 LEFT JOIN pay ON h.order_id = pay.order_id
 """
+
+ORDER_ATTRIBUTION_SQL = """
+WITH orders AS (
+  SELECT order_id, max(customer_id) AS customer_id, min(order_date) AS order_date, max(total_amount) AS total_amount
+  FROM order_feed GROUP BY order_id
+)
+SELECT o.order_id, any_value(o.customer_id) AS customer_id, any_value(o.order_date) AS order_date,
+       any_value(o.total_amount) AS total_amount, max(e.created_at) AS visited_at,
+       arg_max(struct_pack(s := e.session_id), (e.created_at, e.event_id)).s AS session_id,
+       arg_max(CASE WHEN e.event_id IS NOT NULL THEN coalesce(nullif(lower(trim(e.source, ' ')), ''), 'frontend') END,
+               (e.created_at, e.event_id)) AS channel
+FROM orders o LEFT JOIN app_events e ON e.customer_id = o.customer_id AND e.created_at <= o.order_date
+GROUP BY o.order_id
+"""
+
+NET_REVENUE_SQL = f"""
+WITH visits AS ({ORDER_ATTRIBUTION_SQL}),
+status AS (
+  SELECT order_id, coalesce(bool_or(lower(trim(order_level_payment_status, ' ')) = 'refunded'
+                                    OR lower(trim(transaction_payment_status, ' ')) = 'refunded'), false) AS refunded
+  FROM order_feed GROUP BY order_id
+),
+lines AS (
+  SELECT DISTINCT order_id, product_id, product_name, price, quantity FROM order_feed
+  WHERE price IS NOT NULL AND quantity IS NOT NULL
+),
+sums AS (
+  SELECT order_date::DATE AS sale_date, channel, sum(coalesce(p.price, l.price) * quantity) AS gross,
+         sum((coalesce(p.price, l.price) - l.price) * quantity) AS discounts,
+         coalesce(sum(l.price * quantity) FILTER (WHERE refunded), 0) AS refunds
+  FROM lines l JOIN visits USING (order_id) JOIN status USING (order_id) LEFT JOIN products p ON p.product_id = l.product_id
+  GROUP BY ALL
+),
+taxed AS (
+  SELECT *, round((gross - discounts - refunds)::DECIMAL(30, 2) * 0.08::DECIMAL(2, 2), 2) AS taxes FROM sums
+)
+SELECT sale_date, channel, gross::DECIMAL(38, 2) AS gross_revenue, discounts::DECIMAL(38, 2) AS discounts,
+       refunds::DECIMAL(38, 2) AS refunds, taxes::DECIMAL(38, 2) AS taxes,
+       (gross - discounts - refunds - taxes)::DECIMAL(38, 2) AS net_revenue
+FROM taxed
+"""
+
+BUNDLE_AFFINITY_SQL = """
+WITH items AS (SELECT DISTINCT order_id, product_id FROM order_feed WHERE product_id IS NOT NULL),
+baskets AS (SELECT product_id, count(*) AS n FROM items GROUP BY product_id),
+pairs AS (
+  SELECT a.product_id, b.product_id AS add_on_product_id, count(*) AS orders_together
+  FROM items a JOIN items b ON a.order_id = b.order_id AND a.product_id <> b.product_id GROUP BY ALL
+)
+SELECT p.product_id, add_on_product_id, orders_together, orders_together / a.n AS affinity_score,
+       (orders_together / a.n) / (b.n / (SELECT count(DISTINCT order_id) FROM items)) AS lift
+FROM pairs p JOIN baskets a ON a.product_id = p.product_id JOIN baskets b ON b.product_id = add_on_product_id
+"""

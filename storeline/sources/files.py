@@ -3,9 +3,9 @@
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -24,6 +24,30 @@ def csv_ingest(spark: SparkSession, path: str, schema: T.StructType | str, null_
     return text.select(*[known(f.name).cast(f.dataType).alias(f.name) for f in fields])
 
 
+def dated_csv_ingest(spark: SparkSession, path: str, schema: T.StructType | str, formats: Mapping[str, str], zone: str = "UTC",
+                     null_tokens: Iterable[str] = ("",)) -> DataFrame:
+    """``csv_ingest`` for a feed that writes the dates and times in the columns of ``formats`` its own way.
+
+    Local times of ``zone`` become instants: the earlier one if the clock shows a time twice, and an hour later if it skips
+    it. A value that doesn't fit its format is NULL, and its column is named in the added array ``unreadable``."""
+    fields = (schema if isinstance(schema, T.StructType) else T.DataType.fromDDL(schema)).fields
+    as_text = T.StructType([T.StructField(f.name, T.StringType() if f.name in formats else f.dataType) for f in fields])
+    rows = csv_ingest(spark, path, as_text, null_tokens)
+
+    def read(field: T.StructField) -> Column:
+        # The text is read as a time in UTC, whatever the zone of the session, and then moved.
+        found = F.try_to_timestamp(F.concat(field.name, F.lit(" Z")), F.lit(formats[field.name] + " X"))
+        if field.dataType == T.DateType():
+            return F.date_add(F.lit("1970-01-01").cast("date"), F.floor(F.unix_seconds(found) / 86400).cast("int"))
+        return F.to_utc_timestamp(found, zone)
+
+    dates = {f.name: read(f) for f in fields if f.name in formats}
+    unreadable = [F.when(F.col(name).isNotNull() & value.isNull(), F.lit(name)) for name, value in dates.items()]
+    return rows.select(
+        *[dates[f.name].alias(f.name) if f.name in dates else f.name for f in fields],
+        F.array_compact(F.array(*unreadable)).cast("array<string>").alias("unreadable"))
+
+
 def _exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
@@ -71,4 +95,4 @@ def feed_columns(name: str) -> list[str]:
     return [f.name for f in feed_schema(name).fields]
 
 
-__all__ = ["csv_ingest", "fallback_ingest", "land_bronze", "feed_columns", "FEED_SCHEMAS"]
+__all__ = ["csv_ingest", "dated_csv_ingest", "fallback_ingest", "land_bronze", "feed_columns", "FEED_SCHEMAS"]

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -77,13 +78,14 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_table_or_empty(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The tolerant scan: a missing table reads as an empty frame with the declared schema."""
+    """A table that may not have arrived yet: if its path is missing, no rows with the declared schema. Any other fault is
+    raised."""
     try:
         return read_table(spark, data_dir, name)
-    except Exception as exc:  # AnalysisException for a missing path
-        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-            return spark.createDataFrame([], feed_schema(name))
-        raise
+    except AnalysisException as fault:
+        if fault.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], feed_schema(name))
 
 
 class Tables:

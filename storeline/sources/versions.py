@@ -35,11 +35,19 @@ def folders(spark: SparkSession, folder: str) -> list[str]:
     return sorted(s.getPath().getName() for s in files.listStatus(top) if s.isDirectory()) if files.exists(top) else []
 
 
-def replace_part(rows: DataFrame, table: str, part: str, partition_by: tuple[str, ...] = ()) -> None:
-    """Write a new version of one part of a table; ``read_parts`` then finds it in place of the earlier ones."""
+def is_complete(spark: SparkSession, folder: str) -> bool:
+    """Whether Spark has finished writing the table in ``folder``."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{folder}/_SUCCESS")
+    return path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(path)
+
+
+def replace_part(rows: DataFrame, table: str, part: str, partition_by: tuple[str, ...] = ()) -> DataFrame:
+    """Write a new version of one part of a table and return its rows; ``read_parts`` then finds it in place of the
+    earlier ones."""
     folder = f"{table}/{part}"
     version = next_version(rows.sparkSession, (folder, "v="))
     rows.write.mode("errorifexists").partitionBy(*partition_by).parquet(f"{folder}/v={version}")
+    return rows.sparkSession.read.schema(rows.schema).parquet(f"{folder}/v={version}")
 
 
 def read_parts(spark: SparkSession, table: str) -> DataFrame:

@@ -1,138 +1,71 @@
-"""Cart and wishlist state kept per customer from the event stream.
+"""Cart and wishlist state kept from the event stream.
 
-A cart_clear spans all of a customer's lines, so the state is keyed by customer and held by
-``applyInPandasWithState`` in the checkpointed state store. Each micro-batch applies a customer's new
-events in event_id order; events at or below the highest id already applied (redelivered copies) are
-skipped. Customers whose lines changed emit their full current lines (or an empty marker), appended to a
-change log per batch id; the state table is each customer's latest emission."""
+The state holds, for each line of a customer, the effect of all its events so far as a function (see ``cart_fold``), and for
+each customer the newest event and the newest clear. A batch folds its own events, line by line, and its functions are
+applied after the stored ones; only buckets of its customers are rewritten. Events at or below a customer's newest one
+are copies and are skipped."""
 
 from __future__ import annotations
 
-import json
-from collections.abc import Iterator
+from functools import partial
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
-
-from storeline.operators.basket import MAX_QUANTITY, cart_event_rows
-from storeline.streaming.common import batch_versions, exists, feed_stream, run_available
-
-STATE_SCHEMA = "max_event_id long, lines string"
-LINE_COLUMNS = ["customer_id", "product_id", "list", "quantity", "updated_at"]
-EMIT_SCHEMA = ("customer_id long, product_id long, list string, quantity int, updated_at timestamp_ntz, "
-               "applied_through long, present boolean")
-
-
-def apply_cart_events(lines: dict, events: pd.DataFrame) -> dict:
-    """Applies one customer's events (sorted by event_id) to ``lines``, a dict keyed by
-    (list, product_id) of [quantity, updated_at]."""
-    for e in events.itertuples(index=False):
-        t, p, ts = e.type, e.product_id, e.created_at
-        q = 1 if pd.isna(e.quantity) else int(e.quantity)
-        cart, wish = ("cart", p), ("wishlist", p)
-        if t == "cart_add":
-            if 1 <= q <= MAX_QUANTITY:
-                lines[cart] = [min(lines.get(cart, [0, None])[0] + q, MAX_QUANTITY), ts]
-                lines.pop(wish, None)
-        elif t == "cart_set":
-            if 0 <= q <= MAX_QUANTITY and cart in lines:
-                if q == 0:
-                    del lines[cart]
-                else:
-                    lines[cart] = [q, ts]
-        elif t == "cart_remove":
-            lines.pop(cart, None)
-        elif t == "cart_clear":
-            for k in [k for k in lines if k[0] == "cart"]:
-                del lines[k]
-        elif t == "wishlist_move":
-            if cart in lines:
-                lines[wish] = [lines.pop(cart)[0], ts]
-        elif t == "cart_move":
-            if wish in lines:
-                lines[cart] = [min(lines.get(cart, [0, None])[0] + lines.pop(wish)[0], MAX_QUANTITY), ts]
-        elif t == "wishlist_remove":
-            lines.pop(wish, None)
-    return lines
-
-
-def _encode(lines: dict) -> str:
-    return json.dumps([[k[0], int(k[1]), v[0], pd.Timestamp(v[1]).isoformat()] for k, v in lines.items()])
-
-
-def _decode(text: str) -> dict:
-    return {(lst, pid): [q, pd.Timestamp(ts)] for lst, pid, q, ts in json.loads(text)}
-
-
-def _update(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    customer = int(key[0])
-    if state.exists:
-        max_id, encoded = state.get
-        lines = _decode(encoded)
-    else:
-        max_id, lines = -1, {}
-    events = pd.concat(list(batches), ignore_index=True).drop_duplicates("event_id").sort_values("event_id")
-    events = events[events["event_id"] > max_id]
-    if events.empty:
-        return
-    lines = apply_cart_events(lines, events)
-    max_id = int(events["event_id"].max())
-    state.update((max_id, _encode(lines)))
-    rows = [(customer, int(p), lst, int(v[0]), pd.Timestamp(v[1]).to_pydatetime(), max_id, True)
-            for (lst, p), v in lines.items()]
-    if not rows:
-        rows = [(customer, None, None, None, None, max_id, False)]
-    yield pd.DataFrame(rows, columns=["customer_id", "product_id", "list", "quantity", "updated_at",
-                                      "applied_through", "present"])
-
-
-# Files per micro-batch: bounds how many of one customer's events reach a single Python call, even when a
-# large backlog is processed at once.
-CART_FILES_PER_TRIGGER = 16
+
+from storeline.operators.basket import LINE_SCHEMA, cart_event_rows, fold_lines, saved_lines
+from storeline.operators.cart_fold import FUNCTION, compose
+from storeline.sources.keyed import KeyedTable
+from storeline.sources.versions import replace_part
+from storeline.streaming.common import batch_number, feed_stream, run_available
+
+CUSTOMERS = "customer_id bigint, applied_through bigint, last_clear bigint"
+FOLDED = f"customer_id bigint, product_id bigint, fn {FUNCTION}"
+
+
+class CartState:
+    """The stored state of one stream under ``folder``; ``lines`` is the table that readers use."""
+
+    def __init__(self, spark: SparkSession, folder: str, buckets: int):
+        table = partial(KeyedTable, spark, keys=["customer_id"], buckets=buckets)
+        self.customers = table(f"{folder}/customers", CUSTOMERS)
+        self.folded = table(f"{folder}/folded", FOLDED)
+        self.lines = table(f"{folder}/lines", LINE_SCHEMA)
+        self.tables = [self.customers, self.folded, self.lines]
+
+    def apply(self, events: DataFrame, first: int, number: int) -> None:
+        """Apply cart ``events`` to the state as it was before change ``first``, as change ``number``."""
+        touched = self.customers.touched(events)
+        known = self.customers.read(touched, first)
+        through = F.coalesce("applied_through", F.lit(-1))
+        new = events.join(known, "customer_id", "left").where(F.col("event_id") > through).select(events.columns).distinct()
+
+        seen = new.select("customer_id", F.col("event_id").alias("applied_through"),
+                          F.when(F.col("type") == "cart_clear", F.col("event_id")).alias("last_clear"))
+        newest = seen.unionByName(known).groupBy("customer_id").agg(
+            F.max("applied_through").alias("applied_through"), F.max("last_clear").alias("last_clear"))
+        self.customers.replace(newest, touched, number, first)
+
+        clears = known.where("last_clear is not null").select("customer_id", F.col("last_clear").alias("event_id"))
+        later = fold_lines(new, clears).withColumnRenamed("fn", "_later")
+        both = self.folded.read(touched, first).join(later, ["customer_id", "product_id"], "full")
+        fn = F.when(F.col("fn").isNull(), F.col("_later")).when(F.col("_later").isNull(), F.col("fn")).otherwise(
+            compose(F.col("fn"), F.col("_later")))
+        self.folded.replace(both.select("customer_id", "product_id", fn.alias("fn")), touched, number, first)
+        current = saved_lines(self.folded.read(touched), self.customers.read(touched).select("customer_id", "last_clear"))
+        self.lines.replace(current, touched, number, first)
 
 
 def cart_state_stream(spark: SparkSession, source_dir: str, checkpoint_dir: str, out_dir: str,
-                      max_files_per_trigger: int | None = CART_FILES_PER_TRIGGER, materialize: bool = True) -> DataFrame:
-    """Processes all event files available in ``source_dir``; returns the cart and wishlist state table.
-    With ``materialize`` each batch also writes the whole state table as that batch's version
-    (``state/batch_id=N``); without it the table is read from the change log on demand."""
-    events = cart_event_rows(feed_stream(spark, "app_events", source_dir, max_files_per_trigger))
-    emitted = events.groupBy("customer_id").applyInPandasWithState(
-        _update, EMIT_SCHEMA, STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout)
-    changes_dir = f"{out_dir}/changes"
+                      max_files_per_trigger: int | None = None, buckets: int = 64) -> DataFrame:
+    """Processes all event files available in ``source_dir``; returns the cart and wishlist state table, of which every
+    batch writes a new version."""
+    state = CartState(spark, f"{out_dir}/state", buckets)
 
     def commit(batch: DataFrame, batch_id: int) -> None:
-        # A replayed batch rewrites only the folders this job wrote for that same batch id.
-        batch.write.mode("overwrite").parquet(f"{changes_dir}/batch_id={batch_id}")
-        if materialize:
-            # Customers emitted in this batch replace their lines in the previous version.
-            emitted = spark.read.parquet(f"{changes_dir}/batch_id={batch_id}")
-            lines = emitted.where(F.col("present")).select(*LINE_COLUMNS)
-            earlier = [v for v in batch_versions(spark, f"{out_dir}/state") if v < batch_id]
-            if earlier:
-                kept = spark.read.parquet(f"{out_dir}/state/batch_id={earlier[-1]}").join(
-                    emitted.select("customer_id").distinct(), "customer_id", "left_anti")
-                lines = kept.select(*LINE_COLUMNS).unionByName(lines)
-            lines.write.mode("overwrite").parquet(f"{out_dir}/state/batch_id={batch_id}")
-
-    run_available(emitted.writeStream.outputMode("update").option("checkpointLocation", checkpoint_dir)
-                  .foreachBatch(commit))
-    return cart_state_table(spark, out_dir)
-
-
-def cart_state_table(spark: SparkSession, out_dir: str) -> DataFrame:
-    """The newest written state version, else each customer's lines from their latest emission."""
-    versions = batch_versions(spark, f"{out_dir}/state")
-    if versions:
-        return spark.read.parquet(f"{out_dir}/state/batch_id={versions[-1]}")
-    changes_dir = f"{out_dir}/changes"
-    if not exists(spark, changes_dir):
-        return spark.createDataFrame([], "customer_id bigint, product_id bigint, list string, quantity int, "
-                                         "updated_at timestamp_ntz")
-    log = spark.read.parquet(changes_dir)
-    latest = log.groupBy("customer_id").agg(F.max("applied_through").alias("applied_through"))
-    current = log.join(latest, ["customer_id", "applied_through"]).where(F.col("present"))
-    return current.select("customer_id", "product_id", "list", "quantity", "updated_at").dropDuplicates(
-        ["customer_id", "product_id", "list"])
+        # A batch that is replayed after a crash starts from the state before it, as a new change.
+        first, number = batch_number(spark, batch_id, *[(f"{t.folder}/{p}", "v=") for t in state.tables for p in ("rows", "index")])
+        state.apply(replace_part(batch, f"{out_dir}/cart_events", f"batch={batch_id}"), first, number)
+
+    stream = cart_event_rows(feed_stream(spark, "app_events", source_dir, max_files_per_trigger))
+    run_available(stream.writeStream.option("checkpointLocation", checkpoint_dir).foreachBatch(commit))
+    return state.lines.read()

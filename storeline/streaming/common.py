@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from storeline.sources.tables import feed_schema
-from storeline.sources.versions import versions
+from storeline.sources.versions import next_version, versions
 
 
 # Spark's file source skips files dated a week before the newest one; copied backfills keep such dates.
@@ -41,3 +41,13 @@ def exists(spark: SparkSession, path: str) -> bool:
 def batch_versions(spark: SparkSession, folder: str) -> list[int]:
     """Committed ``batch_id=N`` versions under ``folder``, ascending."""
     return versions(spark, folder, "batch_id=")
+
+
+ATTEMPTS = 1000  # numbers kept for each batch
+
+
+def batch_number(spark: SparkSession, batch_id: int, *places: tuple[str, str]) -> tuple[int, int]:
+    """The first number that belongs to a batch, and one that no folder in ``places`` has yet. State numbered below the
+    first one is that of earlier batches, whatever earlier attempts at this batch have left."""
+    first = batch_id * ATTEMPTS
+    return first, max(first, next_version(spark, *places))

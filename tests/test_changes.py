@@ -1,8 +1,14 @@
-from storeline.operators.changes import append_orders, patch, purge_orders_and_products
+import pytest
+from pyspark.sql import functions as F
+
+from storeline.operators.changes import append_orders, patch
 from storeline.operators.hierarchy import distributor_hierarchy
 from storeline.operators.inventory import _number
+from storeline.operators.loyalty import latest_per_key
 from storeline.plans import changes as jobs
 from storeline.plans import store
+from storeline.sources.keyed import KeyedTable
+from storeline.sources.tables import Tables
 from storeline.sources.versions import read_parts
 
 REQUEST = (
@@ -28,20 +34,84 @@ def test_a_change_without_a_writable_field_changes_nothing(spark):
     assert tuple(snapshot.first()) == (1, "Paid", False) and unknown.isEmpty()
 
 
-def test_purge_refuses_products_still_ordered(spark):
+def _files(table):
+    """The files that hold the current rows of each bucket."""
+    return {b: f"v={v}" for b, v in table.index().items()}
+
+
+def test_purge_refuses_products_still_ordered(spark, tmp_path):
     ids = lambda name, *values: spark.createDataFrame([(v,) for v in values], f"{name} bigint")
-    feed = spark.createDataFrame([(1, 10), (1, 10), (1, 11), (2, 11)], "order_id bigint, product_id bigint")
-    payments = spark.createDataFrame([(7, 1), (8, 2)], "payment_id bigint, order_id bigint")
-    result = purge_orders_and_products(
-        ids("order_id", 1, -1), ids("product_id", 10, 11, 12), feed, payments, ids("product_id", 10, 11),
-        ids("product_id", 10, 11), ids("product_id", 10, 10, 11))
-    assert sorted(map(tuple, result["report"].collect())) == [
+    tables = jobs.purge_tables(spark, str(tmp_path / "tables"))
+    rows = {
+        "orders": spark.createDataFrame([(1, 10), (1, 10), (1, 11), (2, 11)], "order_id bigint, product_id bigint"),
+        "payments": spark.createDataFrame([(7, 1), (8, 2)], "payment_id bigint, order_id bigint"),
+        "products": ids("product_id", 10, 11), "reviews": ids("product_id", 10, 11), "saved_lines": ids("product_id", 10, 10, 11),
+    }
+    for name, table in tables.items():
+        empty = spark.createDataFrame([], table.schema)
+        table.replace(empty.unionByName(rows[name], allowMissingColumns=True))
+    report = jobs.purge_store(ids("order_id", 1, -1), ids("product_id", 10, 11, 12), tables, str(tmp_path / "run"))
+    assert sorted(map(tuple, report.collect())) == [
         ("order", -1, False, 0, 0, 0, 0), ("order", 1, True, 3, 1, 0, 0),
         ("product", 10, True, 0, 0, 1, 2), ("product", 11, False, 0, 0, 0, 0), ("product", 12, False, 0, 0, 0, 0)]
-    left = {name: rows.count() for name, rows in result.items() if name != "report"}
+    left = {name: table.read().count() for name, table in tables.items()}
     assert left == {"orders": 1, "payments": 1, "products": 1, "reviews": 1, "saved_lines": 1}
 
 
+def test_changes_rewrite_only_the_buckets_of_their_keys(spark, sf_dir, tmp_path):
+    prefs = spark.read.parquet(f"{sf_dir}/reminder_prefs.parquet")
+    table = jobs.preference_table(spark, str(tmp_path / "prefs"))
+    table.replace(latest_per_key(prefs))
+    before, files = table.read().collect(), _files(table)
+    some = [r[0] for r in prefs.select("customer_id").distinct().orderBy("customer_id").limit(10).collect()]
+    changes = prefs.where(F.col("customer_id").isin(some)).selectExpr("* except (frequency, updated_at)", "'never' frequency",
+                                                                      "timestamp_ntz'2030-01-01 00:00:00' updated_at")
+    after = jobs.apply_reminder_changes(table, changes.select(prefs.columns)).collect()
+    touched = set(table.touched(changes))
+    assert 0 < len(touched) <= 10 < len(files)
+    assert {b for b, v in _files(table).items() if files[b] != v} == touched
+    assert len(after) == len(before) and {r.customer_id for r in after if r.frequency == "never"} == set(some)
+    assert {r for r in before if r.customer_id not in some} == {r for r in after if r.customer_id not in some}
+
+
+def test_a_broken_off_change_is_not_seen(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), "id bigint, name string", ["id"], buckets=4)
+    rows = lambda *r: spark.createDataFrame(list(r), table.schema)
+    assert table.read().count() == 0
+    table.replace(rows((1, "a"), (2, "b"), (None, "c")))
+    (tmp_path / "rows" / "v=1" / "bucket=0").mkdir(parents=True)  # rows without an index
+    (tmp_path / "index" / "v=2").mkdir(parents=True)  # an index that isn't complete
+    assert sorted(map(tuple, table.read().collect()), key=str) == [(1, "a"), (2, "b"), (None, "c")]
+    table.change(rows((1, "x")), lambda old: old.where("id <> 1 or id is null"))
+    assert sorted(map(tuple, table.read().collect()), key=str) == [(2, "b"), (None, "c")]
+    assert table.read(before=table.version()).count() == 3
+    with pytest.raises(ValueError):
+        KeyedTable(spark, str(tmp_path), table.schema, ["id"], buckets=8).read()
+
+
+def test_deleted_customers_leave_every_table(spark, sf_dir, tmp_path):
+    source = Tables(spark, sf_dir)
+    tables = jobs.customer_tables(spark, str(tmp_path / "tables"))
+    for name, table in tables.items():
+        table.replace(getattr(source, name))
+    requests = source.shoppers.where("customer_id % 7 = 0").select("customer_id")
+    report = jobs.delete_customers(requests, source.order_feed, tables, str(tmp_path / "run"))
+    gone = [r.customer_id for r in report.where("deleted").collect()]
+    kept = [r.customer_id for r in report.where("not deleted").collect()]
+    assert gone and kept
+    for name, table in tables.items():
+        rows, old = table.read(), getattr(source, name)
+        own = F.col("customer_id").isin(gone)
+        assert rows.where(own).isEmpty()
+        if name in ("shoppers", "reminder_prefs"):
+            want = old.where(~F.coalesce(own, F.lit(False)))
+        else:
+            want = old.withColumn("customer_id", F.when(~own, F.col("customer_id")))
+        assert rows.exceptAll(want).isEmpty() and want.exceptAll(rows).isEmpty(), name
+    again = jobs.delete_customers(requests.where(F.col("customer_id").isin(gone)), source.order_feed, tables, str(tmp_path / "again"))
+    assert {tuple(r)[1:] for r in again.collect()} == {(True, 0, 0, 0)}
+
+
 def test_cycles_have_no_path_and_trees_below_roots_do(spark):
     rows = [("a", "A", "b"), ("b", "B", "a"), ("c", "C", "a"), ("r", "R", None), ("s", "S", "r"), ("t", "T", "s"), ("u", "U", "gone")]
     master = spark.createDataFrame(rows, "distributor_id string, distributor_name string, parent_distributor_id string")

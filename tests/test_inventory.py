@@ -12,6 +12,7 @@ def test_matches_sql(spark, request, which, tmp_path):
     data_dir = request.getfixturevalue(which)
     con = duck(data_dir)
     assert_same(inventory.latest_inventory(spark, data_dir), con, inventory_sql.LATEST_INVENTORY_SQL, "latest")
+    assert_same(inventory.inventory_risk(spark, data_dir, str(tmp_path)), con, inventory_sql.INVENTORY_RISK_SQL, "risk")
     assert_same(inventory.stock_alert_run(spark, data_dir, out_dir=str(tmp_path)), con,
                 inventory_sql.STOCK_ALERT_RUN_SQL, "alerts")
     assert_same(inventory.stock_alert_digest(spark, data_dir), con, inventory_sql.STOCK_ALERT_DIGEST_SQL, "digest")

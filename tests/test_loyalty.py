@@ -1,6 +1,7 @@
 import json
 
 import pytest
+from pyspark.errors import AnalysisException
 
 from storeline.plans import loyalty, loyalty_sql
 from tests.compare import assert_same, duck
@@ -12,6 +13,7 @@ CASES = [
     (loyalty.recommendations_by_segment, loyalty_sql.RECOMMENDATIONS_BY_SEGMENT_SQL),
     (loyalty.loyalty_line_rollup, loyalty_sql.LOYALTY_LINE_ROLLUP_SQL),
     (loyalty.reminder_adherence, loyalty_sql.REMINDER_ADHERENCE_SQL),
+    (loyalty.customer_profile, loyalty_sql.CUSTOMER_PROFILE_SQL),
 ]
 
 
@@ -72,3 +74,18 @@ def test_outbox_body(spark, sf_dir):
     row = out.where("body NOT LIKE '%(none chosen)%'").first()
     assert "\n- " in row.body and row.channel in row.body
     assert json.loads(row.payload)["bundle_product_ids"]
+
+
+def test_profile_without_optional_feeds(spark, small_dir, tmp_path):
+    """A missing feed counts as an empty one; without orders there is no profile."""
+    required = ["shoppers", "products", "order_feed"]
+    some, none = tmp_path / "some", tmp_path / "none"
+    for folder, names in ((some, required), (none, required[:2])):
+        for name in names:
+            spark.read.parquet(f"{small_dir}/{name}.parquet").write.parquet(f"{folder}/{name}.parquet")
+    profiles = loyalty.customer_profile(spark, str(some), str(tmp_path / "out"))
+    assert profiles.count() == spark.read.parquet(f"{small_dir}/shoppers.parquet").count()
+    assert profiles.where("preferred_channel is not null or support_cases <> 0 or avg_resolution_minutes is not null").isEmpty()
+    assert not profiles.where("orders > 0").isEmpty()
+    with pytest.raises(AnalysisException):
+        loyalty.customer_profile(spark, str(none), str(tmp_path / "out"))

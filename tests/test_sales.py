@@ -13,6 +13,9 @@ CASES = [
     (sales.daily_revenue, sales_sql.DAILY_REVENUE_SQL),
     (sales.invoice_totals, sales_sql.INVOICE_TOTALS_SQL),
     (sales.order_documents, sales_sql.ORDER_DOCUMENTS_SQL),
+    (sales.order_attribution, sales_sql.ORDER_ATTRIBUTION_SQL),
+    (sales.net_revenue, sales_sql.NET_REVENUE_SQL),
+    (sales.bundle_affinity, sales_sql.BUNDLE_AFFINITY_SQL),
 ]
 
 
