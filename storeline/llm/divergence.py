@@ -126,7 +126,11 @@ def source_divergence(docs: DataFrame, least_texts: int = LEAST_TEXTS, telling_t
     own = F.transform("sources", lambda s: share(F.coalesce(n[s["source"]], F.lit(0)) + SMOOTHING, s["used"] + F.col("smoothing")))
     total = F.aggregate("counts", F.lit(0).cast("long"), lambda t, c: t + c["n"])
     all_used = F.aggregate("sources", F.lit(0).cast("long"), lambda t, s: t + s["used"])
-    shares = kept.withColumn("n", F.map_from_entries("counts")).join(known, "lang").select(
+    # A language has one row of sources but many terms, which copies of that row spread over all tasks.
+    copies = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    spread = known.withColumn("copy", F.explode(F.sequence(F.lit(0), F.lit(copies - 1))))
+    kept = kept.withColumn("copy", F.pmod(F.xxhash64("term"), F.lit(copies)).cast("int"))
+    shares = kept.withColumn("n", F.map_from_entries("counts")).join(spread, ["lang", "copy"]).select(
         "lang", "term", "n", "sources", own.alias("shares"), share(total + SMOOTHING, all_used + F.col("smoothing")).alias("whole"))
 
     found = pair_distances(shares.select("lang", "shares"))
