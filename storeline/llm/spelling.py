@@ -212,7 +212,9 @@ def near_words(words: DataFrame) -> DataFrame:
     size = F.length("letters")
     sizes = {r.size: r["count"] for r in words.groupBy(size.alias("size")).count().collect()}
     total = sum(sizes.values())
-    sample = words.select("letters").orderBy(F.xxhash64("letters")).limit(SAMPLE_WORDS) if total > CELL_WORDS else words.limit(0)
+    # About SAMPLE_WORDS words, or all; only the balance of the cells depends on them.
+    share = F.pmod(F.xxhash64("letters"), F.lit(1 << 30)) < int((1 << 30) * min(1.0, SAMPLE_WORDS / max(total, 1)))
+    sample = words.where(share & F.lit(total > CELL_WORDS)).select("letters")
     by_size: dict[int, list[bytes]] = {}
     for row in sample.collect():
         by_size.setdefault(len(row.letters), []).append(bytes(row.letters))
