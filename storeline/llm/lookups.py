@@ -87,22 +87,6 @@ def held(docs: DataFrame, keep: Callable[[pa.RecordBatch], Arrays], parts: Parts
     return docs.mapInArrow(hold, ROWS)
 
 
-def rejoin(
-    docs: DataFrame,
-    keep: Callable[[pa.RecordBatch], Arrays],
-    rows: DataFrame,
-    conclude: Callable[[Arrays, pa.Table], pa.Table],
-    schema: str,
-) -> DataFrame:
-    """For every slice of ``docs`` the table that ``conclude`` makes from what ``keep`` returned and the ``rows``
-    (slice, ...) found for that slice, if any."""
-
-    def collect(kept: pa.Table, found: pa.Table) -> pa.Table:
-        return conclude(unpack(kept.column("body")[0].as_py()), found)
-
-    return held(docs, keep).groupBy("slice").cogroup(rows.groupBy("slice")).applyInArrow(collect, schema)
-
-
 def look_up(
     docs: DataFrame,
     ask: Callable[[pa.RecordBatch], Arrays],

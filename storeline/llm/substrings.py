@@ -17,11 +17,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from storeline.llm.fm_index import FullTextIndex
-from storeline.llm.lookups import Arrays, bucket_count, look_up, pack, rejoin, stored, unpack
+from storeline.llm.lookups import Arrays, bucket_count, look_up, pack, stored, unpack
 from storeline.llm.words import PLAIN, Words, mix, powers, run_codes, split_words, text_bytes
 
 LAST = np.iinfo(np.int64).max  # documents without an id come after all others
 FINDINGS = "slice long, row int, doc_id long, start int, anchor long, body binary"
+REPEATED, WHOLE_SLICE = -1, -2  # instead of the start of a segment
 
 
 class Segments(NamedTuple):
@@ -61,8 +62,9 @@ def segments(words: Words, window: int) -> Segments:
 
 
 def find_repeats(docs: DataFrame, window: int) -> DataFrame:
-    """For each document with segments that repeat earlier ones, its repeated windows (packed starts and numbers);
-    and each first segment, with its words, whose anchor also stands in segments with other words."""
+    """For each document with segments that repeat earlier ones, its repeated windows (packed starts and numbers); each
+    first segment, with its words, whose anchor also stands in segments with other words; and the texts of each slice, so
+    that later steps needn't find the same slices again."""
 
     def local(column: pa.Array, doc_id: np.ndarray):
         words = split_words(column, PLAIN)
@@ -119,14 +121,15 @@ def find_repeats(docs: DataFrame, window: int) -> DataFrame:
         ends = (found.start + found.windows + window - 1)[shared].tolist()
         contents = [words.code[a:b].tobytes() for a, b in zip(found.start[shared].tolist(), ends)]
         text = found.text[shared]
+        starts = np.concatenate([[WHOLE_SLICE], np.full(len(rows), REPEATED), start[shared]])
         return pa.table(
             {
-                "slice": pa.array([number] * (len(rows) + len(shared)), pa.int64()),
-                "row": pa.array(np.append(rows, text), pa.int32()),
-                "doc_id": pa.array(np.append(doc_id[rows], doc_id[text]), pa.int64()),
-                "start": pa.array(np.append(np.full(len(rows), -1), start[shared]), pa.int32()),
-                "anchor": pa.array(np.append(np.zeros(len(rows), np.uint64), found.anchor[shared]).view(np.int64)),
-                "body": pa.array(bodies + contents, pa.binary()),
+                "slice": pa.array([number] * len(starts), pa.int64()),
+                "row": pa.array(np.concatenate([[0], rows, text]), pa.int32()),
+                "doc_id": pa.array(np.concatenate([[0], doc_id[rows], doc_id[text]]), pa.int64()),
+                "start": pa.array(starts, pa.int32()),
+                "anchor": pa.array(np.append(np.zeros(len(rows) + 1, np.uint64), found.anchor[shared]).view(np.int64)),
+                "body": pa.array([pack(kept), *bodies, *contents], pa.binary()),
             }
         )
 
@@ -181,18 +184,16 @@ def remove_repeats(docs: DataFrame, window: int = 20) -> DataFrame:
     shards = bucket_count(docs.sparkSession)
     shared = found.where("start >= 0").withColumn("shard", F.pmod("anchor", F.lit(shards)))
     inside = shared.groupBy("shard").applyInArrow(lambda t: search_shard(t, window), "slice long, row int, body binary")
-    repeats = found.where("start < 0").select("slice", "row", "body").unionByName(inside)
+    texts = found.where(F.col("start") == WHOLE_SLICE).select("slice", F.lit(-1).alias("row"), "body")
+    repeats = found.where(F.col("start") == REPEATED).select("slice", "row", "body").unionByName(inside)
 
-    def keep(part: pa.RecordBatch) -> Arrays:
-        data, bounds = text_bytes(part.column("text"))
-        doc_id = part.column("doc_id")
-        return [data, np.diff(bounds), doc_id.fill_null(0).to_numpy(), doc_id.is_valid().to_numpy(zero_copy_only=False)]
-
-    def conclude(kept: Arrays, rows: pa.Table) -> pa.Table:
-        data, size, doc_id, valid = kept
+    def conclude(rows: pa.Table) -> pa.Table:
+        rows = rows.sort_by("row")  # the texts come first
+        places, bodies = rows.column("row").to_pylist()[1:], rows.column("body").to_pylist()
+        data, size, doc_id = unpack(bodies[0])
         words = split_words(text_column(data, size), PLAIN)
         change = np.zeros(len(words.code) + 1, np.int64)
-        for row, body in zip(rows.column("row").to_pylist(), rows.column("body").to_pylist()):
+        for row, body in zip(places, bodies[1:]):
             start, windows = (a.astype(np.int64) for a in unpack(body))
             np.add.at(change, words.first[row] + start, 1)
             np.add.at(change, words.first[row] + start + windows + window - 1, -1)
@@ -207,11 +208,12 @@ def remove_repeats(docs: DataFrame, window: int = 20) -> DataFrame:
         ]
         return pa.table(
             {
-                "doc_id": pa.array(doc_id, pa.int64(), mask=~valid),
+                "doc_id": pa.array(doc_id, pa.int64(), mask=doc_id == LAST),
                 "text": pa.array(texts, pa.string()),
                 "n_words": pa.array(n_words, pa.int64()),
                 "n_removed": pa.array(np.diff(lost), pa.int64()),
             }
         )
 
-    return rejoin(docs, keep, repeats, conclude, "doc_id long, text string, n_words long, n_removed long")
+    rows = texts.unionByName(repeats)
+    return rows.groupBy("slice").applyInArrow(conclude, "doc_id long, text string, n_words long, n_removed long")

@@ -57,3 +57,19 @@ def test_missing_and_repeated_ids(spark):
     found = sorted(((r.doc_id, r.n_removed) for r in remove_repeats(docs).collect()), key=str)
     assert found == [(5, 0), (5, 0), (7, 25), (None, 25)]
     assert remove_repeats(docs.limit(0)).count() == 0
+
+
+def test_result_doesn_t_depend_on_file_splits(spark, small_dir):
+    """Spark cuts files by the number of cores, which changes as executors come and go."""
+    docs = spark.read.parquet(f"{small_dir}/documents.parquet").select("doc_id", "text")
+    docs.repartition(3).write.parquet(path := f"{spark.sparkContext.getCheckpointDir()}/splits-{random.random()}")
+    docs = spark.read.parquet(path)
+    setting = "spark.sql.files.minPartitionNum"
+    results = []
+    for before, after in ((1, 1), (1, 40), (40, 2)):
+        spark.conf.set(setting, before)
+        left = remove_repeats(docs)
+        spark.conf.set(setting, after)
+        results.append(sorted(left.collect()))
+    spark.conf.unset(setting)
+    assert results[0] == results[1] == results[2]
