@@ -100,4 +100,4 @@ def load_carrier_feeds(job: Job, feeds: Mapping[str, DatedFeed]) -> DataFrame:
     job.publish(report.withColumnRenamed("count", "rows"), "unreadable_dates")
     for row in job.current("unreadable_dates").collect():  # a row per feed and column at most
         log.warning("feed %s has %d unreadable values in %s", row.feed, row.rows, row.column_name)
-    return loaded.drop("feed", "unreadable").withColumn("unreadable_dates", F.size(loaded.unreadable))
+    return loaded.withColumn("unreadable_dates", F.size("unreadable")).drop("feed", "unreadable")

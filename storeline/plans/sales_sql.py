@@ -184,6 +184,6 @@ pairs AS (
   FROM items a JOIN items b ON a.order_id = b.order_id AND a.product_id <> b.product_id GROUP BY ALL
 )
 SELECT p.product_id, add_on_product_id, orders_together, orders_together / a.n AS affinity_score,
-       (orders_together / a.n) / (b.n / (SELECT count(DISTINCT order_id) FROM items)) AS lift
+       orders_together::DOUBLE * (SELECT count(DISTINCT order_id) FROM items) / (a.n::DOUBLE * b.n) AS lift
 FROM pairs p JOIN baskets a ON a.product_id = p.product_id JOIN baskets b ON b.product_id = add_on_product_id
 """

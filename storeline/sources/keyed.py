@@ -10,6 +10,7 @@ from pyspark.sql import types as T
 
 from storeline.sources.versions import next_version, versions
 
+BUCKETS = 32  # up to as many folders Spark lists without a job of its own; large tables need more
 INDEX = "bucket long, version long, layout string"
 
 
@@ -24,7 +25,7 @@ class KeyedTable:
     Rows without a key are dealt by the column ``otherwise`` if there is one, so that many of them don't share a
     bucket."""
 
-    def __init__(self, spark: SparkSession, folder: str, schema: str | T.StructType, keys: Sequence[str], buckets: int = 64,
+    def __init__(self, spark: SparkSession, folder: str, schema: str | T.StructType, keys: Sequence[str], buckets: int = BUCKETS,
                  otherwise: str | None = None, width: int | None = None):
         self.spark, self.folder, self.keys, self.otherwise = spark, folder.rstrip("/"), list(keys), otherwise
         self.schema = schema if isinstance(schema, T.StructType) else T.StructType.fromDDL(schema)

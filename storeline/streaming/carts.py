@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from storeline.operators.basket import LINE_SCHEMA, cart_event_rows, fold_lines, saved_lines
 from storeline.operators.cart_fold import FUNCTION, compose
-from storeline.sources.keyed import KeyedTable
+from storeline.sources.keyed import BUCKETS, KeyedTable
 from storeline.sources.versions import replace_part
 from storeline.streaming.common import batch_number, feed_stream, run_available
 
@@ -56,7 +56,7 @@ class CartState:
 
 
 def cart_state_stream(spark: SparkSession, source_dir: str, checkpoint_dir: str, out_dir: str,
-                      max_files_per_trigger: int | None = None, buckets: int = 64) -> DataFrame:
+                      max_files_per_trigger: int | None = None, buckets: int = BUCKETS) -> DataFrame:
     """Processes all event files available in ``source_dir``; returns the cart and wishlist state table, of which every
     batch writes a new version."""
     state = CartState(spark, f"{out_dir}/state", buckets)
