@@ -23,6 +23,26 @@ def without(frame: DataFrame, names: list[str]) -> DataFrame:
     return frame.select(*[column(c) for c in frame.columns if c.lower() not in taken])
 
 
+def set_aside(docs: DataFrame, used: list[str]) -> DataFrame:
+    """``docs`` with the columns ``used`` as they are and all others packed into one, ``others``, where no operator can
+    replace them. ``unpacked`` brings them back."""
+    rest = [column(c) for c in docs.columns if c not in used]
+    return docs.select(*used, F.struct(*rest or [F.lit(None).alias("none")]).alias("others"))
+
+
+def unpacked(found: DataFrame, columns: list[str], used: list[str]) -> list[Column]:
+    """The original ``columns`` of rows that come from ``set_aside``."""
+    return [found[c] if c in used else found["others"].getField(c).alias(c) for c in columns]
+
+
+def free_name(name: str, columns: list[str]) -> str:
+    """``name``, with as many underscores after it as it takes to differ from all ``columns``."""
+    taken = {c.lower() for c in columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 def add_text_columns(
     docs: DataFrame,
     added: str,

@@ -74,10 +74,12 @@ def profiles(docs: DataFrame, n: int, percent: int) -> DataFrame:
     def keep(part: pa.RecordBatch) -> Arrays:
         code, text = ngram_sets(split_words(part.column("text"), FOLDED), n)
         count = np.diff(np.append(_runs(code), len(code))).astype(np.uint32)
-        return [part.column("doc_id").to_numpy(), text.astype(np.uint32), count]
+        whole = np.zeros(part.num_rows, np.uint64)  # tells texts apart that share an id
+        np.add.at(whole, text, code)
+        return [part.column("doc_id").to_numpy(), text.astype(np.uint32), count, whole.view(np.int64)]
 
     def conclude(_: int, kept: Arrays, answers: Arrays) -> pa.Table:
-        doc_id, text, count = kept
+        doc_id, text, count, content = kept
         total, code = answers
         if len(total) != len(count):
             raise RuntimeError("the documents changed between two readings")
@@ -92,7 +94,7 @@ def profiles(docs: DataFrame, n: int, percent: int) -> DataFrame:
             common = code[bounds[i] : bounds[i + 1]]
             alone = whole - len(common)
             prefix = common[: max(0, whole - -(-percent * whole // 100) + 1 - alone)]
-            same = hashlib.blake2b(common.tobytes(), digest_size=16).hexdigest() if not alone else f"document {doc_id[i]}"
+            same = hashlib.blake2b(common.tobytes(), digest_size=16).hexdigest() if not alone else f"document {doc_id[i]} {content[i]}"
             found = whole and len(prefix)
             rows.append((same, prefix.view(np.int64), common.tobytes()) if found else (None, None, None))
         same, prefix, ngrams = zip(*rows)
@@ -239,7 +241,7 @@ def _without_id(docs: DataFrame, n: int) -> DataFrame:
 
 def keep_one_of_each(docs: DataFrame, n: int = 5, percent: int = 75) -> DataFrame:
     """``docs`` with one document of each group that ``link_similar`` finds, the one with the smallest id, and
-    one row of each id. Documents without an id all stay."""
+    one of each group of equal rows' ids and texts. Documents without an id all stay."""
     linked = link_similar(docs, n, percent).where("doc_id = component_id").select("doc_id").distinct()
-    kept = docs.join(linked, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    kept = docs.join(linked, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
     return kept.unionByName(docs.where("doc_id is null"))

@@ -77,10 +77,11 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     return found.select("doc_id", "held_out", "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
 
 
-def private_texts(spark: SparkSession, folder: str, key: str = "storeline") -> DataFrame:
-    """All documents with surrogates for personal data and secrets, and how many each text had."""
+def private_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents with surrogates for personal data and secrets, and how many each text had. The session's setting
+    ``storeline.surrogate.key`` is the secret key."""
     docs = table(spark, folder, "documents").select("doc_id", "text")
-    found = surrogates.replace_personal_data(docs, key)
+    found = surrogates.replace_personal_data(docs, surrogates.surrogate_key(spark))
     return found.withColumn("n_entities", F.size("entities").cast("long"))
 
 

@@ -10,11 +10,14 @@ from __future__ import annotations
 
 import hashlib
 import re
+import secrets
+from bisect import bisect_right
 from functools import lru_cache
+from ipaddress import ip_address
 from math import prod
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from storeline.llm.frames import add_text_columns
 
@@ -28,14 +31,23 @@ CLASSES = [
 CLASS_OF = {letter: (letters, i) for letters in CLASSES for i, letter in enumerate(letters)}
 HEX = "0123456789abcdef"
 
-# Common first names by script and gender.
+# Common first names by script and gender. Names that are common words too (May, Will, Rose) are only found after a title.
 FIRST_NAMES = [
-    ["James", "John", "Robert", "Michael", "William", "David", "Thomas", "Daniel", "Pierre", "Hans", "Carlos", "Juan"],
-    ["Mary", "Patricia", "Linda", "Elizabeth", "Susan", "Sarah", "Anna", "Maria", "Claire", "Ursula", "Carmen", "Elena"],
+    """James John Robert Michael William David Richard Joseph Thomas Charles Daniel Matthew Anthony Steven Paul Andrew Joshua
+    Kenneth Kevin Brian George Edward Ronald Timothy Jason Jeffrey Ryan Jacob Gary Nicholas Eric Jonathan Stephen Larry Justin
+    Scott Brandon Benjamin Samuel Gregory Alexander Patrick Peter Henry Oliver Pierre Jean François Hans Klaus Jürgen Carlos Juan
+    José Miguel Pedro Luis""".split(),
+    """Mary Patricia Jennifer Linda Elizabeth Barbara Susan Jessica Sarah Karen Lisa Nancy Betty Sandra Margaret Ashley Kimberly
+    Emily Donna Michelle Carol Amanda Melissa Deborah Stephanie Rebecca Laura Sharon Cynthia Kathleen Amy Angela Shirley Anna
+    Emma Nicole Helen Samantha Katherine Christine Maria Claire Sophie Hélène Ursula Monika Petra Carmen Elena Lucía Isabel
+    Olivia Julia Alice""".split(),
     ["Иван", "Дмитрий", "Сергей", "Алексей", "Николай", "Михаил"],
     ["Анна", "Мария", "Елена", "Ольга", "Наталья", "Татьяна"],
 ]
 NAME_LIST = {name: names for names in FIRST_NAMES for name in names}
+# Months and days that are names too. On their own they are only taken for a name right where a title introduces it.
+CALENDAR = set("""January February March April May June July August September October November December Monday Tuesday Wednesday
+Thursday Friday Saturday Sunday Januar März Mai Juni Juli Mars Avril Juin Août Abril Mayo Junio Julio Agosto""".split())
 
 # Forms of address that a name follows.
 TITLES = [
@@ -44,13 +56,18 @@ TITLES = [
 ]
 
 CAPITAL = r"[A-ZÀ-ÖØ-ÞΑ-ΩА-Я][^\W\d_]+(?:[-'’][^\W\d_]+)*"
-KNOWN_FIRST = "|".join(NAME_LIST)
+KNOWN_FIRST = "|".join([*NAME_LIST, *map(str.upper, NAME_LIST)])
+TOLD = "(?i:tel|phone|call|mobile|cell|fax|telefon|handy|tél|móvil|teléfono)"
 ENTITY = re.compile(
     rf"""
     (?<![\w.+%-])(?P<email>[\w.+%-]+@[\w-]+(?:\.[\w-]+)+)
     | (?:(?i:passw(?:or)?d|pwd|token|secret|api[_-]?key)\s*[=:]\s*["']?)(?P<secret>(?=[^\s"',;]*[0-9])[^\s"',;]{{6,}})
     | (?<!\w)(?:AKIA|ASIA|ghp_|sk-)(?P<key>[0-9A-Za-z]{{16,}})(?!\w)
+    | (?<!\w)(?i:bearer)\s+(?P<bearer>[\w.~+/-]{{16,}})
+    | -----BEGIN[ A-Z]*\ PRIVATE\ KEY-----(?P<private>[^-]+)-----END
     | (?<![\w.])(?P<address>(?:(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])\.){{3}}(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9]))(?!\.?[0-9])
+    | (?<![\w:.])(?P<address6>(?=(?:[0-9A-Fa-f]{{1,4}}:){{7}}|[0-9A-Fa-f:]*::)[0-9A-Fa-f]{{0,4}}(?::[0-9A-Fa-f]{{0,4}}){{2,7}})(?![\w:])
+    | (?<!\w){TOLD}[a-z]{{0,4}}\.?:?\s(?:me\s|at\s|is\s){{0,2}}(?P<told>[0-9]{{8,12}})(?!\w)
     | (?<![\w+])(?:\+[0-9]{{1,3}}[ .-]?)?(?P<phone>\(?[0-9]{{3}}\)?[ .-]?[0-9]{{3}}[ .-][0-9]{{4}})(?!\w)
     | (?<!\w)\+[0-9]{{1,2}}(?P<abroad>(?:[ .-]?\(?[0-9]{{2,4}}\)?){{3,5}})(?!\w)
     | (?<!\w)(?P<person>[0-9]{{3}}-[0-9]{{2}}-[0-9]{{4}})(?!\w)
@@ -63,6 +80,31 @@ ENTITY = re.compile(
 )
 
 
+# Kinds that are written in several ways.
+KIND = {"told": "phone", "bearer": "secret"}
+
+
+def in_use(kind: str, text: str) -> bool:
+    """Whether a number or an address is well formed: others only look like personal data."""
+    if kind == "card":
+        digits = re.sub("[ -]", "", text)
+        return luhn(digits[:-1]) == int(digits[-1])
+    if kind == "account":
+        return iban_check(text.replace(" ", "")) == text[2:4]
+    if kind == "address6":
+        try:
+            return ip_address(text).version == 6 and len(re.findall("[^:]+", text)) > 2  # C::D is well formed too
+        except ValueError:
+            return False
+    return True
+
+
+def iban_check(text: str) -> str:
+    """The check digits that make an account number (country, two digits, account) valid."""
+    number = "".join(str(int(c, 36)) for c in text[4:] + text[:2])
+    return f"{98 - int(number + '00') % 97:02d}"
+
+
 def luhn(digits: str) -> int:
     """The check digit that makes ``digits`` a valid card number."""
     doubled = [int(d) * (2 if i % 2 == 0 else 1) for i, d in enumerate(reversed(digits))]
@@ -123,24 +165,29 @@ class Surrogates:
 
     def _entity(self, kind: str, text: str) -> str:
         if kind == "name":
+            if len(text) > 1 and text.isupper() and len(text.title()) == len(text):
+                return self._entity(kind, text.title()).upper()
             return self.first_name(text) if text in NAME_LIST else self._surname(text)
         if kind == "address":
             return ".".join(map(str, self.following([int(x) for x in text.split(".")], [256] * 4, kind)))
         if kind == "email":
+            # The parts of an address are replaced one by one, those that may be names as the names of persons are.
             user, _, domain = text.rpartition("@")
             name, dot, country = domain.rpartition(".")
-            return self.letters(f"{user}@{name}", kind + country.lower()) + dot + country
+            parts = [self._mailbox(p) for p in re.split(r"([^\W\d_]+)", user)]
+            return "".join(parts) + "@" + self.letters(name, kind + country.lower()) + dot + country
         if kind == "card":
             places = [i for i, c in enumerate(text) if c.isdigit()]
-            digits = "".join(text[i] for i in places)
-            valid = luhn(digits[:-1]) == int(digits[-1])
-            new = self.letters(digits[:-1], "valid card") if valid else self.letters(digits, kind)
-            while not valid and luhn(new[:-1]) == int(new[-1]):  # stay among numbers without a valid check digit
-                new = self.letters(new, kind)
+            new = self.letters("".join(text[i] for i in places[:-1]), kind)
             out = list(text)
-            for i, digit in zip(places, new + (str(luhn(new)) if valid else "")):
+            for i, digit in zip(places, new + str(luhn(new))):
                 out[i] = digit
             return "".join(out)
+        if kind == "account":  # country, check digits, and the account itself
+            new = text[:4] + self.letters(text[4:], kind + text[:2])
+            return new[:2] + iban_check(new.replace(" ", "")) + new[4:]
+        if kind == "address6":
+            return self.letters(text, kind, HEX)
         if kind in ("secret", "key") and set(text) <= set(HEX):
             return self.letters(text, kind, HEX)
         new = self.letters(text, kind)
@@ -148,6 +195,14 @@ class Surrogates:
             new = self.letters(new, kind)
         return new
 
+    def _mailbox(self, part: str) -> str:
+        """A part of the name before the @: a word as if it were a name, anything else letter by letter."""
+        if part.isalpha() and part.islower() and part.capitalize().lower() == part:
+            new = self.entity("name", part.capitalize()).lower()
+            if len(new) == len(new.encode()) or not part.isascii():
+                return new
+        return self.letters(part, "mailbox") if any(c.isalnum() for c in part) else part
+
     def _surname(self, name: str) -> str:
         new = self.letters(name, "name")
         while new in NAME_LIST:  # first names only stand for first names
@@ -156,32 +211,52 @@ class Surrogates:
 
     def text(self, text: str) -> tuple[str, list[tuple[str, str]]]:
         """``text`` with surrogates, and the kind and text of each."""
-        out, found, names, last = [], [], set(), 0
+        found, names = [], set()  # start, end and kind of each entity
         for match in ENTITY.finditer(text):
             kind = match.lastgroup
             start, end = match.span(kind)
             if kind in ("name", "full"):
-                names.update(match[kind].split())
-                continue
-            new = self.entity(kind, match[kind])
+                parts = [(start + m.start(), start + m.end(), m[0]) for m in re.finditer(r"\S+", match[kind])]
+                found += [(a, b, "name") for a, b, _ in parts]
+                names.update(part for _, _, part in parts)
+            elif in_use(kind, match[kind]):
+                found.append((start, end, KIND.get(kind, kind)))
+        names = {n for n in names if n.title() not in CALENDAR}
+        if names:  # a person keeps their new name wherever the text mentions them again
+            forms = names | {n.upper() for n in names} | {n.title() for n in names if n.isupper()}
+            taken = {a for a, _, _ in found}
+            again = re.compile(rf"(?<![\w@.+-])(?:{'|'.join(sorted(map(re.escape, forms), key=len, reverse=True))})(?![\w@])")
+            inside = [(a, b) for a, b, _ in sorted(found)]
+            starts = [a for a, _ in inside]
+            for m in again.finditer(text):
+                before = bisect_right(starts, m.start()) - 1
+                if m.start() not in taken and (before < 0 or inside[before][1] <= m.start()):
+                    found.append((m.start(), m.end(), "name"))
+        out, result, last = [], [], 0
+        for start, end, kind in sorted(found):
+            new = self.entity(kind, text[start:end])
             out += [text[last:start], new]
-            found.append((kind, new))
+            result.append((kind, new))
             last = end
-        out.append(text[last:])
-        if names:  # a person keeps their new name wherever the text mentions them again
-            parts = re.compile(rf"(?<!\w)(?:{'|'.join(sorted(map(re.escape, names), key=len, reverse=True))})(?!\w)")
-            text = "".join(out)
-            found += [("name", self.entity("name", m[0])) for m in parts.finditer(text)]
-            return parts.sub(lambda m: self.entity("name", m[0]), text), found
-        return "".join(out), found
+        return "".join([*out, text[last:]]), result
+
+
+KEY_SETTING = "storeline.surrogate.key"
+
+
+def surrogate_key(spark: SparkSession) -> str:
+    """The session's secret key for surrogates. Without one each call makes a new key, so that nobody can undo the surrogates,
+    and those of different runs don't match."""
+    return spark.conf.get(KEY_SETTING, None) or secrets.token_hex(32)
 
 
 def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
     """``docs`` with surrogates in ``text``, and ``entities``: kind and surrogate of each replacement.
 
     Replaced are email and network addresses, phone, card, account and social security numbers, passwords,
-    tokens and access keys, and names of persons after a form of address or after a common first name. All
-    other characters stay as they are; null texts stay null. Equal entities have equal surrogates for the same
+    tokens, access keys and private keys, and names of persons after a form of address (``TITLES``) or a common first
+    name (``FIRST_NAMES``). Card and account numbers count only with valid check digits, which they keep, and accounts
+    keep their country. All other characters stay as they are; null texts stay null. Equal entities have equal surrogates for the same
     ``key``; who has the key can find an entity from its surrogate, so keep it as secret as the texts.
     """
     entity = pa.list_(pa.struct([("kind", pa.string()), ("surrogate", pa.string())]))

@@ -58,3 +58,12 @@ def test_missing_and_repeated_ids(spark):
     assert found == [(1, 2, 1), (1, 2, 1), (2, 2, 1), (None, 2, None)]
     assert sorted((r.doc_id for r in keep_one_of_each(docs).collect()), key=str) == [1, None]
     assert link_similar(docs.limit(0)).count() == 0
+
+
+def test_texts_that_share_an_id_keep_their_links(spark):
+    words = [f"w{i}" for i in range(60)]
+    one, two = " ".join(words[:30]), " ".join(words[30:])
+    rows = [(1, one), (1, two), (2, one + " end"), (3, two + " end"), (4, "something else entirely that is alone here")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    assert {(r.doc_id, r.component_id) for r in link_similar(docs).collect()} == {(1, 1), (2, 1), (3, 1), (4, 4)}
+    assert sorted(r.text for r in keep_one_of_each(docs).collect()) == sorted([one, two, rows[4][1]])
