@@ -9,6 +9,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from storeline.operators.listing import rows_at
+
 
 def filter_spec(df: DataFrame, filters: Mapping[str, object], allowed: Iterable[str],
                 ranges: Mapping[str, tuple[object, object]] | None = None) -> DataFrame:
@@ -48,13 +50,13 @@ def filter_spec(df: DataFrame, filters: Mapping[str, object], allowed: Iterable[
 def paginate(df: DataFrame, order: list[Column], page: int, size: int, max_size: int) -> DataFrame:
     """One page of ``df`` in ``order`` (which must be total), with its 1-based position, the total row
     count and the page count (at least 1). Size is clamped to [1, max_size] and the page to the last page.
-    Only the requested page is sorted in a single task; the count is one distributed aggregate."""
+    The count is one distributed aggregate, and no task sorts more than a range of the list (``rows_at``)."""
     size = max(1, min(int(size), max_size))
     total = df.count()
     pages = max(1, math.ceil(total / size))
     page = min(max(1, int(page)), pages)
     offset = (page - 1) * size
-    chunk = df.orderBy(*order).offset(offset).limit(size)
+    chunk = rows_at(df, order, offset, size)
     w = Window.orderBy(*order)
     return chunk.select(
         (F.row_number().over(w) + F.lit(offset)).cast("bigint").alias("position"),

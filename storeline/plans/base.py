@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from storeline.session import new_run_dir, shared_root
 from storeline.sources.sinks import write_table
@@ -62,6 +62,12 @@ class Job:
     def path(self, table: str) -> str:
         return f"{self.out_dir.rstrip('/')}/{table}"
 
+    def publish_measured(self, df: DataFrame, table: str, **measures: Column) -> tuple[DataFrame, dict[str, object]]:
+        """``publish`` that also returns aggregates of the rows, gathered while they are written."""
+        seen = Observation()
+        published = self.publish(df.observe(seen, *[c.alias(name) for name, c in measures.items()]), table)
+        return published, seen.get
+
     def publish(self, df: DataFrame, table: str, skip_empty: bool = False,
                 partition_by: list[str] | None = None) -> DataFrame:
         """Writes this run's version of ``table`` and returns it as read back. With ``skip_empty`` an empty

@@ -119,15 +119,11 @@ def trust_transparency_daily(spark: SparkSession, data_dir: str, out_dir: str |
     the latest score date in one row (also logged)."""
     job = Job(spark, data_dir, "trust_transparency_daily", out_dir)
     t = job.tables
-    scores = job.publish(_customer_scores(t), "customer_trust_scores")
-    snapshot = job.publish(
+    _, scores = job.publish_measured(
+        _customer_scores(t), "customer_trust_scores", rows=F.count(F.lit(1)), latest=F.max("score_date"))
+    _, snapshot = job.publish_measured(
         lg.logistics_snapshot(lg.current_deliveries(t.delivery_status), t.stock_snapshots, t.distributor_master),
-        "logistics_snapshot",
-    )
-    s = scores.agg(F.count(F.lit(1)).alias("trust_rows"), F.max("score_date").alias("latest_score_date"))
-    g = snapshot.agg(F.count(F.lit(1)).alias("logistics_rows"))
-    summary = s.join(g, how="cross").select("trust_rows", "logistics_rows", "latest_score_date")
-    row = summary.first()
-    log.info("trust rows=%s logistics rows=%s latest score date=%s", row.trust_rows, row.logistics_rows,
-             row.latest_score_date)
-    return summary
+        "logistics_snapshot", rows=F.count(F.lit(1)))
+    row = scores["rows"], snapshot["rows"], scores["latest"]
+    log.info("trust rows=%s logistics rows=%s latest score date=%s", *row)
+    return spark.createDataFrame([row], "trust_rows bigint, logistics_rows bigint, latest_score_date date")

@@ -4,6 +4,7 @@ import pytest
 
 from storeline.operators import trust as ops
 from storeline.plans import trust, trust_sql
+from storeline.plans.base import read_current
 from tests.compare import assert_same, duck
 
 CASES = [
@@ -55,3 +56,10 @@ def test_missing_measures_score_as_documented(spark):
     assert row.overall_trust_score == 20.0 and row.breach_flag is False
     assert row.delivery_data_available is False and row.on_time_rate_rolling_7d == 0.0
     assert row.on_time_delivery_rate == 0.0 and row.on_time_below_threshold is None
+
+
+def test_transparency_run_reports_what_it_wrote(spark, small_dir, tmp_path):
+    report = trust.trust_transparency_daily(spark, small_dir, str(tmp_path)).first()
+    scores, snapshot = (read_current(spark, str(tmp_path), t) for t in ("customer_trust_scores", "logistics_snapshot"))
+    newest = scores.agg({"score_date": "max"}).first()[0]
+    assert tuple(report) == (scores.count(), snapshot.count(), newest) and newest is not None
