@@ -35,6 +35,14 @@ def folders(spark: SparkSession, folder: str) -> list[str]:
     return sorted(s.getPath().getName() for s in files.listStatus(top) if s.isDirectory()) if files.exists(top) else []
 
 
+def files_in(spark: SparkSession, folder: str) -> list[str]:
+    """Full paths of the files in ``folder``, hidden ones (._) left out as Spark does, sorted."""
+    top = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    files = top.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    found = [s.getPath() for s in files.listStatus(top) if s.isFile()]
+    return sorted(p.toString() for p in found if p.getName()[0] not in "._")
+
+
 def is_complete(spark: SparkSession, folder: str) -> bool:
     """Whether Spark has finished writing the table in ``folder``."""
     path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{folder}/_SUCCESS")

@@ -1,7 +1,10 @@
+import hashlib
+
 import pytest
 
 from storeline.operators.quality import QualityGateError, reconcile, shopper_validation
 from storeline.plans import sales_sql, upkeep, upkeep_sql
+from storeline.sources import landing
 from storeline.sources.files import land_bronze
 from storeline.sources.landing import changed_files
 from tests.compare import assert_same, duck
@@ -117,3 +120,17 @@ def test_replayed_month_replaces_only_itself(spark, sf_dir, tmp_path):
     for _ in range(2):
         assert_same(run(feed.where(june)), duck(sf_dir), upkeep_sql.ORDER_MONTHS_SQL, "months")
     assert all(p.stat().st_mtime_ns == t for p, t in before.items())
+
+
+def test_landing_copies_files_in_chunks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(landing, "CHUNK", 7)
+    folder = tmp_path / "landing"
+    folder.mkdir()
+    (folder / "a b.csv").write_bytes(bytes(range(256)) * 3)
+    (folder / "empty.csv").write_bytes(b"")
+    assert landing.stream_hash(f"file:{folder}/a b.csv", f"{tmp_path}/copy") == hashlib.md5(bytes(range(256)) * 3).hexdigest()
+    assert (tmp_path / "copy").read_bytes() == bytes(range(256)) * 3
+    found = changed_files(spark, str(folder), str(tmp_path / "manifest"), str(tmp_path / "store")).collect()
+    assert {r.file_name: r.md5 for r in found} == {p.name: hashlib.md5(p.read_bytes()).hexdigest() for p in folder.iterdir()}
+    stored = {p.name: p.read_bytes() for p in (tmp_path / "store" / "batch=0").iterdir()}
+    assert stored == {p.name: p.read_bytes() for p in folder.iterdir()}
