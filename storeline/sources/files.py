@@ -9,19 +9,27 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from storeline.sources.csv_records import csv_records
 from storeline.sources.tables import FEED_SCHEMAS, feed_schema
 from storeline.sources.versions import next_version, read_parts, replace_part, versions
 
 
 def csv_ingest(spark: SparkSession, path: str, schema: T.StructType | str, null_tokens: Iterable[str] = ("",)) -> DataFrame:
-    """A header CSV read with a declared schema (no inference). A field that is exactly one of ``null_tokens`` is
-    NULL whatever its type; other text stays as it is, line breaks and spaces included. A value that doesn't fit
-    its type fails the read."""
+    """Header CSV files read with a declared schema (no inference), large ones by many tasks. A field that is exactly one of
+    ``null_tokens`` is NULL whatever its type; other text stays as it is, line breaks and spaces included. A header that
+    differs from the schema, or a value that doesn't fit its type, fails the read."""
     fields = (schema if isinstance(schema, T.StructType) else T.DataType.fromDDL(schema)).fields
-    reader = spark.read.schema(T.StructType([T.StructField(f.name, T.StringType()) for f in fields]))
-    text = reader.options(header=True, escape='"', multiLine=True, mode="FAILFAST", enforceSchema=False).csv(path)
-    known = lambda name: F.when(~F.coalesce(name, F.lit("")).isin(list(null_tokens)), F.col(name))
-    return text.select(*[known(f.name).cast(f.dataType).alias(f.name) for f in fields])
+    names = [f.name for f in fields]
+    records = csv_records(spark, path)
+    text = ", ".join(f"`{n}` string" for n in names)
+    # A file may begin with a byte order mark.
+    record = F.regexp_replace("record", "^\ufeff", "")
+    parsed = records.select("header", F.from_csv(record, text, {"escape": '"', "mode": "FAILFAST", "maxCharsPerColumn": "-1"}).alias("r"))
+    fits = F.array(*[F.col("r").getField(n) for n in names]) == F.array(*map(F.lit, names))
+    wrong = F.raise_error(F.concat(F.lit(f"the columns of a file in {path} are not {names} but "), F.to_json("r"))).cast("boolean")
+    parsed = parsed.where(F.when(~F.col("header"), F.lit(True)).when(fits, F.lit(False)).otherwise(wrong))
+    known = lambda name: F.when(~F.coalesce(name, F.lit("")).isin(list(null_tokens)), name)
+    return parsed.select(*[known(F.col("r").getField(f.name)).cast(f.dataType).alias(f.name) for f in fields])
 
 
 def dated_csv_ingest(spark: SparkSession, path: str, schema: T.StructType | str, formats: Mapping[str, str], zone: str = "UTC",
