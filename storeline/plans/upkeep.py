@@ -130,7 +130,8 @@ def replay_order_months(spark: SparkSession, raw: DataFrame, shoppers: DataFrame
     line and revenue tables under ``out_dir``; all other months keep their files. Returns the revenue table.
 
     A month's clean and quarantined lines are stored together, told apart by ``failed_rules``, so that they are
-    replaced together even if all of them pass or fail."""
+    replaced together even if all of them pass or fail. Lines count once their revenue is complete, too:
+    ``order_month_lines`` reads them so."""
     lines, months = f"{out_dir}/order_lines", f"{out_dir}/month_revenue"
     checked = q.order_line_checks(raw, shoppers, products).withColumn("order_month", F.date_format("order_date", "yyyy-MM"))
     version = next_version(spark, (lines, "v="), (months, "v="))
@@ -145,6 +146,12 @@ def replay_order_months(spark: SparkSession, raw: DataFrame, shoppers: DataFrame
         "order_month", "silver_lines", "quarantined_lines", "revenue")
 
 
+def order_month_lines(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The order lines behind the revenue that ``replay_order_months`` keeps under ``out_dir``. Those of a run that broke off
+    before its revenue was complete don't count."""
+    return read_newest_partitions(spark, f"{out_dir}/order_lines", "order_month", f"{out_dir}/month_revenue")
+
+
 def cart_event_validation(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Validates cart and wishlist events; rejects with reasons go to quarantine."""
     job = Job(spark, data_dir, "cart_event_validation", out_dir)

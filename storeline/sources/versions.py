@@ -64,10 +64,13 @@ def read_parts(spark: SparkSession, table: str) -> DataFrame:
     return reduce(DataFrame.unionByName, [spark.read.parquet(path) for path in newest])
 
 
-def read_newest_partitions(spark: SparkSession, table: str, column: str) -> DataFrame:
+def read_newest_partitions(spark: SparkSession, table: str, column: str, together_with: str | None = None) -> DataFrame:
     """A table whose versions each hold some partitions by ``column`` (text): every partition from the newest
-    complete version that has it."""
-    owner = {part: v for v in versions(spark, table) for part in folders(spark, f"{table}/v={v}") if part.startswith(f"{column}=")}
+    complete version that has it. With another table given, only versions that are complete there as well count."""
+    known = versions(spark, table)
+    if together_with:
+        known = sorted(set(known) & set(versions(spark, together_with)))
+    owner = {part: v for v in known for part in folders(spark, f"{table}/v={v}") if part.startswith(f"{column}=")}
     frames = []
     for version in sorted(set(owner.values())):
         base = f"{table}/v={version}"

@@ -120,6 +120,10 @@ def test_replayed_month_replaces_only_itself(spark, sf_dir, tmp_path):
     for _ in range(2):
         assert_same(run(feed.where(june)), duck(sf_dir), upkeep_sql.ORDER_MONTHS_SQL, "months")
     assert all(p.stat().st_mtime_ns == t for p, t in before.items())
+    lines = upkeep.order_month_lines(spark, str(tmp_path))
+    assert lines.count() == feed.distinct().count()
+    lines.limit(5).write.partitionBy("order_month").parquet(str(tmp_path / "order_lines" / "v=9"))  # a run that broke off
+    assert upkeep.order_month_lines(spark, str(tmp_path)).count() == feed.distinct().count()
 
 
 def test_landing_copies_files_in_chunks(spark, tmp_path, monkeypatch):
