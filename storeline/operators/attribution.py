@@ -19,7 +19,8 @@ def latest_before(rows: DataFrame, marks: DataFrame, key: str, at: str, period:
     ``period`` cuts the column ``at`` of both sides into stretches in the order of time. Within a stretch rows and marks are
     sorted together; from earlier stretches only the last mark counts. So a key with most of the rows is dealt to as many
     tasks as it has stretches."""
-    known = marks.where(F.col(key).isNotNull()).select(key, F.col("mark").getField(marks.schema["mark"].dataType.names[0]).alias(at), "mark")
+    time = marks.schema["mark"].dataType.names[0]
+    known = marks.where(F.col(key).isNotNull()).select(key, F.col("mark").getField(time).alias(at), "mark")
     both = rows.withColumn("_row", F.lit(True)).unionByName(known, allowMissingColumns=True).withColumn("_period", period)
     so_far = Window.partitionBy(key, "_period").orderBy(at, F.col("_row").asc_nulls_first()).rowsBetween(Window.unboundedPreceding, 0)
     near = both.withColumn("_near", F.max("mark").over(so_far)).where("_row")

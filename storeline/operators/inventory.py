@@ -116,9 +116,11 @@ def inventory_risk(stock: DataFrame, feed: DataFrame, until: str, days: int = 30
         F.coalesce(F.sum("_n.on_hand_qty"), F.lit(0)).alias("on_hand"))
     end = F.to_timestamp_ntz(F.lit(until))
     lines = feed.where((F.col("order_date") >= end - F.make_dt_interval(days=F.lit(days))) & (F.col("order_date") < end))
-    lines = lines.where("product_id is not null").select("order_id", "order_date", "product_id", "product_name", "price", "quantity").distinct()
+    lines = lines.where("product_id is not null").select(
+        "order_id", "order_date", "product_id", "product_name", "price", "quantity").distinct()
     demand = lines.groupBy("product_id").agg((F.sum(F.coalesce("quantity", F.lit(1))) / days).alias("daily_demand"))
     both = on_hand.join(demand, "product_id", "full").select(
-        "product_id", F.coalesce("on_hand", F.lit(0)).cast("decimal(38,2)").alias("on_hand"), F.coalesce("daily_demand", F.lit(0.0)).alias("daily_demand"))
+        "product_id", F.coalesce("on_hand", F.lit(0)).cast("decimal(38,2)").alias("on_hand"),
+        F.coalesce("daily_demand", F.lit(0.0)).alias("daily_demand"))
     cover = F.when(F.col("daily_demand") > 0, F.col("on_hand").cast("double") / F.col("daily_demand"))
     return both.select("*", cover.alias("days_of_cover"))

@@ -102,7 +102,7 @@ def incremental_prefs_refresh(spark: SparkSession, batch: DataFrame, state_dir:
 def apply_order_status_changes(spark: SparkSession, table: KeyedTable, changes: DataFrame, out_dir: str) -> DataFrame:
     """Applies admin status changes to the order status ``table``, writes the change keys not found to ``out_dir`` and
     returns all orders; ``changed`` says which of them this change set."""
-    number = next_version(spark, (f"{table.folder}/rows", "v="), (f"{table.folder}/index", "v="))
+    number = next_version(spark, *table.places())
     touched = table.touched(changes)
     rows, unknown = ops.patch(table.read(touched), changes, "order_id", ORDER_WRITABLE)
     unknown.write.mode("errorifexists").parquet(f"{out_dir}/unknown_order_ids")
@@ -159,7 +159,8 @@ def erase_customers(requests: DataFrame, tables: dict[str, KeyedTable], out_dir:
             table.replace(after, touched)
         action = "deleted" if name in ERASED_ROWS else "unlinked"
         left = ops.counted(counts, "customer_id", rows_left=table.read(touched))
-        audits.append(left.select("customer_id", F.lit(name).alias("table_name"), F.lit(action).alias("action"), "rows_changed", "rows_left"))
+        named = F.lit(name).alias("table_name"), F.lit(action).alias("action")
+        audits.append(left.select("customer_id", *named, "rows_changed", "rows_left"))
     return written(reduce(DataFrame.unionByName, audits), f"{out_dir}/audit_log")
 
 
@@ -176,7 +177,8 @@ def purge_store(orders: DataFrame, products: DataFrame, tables: dict[str, KeyedT
         touched = {name: tables[name].touched(gone) for name in affected}
         before = {name: tables[name].read(touched[name]) for name in affected}
         counts = ops.counted(gone, key, **{count: before[name] for name, count in affected.items() if count})
-        report = decided.join(counts, key, "left").select(F.lit(entity).alias("entity"), F.col(key).alias("id"), *decided.columns[1:], *counts.columns[1:])
+        report = decided.join(counts, key, "left").select(
+            F.lit(entity).alias("entity"), F.col(key).alias("id"), "deleted", *counts.columns[1:])
         report = written(report, f"{out_dir}/purged_{entity}s")
         for name in affected:
             tables[name].replace(ops.without_keys(before[name], gone, key), touched[name])

@@ -30,7 +30,8 @@ def text_parts(spark: SparkSession, path: str, larger_than: int = -1) -> DataFra
     """The lines of the files at ``path`` with their file and the place where their part of it begins; only those of files
     ``larger_than`` some bytes."""
     lines = spark.read.option("lineSep", "\n").text(path)
-    return lines.where(F.col("_metadata.file_size") > larger_than).select("value", F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("part"))
+    return lines.where(F.col("_metadata.file_size") > larger_than).select(
+        "value", F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("part"))
 
 
 class Part:
@@ -80,8 +81,9 @@ class Part:
             if n:
                 header = np.zeros(n, bool)
                 header[0], self.header = self.header, False
-                columns = {"file": [self.key[0]] * n, "part": [self.key[1]] * n, "place": pa.array([place] * n, pa.int32()), "header": header}
-                yield pa.RecordBatch.from_pydict(columns | {"record": records})
+                file, part = [self.key[0]] * n, [self.key[1]] * n
+                columns = [pa.array(file), pa.array(part), pa.array([place] * n, pa.int32()), pa.array(header), records]
+                yield pa.RecordBatch.from_arrays(columns, ["file", "part", "place", "header", "record"])
 
 
 def csv_records(spark: SparkSession, path: str) -> DataFrame:

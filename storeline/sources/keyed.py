@@ -43,6 +43,10 @@ class KeyedTable:
             code = F.when(F.coalesce(*self.keys).isNull(), F.xxhash64(self.otherwise)).otherwise(code)
         return F.pmod(code, F.lit(self.buckets)).cast("long")
 
+    def places(self) -> list[tuple[str, str]]:
+        """Where changes are numbered, for ``versions.next_version``."""
+        return [(f"{self.folder}/{part}", "v=") for part in ("rows", "index")]
+
     def version(self, before: int | None = None) -> int | None:
         """The newest complete change, or the newest one numbered below ``before``."""
         found = [v for v in versions(self.spark, f"{self.folder}/index") if before is None or v < before]
@@ -81,7 +85,7 @@ class KeyedTable:
         change. Other buckets stay as they are (or were before change ``before``). Large buckets are written by several
         tasks."""
         if version is None:
-            version = next_version(self.spark, (f"{self.folder}/rows", "v="), (f"{self.folder}/index", "v="))
+            version = next_version(self.spark, *self.places())
         columns = [F.col(f.name).cast(f.dataType).alias(f.name) for f in self.schema.fields]
         target = f"{self.folder}/rows/v={version}"
         rows.select(*columns, self.bucket(rows).alias("bucket")).hint("rebalance", "bucket").write.mode("errorifexists").partitionBy(

@@ -63,7 +63,7 @@ def cart_state_stream(spark: SparkSession, source_dir: str, checkpoint_dir: str,
 
     def commit(batch: DataFrame, batch_id: int) -> None:
         # A batch that is replayed after a crash starts from the state before it, as a new change.
-        first, number = batch_number(spark, batch_id, *[(f"{t.folder}/{p}", "v=") for t in state.tables for p in ("rows", "index")])
+        first, number = batch_number(spark, batch_id, *[place for table in state.tables for place in table.places()])
         state.apply(replace_part(batch, f"{out_dir}/cart_events", f"batch={batch_id}"), first, number)
 
     stream = cart_event_rows(feed_stream(spark, "app_events", source_dir, max_files_per_trigger))

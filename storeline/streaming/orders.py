@@ -42,14 +42,16 @@ class OrderState:
         """Add feed ``lines`` to the state as it was before change ``first``, as change ``number``; returns the KPIs."""
         touched = self.products.touched(lines.where("product_id is not null"))
         old = self.products.read(touched, first)
-        self.products.replace(sales.first_rows(lines.select(old.columns).unionByName(old), "product_id", sales.PRODUCT_ROW), touched, number, first)
+        rows = sales.first_rows(lines.select(old.columns).unionByName(old), "product_id", sales.PRODUCT_ROW)
+        self.products.replace(rows, touched, number, first)
         products = self.products.read()
         now = products.select("product_id", F.col("category").alias("_now"))
         moved = old.join(now, "product_id").where(~F.col("category").eqNullSafe(F.col("_now"))).select("product_id")
 
         touched = self.payments.touched(lines.where("payment_id is not null"))
         old = self.payments.read(touched, first)
-        self.payments.replace(sales.first_rows(lines.select(old.columns).unionByName(old), "payment_id", sales.PAYMENT_ROW), touched, number, first)
+        rows = sales.first_rows(lines.select(old.columns).unionByName(old), "payment_id", sales.PAYMENT_ROW)
+        self.payments.replace(rows, touched, number, first)
         new = self.payments.read(touched)
         signed = new.select("order_id", F.lit(1).alias("payments")).unionByName(old.select("order_id", F.lit(-1).alias("payments")))
         paid = signed.groupBy("order_id").agg(F.sum("payments").alias("payments")).where("payments <> 0")
@@ -70,8 +72,8 @@ class OrderState:
         # Rows of one delivery may name several orders; the newest one decides.
         near = deliveries.where(self.orders.bucket(deliveries).isin(touched)).select("delivery_id").distinct()
         current = lg.current_deliveries(deliveries.join(near, "delivery_id", "left_semi"))
-        sums = sales.category_sums(
-            orders.where("lines > 0").drop("payments"), payments, products.select("product_id", "category"), sales.delivery_sums(current), "bucket")
+        sold, categories = orders.where("lines > 0").drop("payments"), products.select("product_id", "category")
+        sums = sales.category_sums(sold, payments, categories, sales.delivery_sums(current), "bucket")
         self.categories.replace(sums, touched, number, first)
         names = [f.name for f in self.categories.schema.fields[1:]]
         whole = self.categories.read().groupBy("category").agg(*[F.sum(n).alias(n) for n in names])
@@ -91,7 +93,8 @@ def order_refresh_stream(spark: SparkSession, source_dir: str, delivery_status:
 
     def commit(batch: DataFrame, batch_id: int) -> None:
         # A batch that is replayed after a crash starts from the state before it, as a new change.
-        first, number = batch_number(spark, batch_id, (kpi_dir, "v="), *[(f"{t.folder}/{p}", "v=") for t in state.tables for p in ("rows", "index")])
+        places = [place for table in state.tables for place in table.places()]
+        first, number = batch_number(spark, batch_id, (kpi_dir, "v="), *places)
         lines = replace_part(batch, f"{out_dir}/raw_order_lines", f"batch={batch_id}")
         state.add(lines, delivery_status, first, number).write.mode("errorifexists").parquet(f"{kpi_dir}/v={number}")
 
