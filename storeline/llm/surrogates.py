@@ -56,28 +56,49 @@ TITLES = [
 ]
 
 CAPITAL = r"[A-ZÀ-ÖØ-ÞΑ-ΩА-Я][^\W\d_]+(?:[-'’][^\W\d_]+)*"
-KNOWN_FIRST = "|".join([*NAME_LIST, *map(str.upper, NAME_LIST)])
+
+
+def any_of(words: list[str]) -> str:
+    """A pattern for any of ``words`` that looks at each letter once."""
+    rest: dict[str, list[str]] = {}
+    for word in words:
+        rest.setdefault(word[:1], []).append(word[1:])
+    parts = [re.escape(letter) + any_of(ends) if letter else "" for letter, ends in sorted(rest.items(), reverse=True)]
+    return parts[0] if len(parts) == 1 else f"(?:{'|'.join(parts)})"
+
+
+KNOWN_FIRST = any_of([*NAME_LIST, *map(str.upper, NAME_LIST)])
 TOLD = "(?i:tel|phone|call|mobile|cell|fax|telefon|handy|tél|móvil|teléfono)"
-ENTITY = re.compile(
-    rf"""
-    (?<![\w.+%-])(?P<email>[\w.+%-]+@[\w-]+(?:\.[\w-]+)+)
-    | (?:(?i:passw(?:or)?d|pwd|token|secret|api[_-]?key)\s*[=:]\s*["']?)(?P<secret>(?=[^\s"',;]*[0-9])[^\s"',;]{{6,}})
-    | (?<!\w)(?:AKIA|ASIA|ghp_|sk-)(?P<key>[0-9A-Za-z]{{16,}})(?!\w)
-    | (?<!\w)(?i:bearer)\s+(?P<bearer>[\w.~+/-]{{16,}})
-    | -----BEGIN[ A-Z]*\ PRIVATE\ KEY-----(?P<private>[^-]+)-----END
-    | (?<![\w.])(?P<address>(?:(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])\.){{3}}(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9]))(?!\.?[0-9])
-    | (?<![\w:.])(?P<address6>(?=(?:[0-9A-Fa-f]{{1,4}}:){{7}}|[0-9A-Fa-f:]*::)[0-9A-Fa-f]{{0,4}}(?::[0-9A-Fa-f]{{0,4}}){{2,7}})(?![\w:])
-    | (?<!\w){TOLD}[a-z]{{0,4}}\.?:?\s(?:me\s|at\s|is\s){{0,2}}(?P<told>[0-9]{{8,12}})(?!\w)
-    | (?<![\w+])(?:\+[0-9]{{1,3}}[ .-]?)?(?P<phone>\(?[0-9]{{3}}\)?[ .-]?[0-9]{{3}}[ .-][0-9]{{4}})(?!\w)
-    | (?<!\w)\+[0-9]{{1,2}}(?P<abroad>(?:[ .-]?\(?[0-9]{{2,4}}\)?){{3,5}})(?!\w)
-    | (?<!\w)(?P<person>[0-9]{{3}}-[0-9]{{2}}-[0-9]{{4}})(?!\w)
-    | (?<!\w)(?P<account>[A-Z]{{2}}[0-9]{{2}}(?:[ ]?[A-Z0-9]{{4}}){{3,7}}(?:[ ]?[A-Z0-9]{{1,3}})?)(?!\w)
-    | (?<!\w)(?P<card>[0-9](?:[ -]?[0-9]){{12,18}})(?!\w)
-    | (?<!\w)(?:{"|".join(TITLES)})\.?\s(?P<name>{CAPITAL}(?:\s{CAPITAL}){{0,2}})
-    | (?<!\w)(?P<full>(?:{KNOWN_FIRST})\s{CAPITAL})
-    """,
-    re.VERBOSE,
-)
+# One pattern for each kind of entity, of which the first that fits counts. These two may begin within a word.
+ANYWHERE = [
+    rf"""(?:(?i:passw(?:or)?d|pwd|token|secret|api[_-]?key)\s*[=:]\s*["']?)(?P<secret>(?=[^\s"',;]*[0-9])[^\s"',;]{{6,}})""",
+    rf"""-----BEGIN[ A-Z]* PRIVATE KEY-----(?P<private>[^-]+)-----END""",
+]
+# These can't.
+KINDS = [
+    rf"""(?<![.+%-])(?P<email>[\w.+%-]+@[\w-]+(?:\.[\w-]+)+)""",
+    rf"""(?:AKIA|ASIA|ghp_|sk-)(?P<key>[0-9A-Za-z]{{16,}})(?!\w)""",
+    rf"""(?i:bearer)\s+(?P<bearer>[\w.~+/-]{{16,}})""",
+    rf"""(?<!\.)(?P<address>(?:(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])\.){{3}}(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9]))(?!\.?[0-9])""",
+    rf"""(?<![:.])(?P<address6>(?=(?:[0-9A-Fa-f]{{1,4}}:){{7}}|[0-9A-Fa-f:]*::)[0-9A-Fa-f]{{0,4}}(?::[0-9A-Fa-f]{{0,4}}){{2,7}})(?![\w:])""",
+    rf"""{TOLD}[a-z]{{0,4}}\.?:?\s(?:me\s|at\s|is\s){{0,2}}(?P<told>[0-9]{{8,12}})(?!\w)""",
+    rf"""(?<!\+)(?:\+[0-9]{{1,3}}[ .-]?)?(?P<phone>\(?[0-9]{{3}}\)?[ .-]?[0-9]{{3}}[ .-][0-9]{{4}})(?!\w)""",
+    rf"""\+[0-9]{{1,2}}(?P<abroad>(?:[ .-]?\(?[0-9]{{2,4}}\)?){{3,5}})(?!\w)""",
+    rf"""(?P<person>[0-9]{{3}}-[0-9]{{2}}-[0-9]{{4}})(?!\w)""",
+    rf"""(?P<account>[A-Z]{{2}}[0-9]{{2}}(?: ?[A-Z0-9]{{4}}){{3,7}}(?: ?[A-Z0-9]{{1,3}})?)(?!\w)""",
+    rf"""(?P<card>[0-9](?:[ -]?[0-9]){{12,18}})(?!\w)""",
+    rf"""(?:{"|".join(TITLES)})\.?\s(?P<name>{CAPITAL}(?:\s{CAPITAL}){{0,2}})""",
+    rf"""(?P<full>(?:{KNOWN_FIRST})\s{CAPITAL})""",
+]
+# What a text must hold, some of it, for the costlier patterns to be tried.
+HINTS = {"email": "@", "private": "-", "address6": ":", "secret": "=:"}
+
+
+@lru_cache(maxsize=None)
+def entity_pattern(missing: frozenset[str]) -> re.Pattern:
+    """All kinds of entities but the ``missing`` ones."""
+    left = lambda kinds: "|".join(k for k in kinds if not any(f"(?P<{m}>" in k for m in missing))
+    return re.compile("|".join(p for p in (left(ANYWHERE), rf"(?<!\w)(?:{left(KINDS)})") if p))
 
 
 # Kinds that are written in several ways.
@@ -212,7 +233,7 @@ class Surrogates:
     def text(self, text: str) -> tuple[str, list[tuple[str, str]]]:
         """``text`` with surrogates, and the kind and text of each."""
         found, names = [], set()  # start, end and kind of each entity
-        for match in ENTITY.finditer(text):
+        for match in entity_pattern(frozenset(k for k, signs in HINTS.items() if not any(map(text.__contains__, signs)))).finditer(text):
             kind = match.lastgroup
             start, end = match.span(kind)
             if kind in ("name", "full"):
