@@ -11,7 +11,7 @@ WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
 RULES = [(group["keyword"], rule) for group in all_rules() for rule in group["rules"]]
 
 
-@settings(max_examples=2 * len(RULES), suppress_health_check=list(HealthCheck), deadline=None)
+@settings(max_examples=2 * len(RULES), derandomize=True, suppress_health_check=list(HealthCheck), deadline=None)
 @given(st.data())
 def test_texts_that_a_rule_matches_hold_its_keyword(data):
     keyword, rule = data.draw(st.sampled_from(RULES))
