@@ -4,6 +4,7 @@ import time
 
 from pyspark.sql import functions as F
 
+from storeline.operators import logistics, sales
 from storeline.sources.tables import FEED_SCHEMAS, Tables
 from storeline.streaming.carts import cart_state_stream
 from storeline.streaming.deliveries import current_delivery_stream
@@ -83,3 +84,21 @@ def test_streams_read_files_of_any_age(spark, small_dir, tmp_path):
             out = run(str(landing), str(tmp_path / name / f"{label}-progress"), str(tmp_path / name / f"{label}-out"))
             results[label] = sorted(map(repr, out.collect()))
         assert results["old"] == results["new"] and results["new"], name
+
+
+def test_order_sums_over_many_ranges(spark, small_dir, tmp_path):
+    """The newest orders arrive first, so that later batches change categories and payments of products in old ranges."""
+    tables = Tables(spark, small_dir)
+    feed = tables.order_feed
+    middle = feed.approxQuantile("order_id", [0.5], 0)[0]
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    run = lambda: order_refresh_stream(
+        spark, str(landing), tables.delivery_status, str(tmp_path / "progress"), str(tmp_path / "out"), ids_per_range=20)
+    for i, part in enumerate([feed.where(F.col("order_id") > middle), feed.where(F.col("order_id") <= middle)]):
+        part.coalesce(1).write.parquet(str(tmp_path / f"part{i}"))
+        next(p for p in (tmp_path / f"part{i}").iterdir() if p.suffix == ".parquet").rename(landing / f"{i}.parquet")
+        kpis = run()
+    want = sales.category_kpis(feed, logistics.current_deliveries(tables.delivery_status))
+    assert sorted(map(repr, kpis.collect())) == sorted(map(repr, want.collect()))
+    assert len(list((tmp_path / "out" / "state" / "order_sums" / "rows" / "v=1000").iterdir())) > 5
