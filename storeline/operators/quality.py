@@ -183,7 +183,8 @@ SILVER_RULES = ["null_order_id", "null_customer_id", "null_product_id", "null_or
 def order_line_checks(feed: DataFrame, shoppers: DataFrame, products: DataFrame) -> DataFrame:
     """Distinct feed rows with the names of the silver-layer rules they fail (empty when clean)."""
     rows = feed.distinct()
-    rows = _known(rows, "customer_id", shoppers, "customer_id", "_kc")
+    # One customer may have a large share of the lines, so these pass by the customers' ids unsorted.
+    rows = _known(rows, "customer_id", shoppers.hint("shuffle_hash"), "customer_id", "_kc")
     rows = _known(rows, "product_id", products, "product_id", "_kp")
     failed = ordered_reasons(
         ("null_order_id", F.col("order_id").isNull()),

@@ -10,7 +10,7 @@ from storeline.operators import store
 from storeline.plans.base import Job
 from storeline.sources.files import fallback_ingest
 from storeline.sources.sinks import json_export
-from storeline.sources.tables import read_table_or_empty
+from storeline.sources.tables import parts_of, read_table_or_empty
 
 AS_OF = "2026-01-01 00:00:00"
 
@@ -104,6 +104,10 @@ def customer_profile(spark: SparkSession, data_dir: str, out_dir: str | None = N
     t = job.tables
     feed = t.order_feed
     prefs, support = (read_table_or_empty(spark, data_dir, name) for name in ("reminder_prefs", "support_interactions"))
-    lines = q.silver_lines(q.order_line_checks(feed, t.shoppers, t.products))
+    # Lines are dealt out by order, as one customer may have a large share of them all, and are never sorted by product.
+    parts = parts_of(feed)
+    dealt = feed.select(*store.PURCHASE, "total_amount").repartition(parts, "order_id")
+    checked = q.order_line_checks(dealt, t.shoppers, t.products.hint("shuffle_hash"))
+    lines = q.silver_lines(checked).repartition(parts, "order_id")
     profiles = store.customer_profile(t.shoppers, lines, ops.loyalty_summary(feed, as_of), ops.latest_per_key(prefs), support)
     return job.publish(profiles, "customer_profiles")

@@ -2,8 +2,11 @@ import json
 
 import pytest
 from pyspark.errors import AnalysisException
+from pyspark.sql import functions as F
 
+from storeline.operators import store
 from storeline.plans import loyalty, loyalty_sql
+from storeline.sources.tables import parts_of
 from tests.compare import assert_same, duck
 
 CASES = [
@@ -89,3 +92,31 @@ def test_profile_without_optional_feeds(spark, small_dir, tmp_path):
     assert not profiles.where("orders > 0").isEmpty()
     with pytest.raises(AnalysisException):
         loyalty.customer_profile(spark, str(none), str(tmp_path / "out"))
+
+
+def test_profile_spreads_the_lines_of_one_customer(spark, small_dir, tmp_path, monkeypatch):
+    """A customer with all the orders, of one product, has them summed up in many tasks."""
+    tables = {name: spark.read.parquet(f"{small_dir}/{name}.parquet") for name in ("shoppers", "products", "order_feed")}
+    customer, product = tables["shoppers"].first().customer_id, tables["products"].first().product_id
+    one = tables["order_feed"].where("order_date is not null and total_amount >= 0").limit(1)
+    orders = spark.range(1000).withColumnRenamed("id", "order_id").crossJoin(one.drop("order_id")).withColumns(
+        {"customer_id": F.lit(customer), "product_id": F.lit(product), "price": F.lit(2).cast("decimal(18,2)"), "quantity": F.lit(3)})
+    tables["order_feed"] = orders.union(orders).select(*tables["order_feed"].columns)  # each line sent twice
+    for name, table in tables.items():
+        table.write.parquet(f"{tmp_path}/in/{name}.parquet")
+    seen, build = [], store.customer_profile
+    monkeypatch.setattr(store, "customer_profile", lambda shoppers, lines, *rest: seen.append(lines) or build(shoppers, lines, *rest))
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as with large tables
+    try:
+        profile = loyalty.customer_profile(spark, f"{tmp_path}/in", f"{tmp_path}/out").where(F.col("customer_id") == customer).first()
+        shares = [r["count"] for r in seen[0].groupBy(F.spark_partition_id()).count().collect()]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert (profile.orders, profile.lifetime_value) == (1000, 6000)
+    assert sum(shares) == 1000 and max(shares) <= 500
+
+
+def test_parts_grow_with_the_table(spark):
+    assert parts_of(spark.range(100_001), size=100) == 1001
+    assert parts_of(spark.range(1), size=100) == spark.sparkContext.defaultParallelism
